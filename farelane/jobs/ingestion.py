@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +15,6 @@ from farelane.sources.tables import SCHEMAS
 from farelane.storage.load_table import LoadTable
 from farelane.storage.versions import Versions, publish
 
-Loads = Iterable[tuple[str, DataFrame]]
-
 
 def load_csv_folder(spark: SparkSession, dataset: str, csv_path: str, output: str) -> DataFrame:
     """Load the `flights`, `hotels` or `users` CSV files under `csv_path` into the table `output/<dataset>`."""
@@ -36,33 +34,40 @@ def validate_deliveries(deliveries: DataFrame, output: str) -> DataFrame:
     return publish(flight_file_verdicts(deliveries.where(F.col("dataset") == "flights")), f"{output}/validation")
 
 
-def yearly_loads(bookings: DataFrame) -> Iterator[tuple[str, DataFrame]]:
-    """A history cut into one load per calendar year of `loaded_at`, oldest first, for a backfill."""
-    year = F.year("loaded_at")
-    for (number,) in sorted(bookings.select(year).distinct().collect()):
-        yield str(number), bookings.where(year == number)
+def upsert_legs(flights: DataFrame, load_id: str, output: str) -> None:
+    """Upsert a load of flights into `output/legs`; rows without a full leg key go to `output/quarantine`."""
+    spark, keyed = flights.sparkSession, trips.has_leg_key()
+    writes = [
+        lambda: stored_legs(spark, output).apply(load_id, flights.where(keyed)),
+        lambda: quarantined_flights(spark, output).apply(load_id, flights.where(~keyed)),
+    ]
+    run_together(spark, writes)
+
+
+def stored_legs(spark: SparkSession, output: str) -> LoadTable:
+    return LoadTable(spark, f"{output}/legs", SCHEMAS["flights"], trips.current_legs)
 
 
-def upsert_legs(spark: SparkSession, loads: Loads, output: str) -> DataFrame:
-    """Upsert `(load id, flights)` pairs into `output/legs` and return that table.
+def quarantined_flights(spark: SparkSession, output: str) -> LoadTable:
+    return LoadTable(spark, f"{output}/quarantine", SCHEMAS["flights"])
 
-    Rows without a full leg key go to `output/quarantine`.
-    """
-    legs = LoadTable(spark, f"{output}/legs", SCHEMAS["flights"], trips.current_legs)
-    quarantine = LoadTable(spark, f"{output}/quarantine", SCHEMAS["flights"])
 
-    def upsert(load_id: str, flights: DataFrame) -> None:
-        keyed, keyless = flights.where(trips.has_leg_key()), flights.where(~trips.has_leg_key())
-        run_together(spark, [lambda: legs.apply(load_id, keyed), lambda: quarantine.apply(load_id, keyless)])
+def update_hotel_profiles(hotels: DataFrame, load_id: str, output: str) -> None:
+    """Merge a load of stays into the travellers' profiles in `output/hotel_profiles`."""
+    _hotel_tallies(hotels.sparkSession, output).apply(load_id, profiles.hotel_tallies(hotels))
 
-    for load in loads:
-        upsert(*load)
-    return legs.read()
+
+def stored_hotel_profiles(spark: SparkSession, output: str) -> DataFrame:
+    """Each traveller's profile over all loads merged so far."""
+    return profiles.hotel_profiles(_hotel_tallies(spark, output).read())
+
+
+def backfill(job: Callable[[DataFrame, str, str], None], bookings: DataFrame, output: str) -> None:
+    """Feed a history to an incremental job as one load per calendar year of `loaded_at`, oldest first."""
+    year = F.year("loaded_at")
+    for (number,) in sorted(bookings.select(year).distinct().collect()):
+        job(bookings.where(year == number), str(number), output)
 
 
-def update_hotel_profiles(spark: SparkSession, loads: Loads, output: str) -> DataFrame:
-    """Merge `(load id, stays)` pairs into `output/hotel_profiles` and return each traveller's profile."""
-    stored = LoadTable(spark, f"{output}/hotel_profiles", profiles.HOTEL_TALLY_SCHEMA, profiles.merge_hotel_tallies)
-    for load_id, hotels in loads:
-        stored.apply(load_id, profiles.hotel_tallies(hotels))
-    return profiles.hotel_profiles(stored.read())
+def _hotel_tallies(spark: SparkSession, output: str) -> LoadTable:
+    return LoadTable(spark, f"{output}/hotel_profiles", profiles.HOTEL_TALLY_SCHEMA, profiles.merge_hotel_tallies)

@@ -66,15 +66,17 @@ def trip_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_flight_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current row of every flight leg after upserting the loads year by year."""
-    loads = ingestion.yearly_loads(table(spark, data_dir, "flights"))
-    legs = ingestion.upsert_legs(spark, loads, work_folder(spark, "legs"))
+    output = work_folder(spark, "legs")
+    ingestion.backfill(ingestion.upsert_legs, table(spark, data_dir, "flights"), output)
+    legs = ingestion.stored_legs(spark, output).read()
     return legs.select(*trips.LEG_KEY, "user_code", "flight_date", "price", "loaded_at")
 
 
 def merge_hotel_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each traveller's hotel profile after merging the loads year by year."""
-    loads = ingestion.yearly_loads(table(spark, data_dir, "hotels"))
-    return ingestion.update_hotel_profiles(spark, loads, work_folder(spark, "hotel-profiles"))
+    output = work_folder(spark, "hotel-profiles")
+    ingestion.backfill(ingestion.update_hotel_profiles, table(spark, data_dir, "hotels"), output)
+    return ingestion.stored_hotel_profiles(spark, output)
 
 
 def _load(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
