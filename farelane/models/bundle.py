@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.models.encoding import Encoding, Inputs
+from farelane.models.trees.ensemble import TreeEnsemble
 from farelane.models.weight_tables import ClassWeights, FareWeights
 from farelane.sources.tables import SCHEMAS
 from farelane.storage import files
@@ -18,6 +19,7 @@ from farelane.storage.versions import current_folder
 
 _MANIFEST = "bundle.json"
 _METRICS = "metrics.json"
+_MODEL_KINDS = {kind.__name__: kind for kind in (PipelineModel, TreeEnsemble)}
 
 
 class Model(Protocol):
@@ -30,11 +32,11 @@ class Model(Protocol):
 
 @dataclass(frozen=True)
 class Bundle:
-    """The model's name, its encoding, the fitted MLlib stages and, for a classifier, its sorted classes."""
+    """The model's name, its encoding, the fitted model itself and, for a classifier, its sorted classes."""
 
     name: str
     encoding: Encoding
-    model: PipelineModel
+    model: PipelineModel | TreeEnsemble
     classes: tuple[str, ...] = ()
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
@@ -51,7 +53,8 @@ class Bundle:
         layout = self.encoding.layout
         layout.write.parquet(f"{folder}/encoding")
         self.model.save(f"{folder}/model")
-        manifest = {"model_name": self.name, **self.encoding.inputs._asdict(), "classes": self.classes}
+        kind, inputs = type(self.model).__name__, self.encoding.inputs._asdict()
+        manifest = {"model_name": self.name, "kind": kind, **inputs, "classes": self.classes}
         files.write_json(layout.sparkSession, f"{folder}/{_MANIFEST}", manifest)
         if metrics is not None:
             files.write_json(layout.sparkSession, f"{folder}/{_METRICS}", metrics)
@@ -63,7 +66,8 @@ class Bundle:
         manifest = files.read_json(spark, f"{folder}/{_MANIFEST}")
         inputs = Inputs(tuple(manifest["categories"]), tuple(manifest["numbers"]))
         encoding = Encoding(inputs, spark.read.parquet(f"{folder}/encoding"))
-        return cls(manifest["model_name"], encoding, PipelineModel.load(f"{folder}/model"), tuple(manifest["classes"]))
+        model = _MODEL_KINDS[manifest["kind"]].load(f"{folder}/model")
+        return cls(manifest["model_name"], encoding, model, tuple(manifest["classes"]))
 
 
 def load_fare_model(spark: SparkSession, path: str) -> Model:

@@ -88,6 +88,10 @@ class Encoding:
     def size(self) -> int:
         return sum(feature["width"] for feature in self._features.values())
 
+    @property
+    def category_widths(self) -> list[int]:
+        return [self._features.get(name, {}).get("width", 0) for name in self.inputs.categories]
+
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the compact form of the vector: `<category>_slot` and `z_<number>` columns."""
         encoded = rows

@@ -1,0 +1,6 @@
+"""Regression forests and boosting, grown from histograms that Spark aggregates.
+
+MLlib's trees spend one job on every level of every boosted tree and keep a dense value for every
+indicator, which makes them an order of magnitude too slow at the fare models' sizes. Here a row is
+one small integer per input column, and one pass over the data deepens many trees at once.
+"""

@@ -1,0 +1,121 @@
+"""Training rows as blocks of cells, and the pass over them that deepens trees by one level."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from farelane.models.encoding import Inputs
+from farelane.models.training_set import TrainingSet
+from farelane.models.trees.kernels import NODE, Grid, Histogram, add_up, graft, split_nodes
+from farelane.operators.ordering import running_sum
+from farelane.operators.quantiles import value_counts
+from farelane.session import materialize
+
+BINS = 128
+
+# A pass whose histograms cannot have more entries than this skips the shuffle and collects them.
+COLLECTED_ENTRIES = 2_000_000
+
+BLOCK_SCHEMA = "block int, rows binary"
+NODES_SCHEMA = "tree int, nodes binary"
+
+Trees = dict[int, np.ndarray]
+
+
+def input_columns(inputs: Inputs) -> list[Column]:
+    """The columns of encoded rows that `Grid.locate` takes."""
+    slots = [F.coalesce(name, F.lit(-1)).alias(name) for name in inputs.slot_columns]
+    return [*slots, *[F.coalesce(name, F.lit(0.0)).alias(name) for name in inputs.scaled_columns]]
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """`count` rows, each holding a `block` number and an array of `grid.row_type` as bytes."""
+
+    table: DataFrame
+    count: int
+    grid: Grid
+
+    @classmethod
+    def of(cls, training: TrainingSet) -> Blocks:
+        """Bin and pack the training rows. Copies of a row become its weight.
+
+        Blocks and their order follow from the rows' contents, so seeded samples do not depend on
+        file layout, and no number of copies can make one block larger than the others.
+        """
+        encoding, count = training.encoding, training.partitions
+        encoded = encoding.encode(training.rows)
+        grid = Grid(encoding.category_widths, _bin_edges(encoded, encoding.inputs, training.size))
+
+        def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if batches := list(batches):
+                block, target, weight, *inputs = [column.to_numpy() for column in pa.Table.from_batches(batches)]
+                rows = np.empty(len(target), grid.row_type)
+                rows["target"], rows["weight"], rows["cells"] = target, weight, grid.locate(inputs)
+                yield pa.record_batch({"block": block[:1], "rows": [rows.tobytes()]})
+
+        content = [*encoding.inputs.categories, *encoding.inputs.numbers, training.label]
+        distinct = encoding.encode(training.rows.groupBy(*content).count())
+        ordered = distinct.repartition(count, *content).sortWithinPartitions(*content)
+        columns = [F.spark_partition_id(), training.label, "count", *input_columns(encoding.inputs)]
+        return cls(materialize(ordered.select(*columns).mapInArrow(pack, BLOCK_SCHEMA)), count, grid)
+
+    def map(self, work: Callable[[int, np.ndarray], Iterable[Mapping]], schema: str) -> DataFrame:
+        """The columns that `work(block number, rows)` yields for each block."""
+        row_type = self.grid.row_type
+
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for block, rows in zip(batch["block"], batch["rows"], strict=True):
+                    yield from map(pa.record_batch, work(block.as_py(), np.frombuffer(rows.as_buffer(), row_type)))
+
+        return self.table.mapInArrow(run, schema)
+
+    def deepen(
+        self,
+        trees: Trees,
+        tally: Callable[[int, np.ndarray], Iterable[tuple[int, Histogram]]],
+        appeal: Callable[[int], np.ndarray],
+    ) -> Trees:
+        """Add a level to all `trees` in one pass. `tally` gives a block's histogram for each of them."""
+        grid = self.grid
+
+        def entries(block: int, rows: np.ndarray) -> Iterator[Mapping]:
+            for tree, (key, weight, total) in tally(block, rows):
+                if len(key):
+                    yield {"tree": np.full(len(key), tree, np.int32), "key": key, "weight": weight, "total": total}
+
+        def choose_splits(counts: pa.Table) -> pa.Table:
+            owners, *columns = [column.to_numpy() for column in counts]
+            numbers = np.unique(owners)
+            levels = [split_nodes(grid, add_up(*[c[owners == n] for c in columns]), appeal(int(n))) for n in numbers]
+            return pa.table({"tree": numbers, "nodes": [level.tobytes() for level in levels]})
+
+        partial_counts = self.map(entries, "tree int, key bigint, weight double, total double")
+        if self.count * grid.size * sum(map(len, trees.values())) <= COLLECTED_ENTRIES:
+            return with_nodes(trees, choose_splits(partial_counts.toArrow()))
+        counts = partial_counts.groupBy("tree", "key").agg(F.sum("weight"), F.sum("total"))
+        return with_nodes(trees, counts.groupBy("tree").applyInArrow(choose_splits, NODES_SCHEMA).toArrow())
+
+
+def with_nodes(trees: Trees, new_nodes: pa.Table) -> Trees:
+    """The trees with rows of `NODES_SCHEMA` grafted on."""
+    parts = {number: [tree] for number, tree in trees.items()}
+    for row in new_nodes.to_pylist():
+        parts[row["tree"]].append(np.frombuffer(row["nodes"], NODE))
+    return {number: graft(*pieces) for number, pieces in parts.items()}
+
+
+def _bin_edges(encoded: DataFrame, inputs: Inputs, size: int) -> list[list[float]]:
+    """Per number, the upper ends of all but the last of at most `BINS` bins of about equal weight."""
+    numbers = encoded.unpivot([], inputs.scaled_columns, "feature", "number")
+    counts = value_counts(numbers, F.col("number"), by=["feature"])
+    ranked = running_sum(counts, "through", F.col("frequency"), ["value"], by=["feature"])
+    tops = ranked.groupBy("feature", F.ceil(F.col("through") * BINS / size)).agg(F.max("value").alias("top")).collect()
+    return [sorted(row.top for row in tops if row.feature == name)[:-1] for name in inputs.scaled_columns]

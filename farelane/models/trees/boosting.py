@@ -1,0 +1,77 @@
+"""The gradient-boosted regressor."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
+from typing import ClassVar
+
+import numpy as np
+from pyspark.sql import functions as F
+
+from farelane.models.training_set import TrainingSet
+from farelane.models.trees.blocks import BLOCK_SCHEMA, Blocks, Trees
+from farelane.models.trees.ensemble import TreeEnsemble
+from farelane.models.trees.kernels import ROOT, Histogram, find_leaves, histogram, predict, random_appeal
+from farelane.operators.splits import SEED
+from farelane.session import materialize
+
+# Finished trees are applied on the fly until there are this many; then the residuals are checkpointed.
+_TREES_PER_CHECKPOINT = 16
+
+
+@dataclass(frozen=True)
+class Boosting:
+    """Gradient boosting on squared error, from the mean. Each tree samples its rows and its inputs.
+
+    The trees overlap like a production line: every pass over the data starts a tree, deepens those
+    under way and finishes the oldest. That takes one pass per tree instead of one per level. A
+    tree's last splits and all its leaf values are fitted to the exact residuals of the trees before
+    it; its upper splits were chosen while the last few of those were still growing.
+    """
+
+    name: ClassVar[str] = "boosted"
+    n_estimators: int = 300
+    max_depth: int = 6
+    learning_rate: float = 0.08
+    row_share: float = 0.9
+    input_share: float = 0.9
+    seed: int = SEED
+
+    def fit(self, training: TrainingSet) -> TreeEnsemble:
+        mean = training.rows.agg(F.avg(training.label)).first()[0]
+        blocks = self._residuals(Blocks.of(training), [], mean)
+        appeal = partial(random_appeal, blocks.grid, self.seed, input_share=self.input_share)
+        finished, applied, growing = [], 0, {}
+        for step in range(self.n_estimators + self.max_depth - 1):
+            if len(finished) - applied == _TREES_PER_CHECKPOINT:
+                blocks, applied = self._residuals(blocks, finished[applied:]), len(finished)
+            if step < self.n_estimators:
+                growing[step] = ROOT
+            growing = blocks.deepen(growing, self._tally(blocks, finished[applied:], growing), appeal)
+            if step >= self.max_depth - 1:
+                finished.append(growing.pop(len(finished)))
+        return TreeEnsemble(training.encoding.inputs, blocks.grid, finished, base=mean, scale=self.learning_rate)
+
+    def _tally(self, blocks: Blocks, pending: Sequence[np.ndarray], growing: Trees) -> Callable:
+        grid, rate, row_share, seed = blocks.grid, self.learning_rate, self.row_share, self.seed
+
+        def tally(block: int, rows: np.ndarray) -> Iterator[tuple[int, Histogram]]:
+            cells, copies = np.ascontiguousarray(rows["cells"]), rows["weight"].astype(np.int64)
+            residuals = rows["target"] - rate * predict(grid, pending, cells)
+            for number, tree in growing.items():
+                drawn = np.random.default_rng([seed, number, block]).binomial(copies, row_share).astype(np.float64)
+                yield number, histogram(grid, tree["node"][find_leaves(grid, tree, cells)], cells, drawn, residuals)
+
+        return tally
+
+    def _residuals(self, blocks: Blocks, trees: Sequence[np.ndarray], constant: float = 0.0) -> Blocks:
+        grid, rate = blocks.grid, self.learning_rate
+
+        def subtract(block: int, rows: np.ndarray) -> Iterator[Mapping]:
+            updated = rows.copy()
+            updated["target"] -= constant + rate * predict(grid, trees, np.ascontiguousarray(rows["cells"]))
+            yield {"block": np.array([block], np.int32), "rows": [updated.tobytes()]}
+
+        return replace(blocks, table=materialize(blocks.map(subtract, BLOCK_SCHEMA)))

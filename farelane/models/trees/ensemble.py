@@ -1,0 +1,86 @@
+"""A fitted forest or boosted model."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast, SparkContext
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from farelane.models.encoding import Inputs
+from farelane.models.trees.blocks import input_columns
+from farelane.models.trees.kernels import NODE, Grid, predict
+from farelane.storage import files
+
+
+@dataclass(frozen=True, eq=False)
+class TreeEnsemble:
+    """Predicts `base` plus `scale` times the sum of its trees. Its size is bounded by their number and depth."""
+
+    inputs: Inputs
+    grid: Grid
+    trees: Sequence[np.ndarray]
+    base: float
+    scale: float
+
+    def transform(self, encoded: DataFrame) -> DataFrame:
+        """Add `prediction` to encoded rows."""
+        grid, trees, base, scale = self.grid, self._shared_trees, self.base, self.scale
+
+        def prediction(*columns: pa.Array) -> pa.Array:
+            cells = grid.locate([column.to_numpy() for column in columns])
+            return pa.array(base + scale * predict(grid, trees.value, cells))
+
+        return encoded.withColumn("prediction", F.arrow_udf(prediction, "double")(*input_columns(self.inputs)))
+
+    def staged_errors(self, encoded: DataFrame, label: str) -> DataFrame:
+        """The `rmse` on encoded rows of the model made of the first `trees_used` trees, from none to all."""
+        grid, trees, base, scale = self.grid, self._shared_trees, self.base, self.scale
+
+        def squared_errors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                target, *inputs = [column.to_numpy() for column in batch]
+                cells, error = grid.locate(inputs), target - base
+                sums = [error @ error]
+                for tree in trees.value:
+                    error -= scale * predict(grid, [tree], cells)
+                    sums.append(error @ error)
+                yield pa.record_batch({"row_count": [len(error)], "sums": [sums]})
+
+        return (
+            encoded.select(label, *input_columns(self.inputs))
+            .mapInArrow(squared_errors, "row_count bigint, sums array<double>")
+            .select("row_count", F.posexplode("sums").alias("trees_used", "squares"))
+            .groupBy("trees_used")
+            .agg(F.sqrt(F.sum("squares") / F.sum("row_count")).alias("rmse"))
+        )
+
+    def save(self, folder: str) -> None:
+        """Write the settings as JSON, and the trees as Parquet with one row of node lists each."""
+        spark = SparkSession.active()
+        lists = {field: [np.ascontiguousarray(tree[field]) for tree in self.trees] for field in NODE.names}
+        spark.createDataFrame(pa.table({"tree": range(len(self.trees)), **lists})).write.parquet(f"{folder}/trees")
+        grid = {"category_widths": self.grid.category_widths, "bin_edges": self.grid.bin_edges}
+        settings = {"inputs": self.inputs, "grid": grid, "base": self.base, "scale": self.scale}
+        files.write_json(spark, f"{folder}/ensemble.json", settings)
+
+    @classmethod
+    def load(cls, folder: str) -> TreeEnsemble:
+        spark = SparkSession.active()
+        settings = files.read_json(spark, f"{folder}/ensemble.json")
+        stored = spark.read.parquet(f"{folder}/trees").toArrow().sort_by("tree")
+        trees = [
+            np.asarray(np.rec.fromarrays([nodes.values.to_numpy() for nodes in lists], NODE))
+            for lists in zip(*stored.select(NODE.names), strict=True)
+        ]
+        inputs = Inputs(*map(tuple, settings["inputs"]))
+        return cls(inputs, Grid(**settings["grid"]), trees, settings["base"], settings["scale"])
+
+    @cached_property
+    def _shared_trees(self) -> Broadcast:
+        return SparkContext.getOrCreate().broadcast(list(self.trees))

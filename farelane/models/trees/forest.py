@@ -1,0 +1,105 @@
+"""The random forest regressor."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
+from functools import partial
+from typing import ClassVar
+
+import numpy as np
+import pyarrow as pa
+
+from farelane.models.training_set import TrainingSet
+from farelane.models.trees.blocks import NODES_SCHEMA, Blocks, Trees, with_nodes
+from farelane.models.trees.ensemble import TreeEnsemble
+from farelane.models.trees.kernels import LEAF, ROOT, Histogram, find_leaves, grow_subtree, histogram, random_appeal
+from farelane.operators.splits import SEED
+
+# A node with at most this many rows is handed to a single task, which grows its whole subtree.
+SUBTREE_ROWS = 100_000
+
+
+@dataclass(frozen=True)
+class Forest:
+    """The mean of trees that each see a bootstrap sample and may split on any input.
+
+    Grown as in PLANET (Panda et al., 2009). Large nodes, and always the root, are split from
+    histograms, a level of all trees per pass. The rows of the small nodes that remain are then
+    shuffled by tree and node, and every subtree is finished in one go.
+    """
+
+    name: ClassVar[str] = "forest"
+    n_estimators: int = 200
+    max_depth: int = 14
+    seed: int = SEED
+
+    def fit(self, training: TrainingSet) -> TreeEnsemble:
+        blocks, trees = Blocks.of(training), dict.fromkeys(range(self.n_estimators), ROOT)
+        appeal = partial(random_appeal, blocks.grid, self.seed)
+        for depth in range(self.max_depth):
+            crowded = {number: tree for number, tree in trees.items() if _is_crowded(tree, depth).any()}
+            if not crowded:
+                break
+            trees |= blocks.deepen(crowded, self._tally(blocks, crowded, depth), appeal)
+
+        # A tree whose sample of a tiny table came out empty has learned nothing.
+        grown = [tree for tree in self._finish(blocks, trees, appeal).values() if np.isfinite(tree["weight"][0])]
+        return TreeEnsemble(training.encoding.inputs, blocks.grid, grown, base=0.0, scale=1 / max(len(grown), 1))
+
+    def _tally(self, blocks: Blocks, trees: Trees, depth: int) -> Callable:
+        grid = blocks.grid
+        samples = self._samples(blocks, trees, {number: _is_crowded(tree, depth) for number, tree in trees.items()})
+
+        def tally(block: int, rows: np.ndarray) -> Iterator[tuple[int, Histogram]]:
+            for number, nodes, drawn in samples(block, rows):
+                yield number, histogram(grid, nodes, drawn["cells"], drawn["weight"], drawn["target"])
+
+        return tally
+
+    def _finish(self, blocks: Blocks, trees: Trees, appeal: Callable) -> Trees:
+        grid, max_depth = blocks.grid, self.max_depth
+        small = {
+            number: (tree["split"] == LEAF) & (tree["weight"] <= SUBTREE_ROWS) & (tree["node"] < 2**max_depth)
+            for number, tree in trees.items()
+        }
+        samples = self._samples(blocks, trees, small)
+
+        def deal(block: int, rows: np.ndarray) -> Iterator[Mapping]:
+            for number, nodes, drawn in samples(block, rows):
+                order = np.argsort(nodes, kind="stable")
+                names, starts = np.unique(nodes[order], return_index=True)
+                pieces = pa.array([piece.tobytes() for piece in np.split(drawn.take(order), starts)[1:]], pa.binary())
+                keys = {"tree": np.full_like(names, number), "node": names, "block": np.full_like(names, block)}
+                yield keys | {"rows": pieces}
+
+        def grow(pieces: pa.Table) -> pa.Table:
+            number, node = pieces["tree"][0].as_py(), pieces["node"][0].as_py()
+            rows = np.frombuffer(b"".join(pieces.sort_by("block")["rows"].to_pylist()), grid.row_type)
+            subtree = grow_subtree(grid, node, rows, max_depth, appeal(number))
+            return pa.table({"tree": pieces["tree"][:1], "nodes": [subtree.tobytes()]})
+
+        dealt = blocks.map(deal, "tree int, node int, block int, rows binary")
+        return with_nodes(trees, dealt.groupBy("tree", "node").applyInArrow(grow, NODES_SCHEMA).toArrow())
+
+    def _samples(self, blocks: Blocks, trees: Trees, wanted: Mapping[int, np.ndarray]) -> Callable:
+        """A function that yields, per tree, the rows a block adds to its sample in the wanted leaves."""
+        grid, seed = blocks.grid, self.seed
+
+        def samples(block: int, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+            cells = np.ascontiguousarray(rows["cells"])
+            for number, tree in trees.items():
+                # Drawing each row a Poisson number of times is a bootstrap that needs no coordination.
+                times = np.random.default_rng([seed, number, block]).poisson(rows["weight"])
+                leaves = find_leaves(grid, tree, cells)
+                kept = np.flatnonzero((times > 0) & wanted[number][leaves])
+                drawn = rows.take(kept)
+                drawn["weight"] = times[kept]
+                yield number, tree["node"][leaves[kept]], drawn
+
+        return samples
+
+
+def _is_crowded(tree: np.ndarray, depth: int) -> np.ndarray:
+    """Which nodes lie at this depth and hold too many rows for one task."""
+    return (tree["node"] >= 2**depth) & (tree["weight"] > SUBTREE_ROWS)

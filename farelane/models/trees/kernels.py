@@ -1,0 +1,166 @@
+"""The array arithmetic that tasks apply to one block of rows.
+
+Each input column of a row is reduced to a *cell*: the slot of its category, or the bin of its
+number. A split is named by a cell too. It sends left the rows with that category, or those whose
+number is in that bin or a lower one. Nodes are numbered as in a heap: 1 is the root, and node n
+has the children 2n and 2n + 1.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark import cloudpickle
+
+# The functions travel with their tasks, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+LEAF = -1
+
+# A tree is an array of nodes: `value` is the mean target of the `weight` rows that reach one.
+NODE = np.dtype([("node", "i4"), ("split", "i4"), ("value", "f8"), ("weight", "f8")])
+ROOT = np.array([(1, LEAF, 0.0, np.inf)], NODE)
+
+# Per `key`, which is node * cell count + cell: the weight of its rows and their weighted target.
+Histogram = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+class Grid:
+    """The cells of all input columns: first the category slots, then each number's bins."""
+
+    def __init__(self, category_widths: Sequence[int], bin_edges: Sequence[Sequence[float]]):
+        self.category_widths, self.bin_edges = list(category_widths), [list(edges) for edges in bin_edges]
+        widths = [*category_widths, *(len(edges) + 1 for edges in bin_edges)]
+        self.size = sum(widths)
+        self.starts = np.cumsum([0, *widths[:-1]])
+        self.column_of = np.repeat(np.arange(len(widths)), widths)
+        is_category = self.column_of < len(category_widths)
+        # The lowest cell that a split sends left. It also identifies the model input being split.
+        self.input_of = np.where(is_category, np.arange(self.size), self.starts[self.column_of])
+        cell_type = np.min_scalar_type(-self.size)
+        self.row_type = np.dtype([("target", "f8"), ("weight", "f8"), ("cells", cell_type, (len(widths),))])
+
+    def locate(self, columns: Sequence[np.ndarray]) -> np.ndarray:
+        """The cells of rows given as slot columns (-1 if unseen) followed by number columns."""
+        first = len(self.category_widths)
+        numbers = zip(columns[first:], self.bin_edges, self.starts[first:], strict=True)
+        bins = [start + np.searchsorted(edges, values) for values, edges, start in numbers]
+        return np.column_stack([*columns[:first], *bins])
+
+
+def find_leaves(grid: Grid, tree: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """For each row, the position in `tree` of the leaf that it reaches."""
+    splits = tree["split"]
+    # A leaf is its own left child and sends every row left.
+    left = np.where(splits == LEAF, np.arange(len(tree)), np.searchsorted(tree["node"], 2 * tree["node"]))
+    turn = _turns(grid, splits, cells)
+    at = np.zeros(len(cells), np.intp)
+    for _ in range(int(tree["node"][-1]).bit_length() - 1):
+        at = left[at] + turn(at)
+    return at
+
+
+def predict(grid: Grid, trees: Sequence[np.ndarray], cells: np.ndarray) -> np.ndarray:
+    """The sum of the trees' values for each row."""
+    return sum((tree["value"][find_leaves(grid, tree, cells)] for tree in trees), np.zeros(len(cells)))
+
+
+def histogram(grid: Grid, nodes: np.ndarray, cells: np.ndarray, weight: np.ndarray, target: np.ndarray) -> Histogram:
+    """Tally each row under its node, once per input column."""
+    keys = (nodes.astype(np.int64)[:, None] * grid.size + cells).ravel()
+    return add_up(keys, np.repeat(weight, cells.shape[1]), np.repeat(weight * target, cells.shape[1]))
+
+
+def add_up(keys: np.ndarray, weights: np.ndarray, totals: np.ndarray) -> Histogram:
+    """Merge the entries with equal keys, in key order, leaving out those without weight."""
+    distinct = None
+    if keys.max(initial=0) > 16 * len(keys):
+        distinct, keys = np.unique(keys, return_inverse=True)
+    weights, totals = np.bincount(keys, weights), np.bincount(keys, totals)
+    filled = np.flatnonzero(weights > 0)
+    return filled if distinct is None else distinct[filled], weights[filled], totals[filled]
+
+
+def split_nodes(grid: Grid, counts: Histogram, appeal: np.ndarray) -> np.ndarray:
+    """Give each node of a histogram the split that removes most squared error; returns them and their children.
+
+    Gains are multiplied by the `appeal` of their cell, which can rule inputs out and breaks ties.
+    """
+    keys, weights, totals = counts
+    nodes, cells = np.divmod(keys, grid.size)
+    starts_node = np.diff(nodes, prepend=-1) != 0
+    firsts, owner = np.flatnonzero(starts_node), np.cumsum(starts_node) - 1
+    starts_input = starts_node | (np.diff(grid.input_of[cells], prepend=-1) != 0)
+    lowest = np.maximum.accumulate(np.arange(len(keys)) * starts_input)
+
+    def whole_and_left(amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        running = np.cumsum(amounts)
+        return np.add.reduceat(amounts, firsts) / len(grid.starts), running - running[lowest] + amounts[lowest]
+
+    (weight, left_weight), (total, left_total) = whole_and_left(weights), whole_and_left(totals)
+    mean, right_weight = total / weight, weight[owner] - left_weight
+    excess = left_total - left_weight * mean[owner]
+    gain = np.where(right_weight > 0, excess**2, 0.0) / (left_weight * np.maximum(right_weight, 1)) * appeal[cells]
+
+    best = np.flatnonzero((gain > 0) & (gain == np.maximum.reduceat(gain, firsts)[owner]))
+    best = best[np.diff(owner[best], prepend=-1) != 0]
+    parents = _nodes(nodes[firsts], mean, weight)
+    parents["split"][owner[best]] = cells[best]
+    lefts = _nodes(2 * nodes[best], left_total[best] / left_weight[best], left_weight[best])
+    rights = _nodes(2 * nodes[best] + 1, mean[owner[best]] - excess[best] / right_weight[best], right_weight[best])
+    return np.concatenate([parents, lefts, rights])
+
+
+def random_appeal(grid: Grid, seed: int, tree: int, input_share: float = 1.0) -> np.ndarray:
+    """A tree's appeal of each cell: 0 outside its share of the inputs, otherwise a little above 1."""
+    generator = np.random.default_rng([seed, tree])
+    inputs = generator.permutation(np.unique(grid.input_of))
+    is_eligible = np.isin(grid.input_of, inputs[: max(round(input_share * len(inputs)), 1)])
+    return is_eligible * (1 + 1e-4 * generator.random(grid.size))
+
+
+def grow_subtree(grid: Grid, root: int, rows: np.ndarray, max_depth: int, appeal: np.ndarray) -> np.ndarray:
+    """All nodes from `root` down, for a node whose rows are all at hand."""
+    cells, weight, target = (np.ascontiguousarray(rows[field]) for field in ("cells", "weight", "target"))
+    levels, names, at = [], np.array([root]), np.zeros(len(rows), np.intp)
+    for _ in range(root.bit_length() - 1, max_depth):
+        # The level's nodes are numbered from 0 while they are tallied, which keeps the histogram dense.
+        level = split_nodes(grid, histogram(grid, at, cells, weight, target), appeal)
+        splits = level["split"][: len(names)]
+        is_split = splits != LEAF
+        children = np.concatenate([2 * names[is_split], 2 * names[is_split] + 1])
+        level["node"] = np.concatenate([names, children])
+        levels.append(level)
+        if not is_split.any():
+            break
+        goes_on = is_split[at]
+        at = (np.cumsum(is_split) - 1)[at] + is_split.sum() * _turns(grid, splits, cells)(at)
+        names, at, cells, weight, target = children, at[goes_on], cells[goes_on], weight[goes_on], target[goes_on]
+    return graft(*levels)
+
+
+def graft(*parts: np.ndarray) -> np.ndarray:
+    """One tree in node order; a node of a later part replaces the same node of an earlier one."""
+    latest_first = np.concatenate(parts[::-1])
+    return latest_first[np.unique(latest_first["node"], return_index=True)[1]]
+
+
+def _turns(grid: Grid, splits: np.ndarray, cells: np.ndarray):
+    """A function from each row's position in `splits` to whether the row goes right there."""
+    column = grid.column_of[splits]
+    low, high = np.where(splits == LEAF, -1, grid.input_of[splits]), np.where(splits == LEAF, grid.size, splits)
+    flat, row_starts = cells.ravel(), np.arange(len(cells)) * cells.shape[1]
+
+    def goes_right(at: np.ndarray) -> np.ndarray:
+        cell = flat[row_starts + column[at]]
+        return (cell < low[at]) | (cell > high[at])
+
+    return goes_right
+
+
+def _nodes(names: np.ndarray, values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    nodes = np.empty(len(names), NODE)
+    nodes["node"], nodes["split"], nodes["value"], nodes["weight"] = names, LEAF, values, weights
+    return nodes
