@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,8 @@ COLLECTED_ENTRIES = 2_000_000
 
 BLOCK_SCHEMA = "block int, rows binary"
 NODES_SCHEMA = "tree int, nodes binary"
+_HISTOGRAM_SCHEMA = "tree int, key array<bigint>, weight array<double>, total array<double>"
+_ENTRY = ("key", "weight", "total")
 
 Trees = dict[int, np.ndarray]
 
@@ -87,21 +90,26 @@ class Blocks:
         grid = self.grid
 
         def entries(block: int, rows: np.ndarray) -> Iterator[Mapping]:
-            for tree, (key, weight, total) in tally(block, rows):
-                if len(key):
-                    yield {"tree": np.full(len(key), tree, np.int32), "key": key, "weight": weight, "total": total}
+            for tree, (keys, weights, totals) in tally(block, rows):
+                yield {"tree": np.array([tree], np.int32), "key": [keys], "weight": [weights], "total": [totals]}
 
         def choose_splits(counts: pa.Table) -> pa.Table:
-            owners, *columns = [column.to_numpy() for column in counts]
-            numbers = np.unique(owners)
-            levels = [split_nodes(grid, add_up(*[c[owners == n] for c in columns]), appeal(int(n))) for n in numbers]
-            return pa.table({"tree": numbers, "nodes": [level.tobytes() for level in levels]})
+            merged = add_up(*[pc.list_flatten(counts[name]).to_numpy() for name in _ENTRY])
+            level = split_nodes(grid, merged, appeal(counts["tree"][0].as_py()))
+            return pa.table({"tree": counts["tree"][:1], "nodes": [level.tobytes()]})
 
-        partial_counts = self.map(entries, "tree int, key bigint, weight double, total double")
+        tallied = self.map(entries, _HISTOGRAM_SCHEMA)
         if self.count * grid.size * sum(map(len, trees.values())) <= COLLECTED_ENTRIES:
-            return with_nodes(trees, choose_splits(partial_counts.toArrow()))
-        counts = partial_counts.groupBy("tree", "key").agg(F.sum("weight"), F.sum("total"))
-        return with_nodes(trees, counts.groupBy("tree").applyInArrow(choose_splits, NODES_SCHEMA).toArrow())
+            counts = tallied.toArrow()
+            levels = [choose_splits(counts.filter(pc.equal(counts["tree"], tree))) for tree in trees]
+            return with_nodes(trees, pa.concat_tables(levels))
+        summed = (
+            tallied.select("tree", F.inline(F.arrays_zip(*_ENTRY)))
+            .groupBy("tree", "key")
+            .agg(F.array(F.sum("weight")).alias("weight"), F.array(F.sum("total")).alias("total"))
+            .withColumn("key", F.array("key"))
+        )
+        return with_nodes(trees, summed.groupBy("tree").applyInArrow(choose_splits, NODES_SCHEMA).toArrow())
 
 
 def with_nodes(trees: Trees, new_nodes: pa.Table) -> Trees:

@@ -58,10 +58,10 @@ class Boosting:
         grid, rate, row_share, seed = blocks.grid, self.learning_rate, self.row_share, self.seed
 
         def tally(block: int, rows: np.ndarray) -> Iterator[tuple[int, Histogram]]:
-            cells, copies = np.ascontiguousarray(rows["cells"]), rows["weight"].astype(np.int64)
+            cells = np.ascontiguousarray(rows["cells"])
             residuals = rows["target"] - rate * predict(grid, pending, cells)
             for number, tree in growing.items():
-                drawn = np.random.default_rng([seed, number, block]).binomial(copies, row_share).astype(np.float64)
+                drawn = rows["weight"] * (np.random.default_rng([seed, number, block]).random(len(rows)) < row_share)
                 yield number, histogram(grid, tree["node"][find_leaves(grid, tree, cells)], cells, drawn, residuals)
 
         return tally

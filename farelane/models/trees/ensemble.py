@@ -20,21 +20,26 @@ from farelane.storage import files
 
 @dataclass(frozen=True, eq=False)
 class TreeEnsemble:
-    """Predicts `base` plus `scale` times the sum of its trees. Its size is bounded by their number and depth."""
+    """Predicts `base` plus `scale` times the sum of its trees, kept within `limits` if there are any.
+
+    Its size is bounded by the number and depth of the trees, whatever they were trained on.
+    """
 
     inputs: Inputs
     grid: Grid
     trees: Sequence[np.ndarray]
     base: float
     scale: float
+    limits: Sequence[float] = ()
 
     def transform(self, encoded: DataFrame) -> DataFrame:
         """Add `prediction` to encoded rows."""
         grid, trees, base, scale = self.grid, self._shared_trees, self.base, self.scale
+        limits = self.limits or (-np.inf, np.inf)
 
         def prediction(*columns: pa.Array) -> pa.Array:
             cells = grid.locate([column.to_numpy() for column in columns])
-            return pa.array(base + scale * predict(grid, trees.value, cells))
+            return pa.array(np.clip(base + scale * predict(grid, trees.value, cells), *limits))
 
         return encoded.withColumn("prediction", F.arrow_udf(prediction, "double")(*input_columns(self.inputs)))
 
@@ -66,7 +71,8 @@ class TreeEnsemble:
         lists = {field: [np.ascontiguousarray(tree[field]) for tree in self.trees] for field in NODE.names}
         spark.createDataFrame(pa.table({"tree": range(len(self.trees)), **lists})).write.parquet(f"{folder}/trees")
         grid = {"category_widths": self.grid.category_widths, "bin_edges": self.grid.bin_edges}
-        settings = {"inputs": self.inputs, "grid": grid, "base": self.base, "scale": self.scale}
+        output = {"base": self.base, "scale": self.scale, "limits": self.limits}
+        settings = {"inputs": self.inputs, "grid": grid, "output": output}
         files.write_json(spark, f"{folder}/ensemble.json", settings)
 
     @classmethod
@@ -79,7 +85,7 @@ class TreeEnsemble:
             for lists in zip(*stored.select(NODE.names), strict=True)
         ]
         inputs = Inputs(*map(tuple, settings["inputs"]))
-        return cls(inputs, Grid(**settings["grid"]), trees, settings["base"], settings["scale"])
+        return cls(inputs, Grid(**settings["grid"]), trees, **settings["output"])
 
     @cached_property
     def _shared_trees(self) -> Broadcast:

@@ -9,6 +9,7 @@ from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from farelane.models.training_set import TrainingSet
 from farelane.models.trees.blocks import NODES_SCHEMA, Blocks, Trees, with_nodes
@@ -17,7 +18,7 @@ from farelane.models.trees.kernels import LEAF, ROOT, Histogram, find_leaves, gr
 from farelane.operators.splits import SEED
 
 # A node with at most this many rows is handed to a single task, which grows its whole subtree.
-SUBTREE_ROWS = 100_000
+SUBTREE_ROWS = 400_000
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,9 @@ class Forest:
 
         # A tree whose sample of a tiny table came out empty has learned nothing.
         grown = [tree for tree in self._finish(blocks, trees, appeal).values() if np.isfinite(tree["weight"][0])]
-        return TreeEnsemble(training.encoding.inputs, blocks.grid, grown, base=0.0, scale=1 / max(len(grown), 1))
+        # A mean of labels lies within their range; the limits only undo rounding errors.
+        limits = tuple(training.rows.agg(F.min(training.label), F.max(training.label)).first())
+        return TreeEnsemble(training.encoding.inputs, blocks.grid, grown, 0.0, 1 / max(len(grown), 1), limits)
 
     def _tally(self, blocks: Blocks, trees: Trees, depth: int) -> Callable:
         grid = blocks.grid

@@ -9,7 +9,7 @@ has the children 2n and 2n + 1.
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark import cloudpickle
@@ -47,18 +47,18 @@ class Grid:
         first = len(self.category_widths)
         numbers = zip(columns[first:], self.bin_edges, self.starts[first:], strict=True)
         bins = [start + np.searchsorted(edges, values) for values, edges, start in numbers]
-        return np.column_stack([*columns[:first], *bins])
+        return np.column_stack([*columns[:first], *bins]).astype(self.row_type["cells"].base)
 
 
 def find_leaves(grid: Grid, tree: np.ndarray, cells: np.ndarray) -> np.ndarray:
     """For each row, the position in `tree` of the leaf that it reaches."""
-    splits = tree["split"]
-    # A leaf is its own left child and sends every row left.
-    left = np.where(splits == LEAF, np.arange(len(tree)), np.searchsorted(tree["node"], 2 * tree["node"]))
-    turn = _turns(grid, splits, cells)
+    is_split = tree["split"] != LEAF
+    # Children follow in the order of their parents. A leaf is its own left child and sends every row left.
+    left = np.where(is_split, 2 * np.cumsum(is_split) - 1, np.arange(len(tree)))
+    goes_right = _turns(grid, tree["split"], cells)
     at = np.zeros(len(cells), np.intp)
     for _ in range(int(tree["node"][-1]).bit_length() - 1):
-        at = left[at] + turn(at)
+        at = left.take(at) + goes_right(at)
     return at
 
 
@@ -122,22 +122,32 @@ def random_appeal(grid: Grid, seed: int, tree: int, input_share: float = 1.0) ->
 
 
 def grow_subtree(grid: Grid, root: int, rows: np.ndarray, max_depth: int, appeal: np.ndarray) -> np.ndarray:
-    """All nodes from `root` down, for a node whose rows are all at hand."""
+    """All nodes from `root` down, for a node whose rows are all at hand.
+
+    Only the lighter child of a split is tallied; the heavier one has what is left of the parent.
+    """
     cells, weight, target = (np.ascontiguousarray(rows[field]) for field in ("cells", "weight", "target"))
+    # A level's nodes are numbered from 0, which keeps histograms dense. Finished rows point past the last one.
     levels, names, at = [], np.array([root]), np.zeros(len(rows), np.intp)
-    for _ in range(root.bit_length() - 1, max_depth):
-        # The level's nodes are numbered from 0 while they are tallied, which keeps the histogram dense.
-        level = split_nodes(grid, histogram(grid, at, cells, weight, target), appeal)
-        splits = level["split"][: len(names)]
-        is_split = splits != LEAF
-        children = np.concatenate([2 * names[is_split], 2 * names[is_split] + 1])
-        level["node"] = np.concatenate([names, children])
+    counts = histogram(grid, at, cells, weight, target)
+    for depth in range(root.bit_length(), max_depth + 1):
+        level = split_nodes(grid, counts, appeal)
+        splits = np.append(level["split"][: len(names)], LEAF)
+        parents = np.flatnonzero(splits != LEAF)
+        level["node"] = np.concatenate([names, 2 * names[parents], 2 * names[parents] + 1])
         levels.append(level)
-        if not is_split.any():
+        if depth == max_depth or not len(parents):
             break
-        goes_on = is_split[at]
-        at = (np.cumsum(is_split) - 1)[at] + is_split.sum() * _turns(grid, splits, cells)(at)
-        names, at, cells, weight, target = children, at[goes_on], cells[goes_on], weight[goes_on], target[goes_on]
+
+        # The next level lists the lighter children first, then the heavier ones, each in their parents' order.
+        light_side = level["weight"][len(names) :].reshape(2, -1).argmin(axis=0)
+        child = np.full((len(splits), 2), 2 * len(parents))
+        child[parents, light_side], child[parents, 1 - light_side] = np.arange(2 * len(parents)).reshape(2, -1)
+        names = np.concatenate([2 * names[parents] + light_side, 2 * names[parents] + 1 - light_side])
+        at = child.take(2 * at + _turns(grid, splits, cells)(at))
+        light = np.flatnonzero(at < len(parents))
+        tallied = histogram(grid, *(column.take(light, axis=0) for column in (at, cells, weight, target)))
+        counts = _with_siblings(grid, tallied, counts, splits != LEAF)
     return graft(*levels)
 
 
@@ -147,15 +157,29 @@ def graft(*parts: np.ndarray) -> np.ndarray:
     return latest_first[np.unique(latest_first["node"], return_index=True)[1]]
 
 
-def _turns(grid: Grid, splits: np.ndarray, cells: np.ndarray):
+def _with_siblings(grid: Grid, children: Histogram, parents: Histogram, is_split: np.ndarray) -> Histogram:
+    """The histogram of one child per split parent, followed by what each of them leaves to its sibling."""
+    nodes, cells = np.divmod(parents[0], grid.size)
+    inherited = is_split[nodes]
+    keys = ((np.cumsum(is_split) - 1)[nodes] * grid.size + cells)[inherited]
+    weights, totals = parents[1][inherited], parents[2][inherited]
+    shared = np.searchsorted(keys, children[0])
+    weights[shared] -= children[1]
+    totals[shared] -= children[2]
+    siblings, filled = (keys + is_split.sum() * grid.size, weights, totals), np.flatnonzero(weights > 0)
+    return tuple(np.concatenate([own, other.take(filled)]) for own, other in zip(children, siblings, strict=True))
+
+
+def _turns(grid: Grid, splits: np.ndarray, cells: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
     """A function from each row's position in `splits` to whether the row goes right there."""
     column = grid.column_of[splits]
-    low, high = np.where(splits == LEAF, -1, grid.input_of[splits]), np.where(splits == LEAF, grid.size, splits)
-    flat, row_starts = cells.ravel(), np.arange(len(cells)) * cells.shape[1]
+    low = np.where(splits == LEAF, -1, grid.input_of[splits]).astype(cells.dtype)
+    high = np.where(splits == LEAF, grid.size - 1, splits).astype(cells.dtype)
+    row_starts = np.arange(len(cells)) * cells.shape[1]
 
     def goes_right(at: np.ndarray) -> np.ndarray:
-        cell = flat[row_starts + column[at]]
-        return (cell < low[at]) | (cell > high[at])
+        cell = cells.take(row_starts + column.take(at))
+        return (cell < low.take(at)) | (cell > high.take(at))
 
     return goes_right
 
