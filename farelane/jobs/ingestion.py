@@ -6,16 +6,30 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farelane.operators import profiles, trips
 from farelane.operators.quality import flight_file_verdicts
 from farelane.session import run_together
-from farelane.sources.csv_files import LAYOUTS, land_files, records_from_folder, typed_rows
-from farelane.sources.tables import SCHEMAS
+from farelane.sources.csv_files import LAYOUTS, land_files, records_from_folder, typed_rows, with_dates_as_text
+from farelane.sources.tables import BOOKING_TABLES, SCHEMAS, table_path
 from farelane.storage.load_table import LoadTable
 from farelane.storage.versions import Versions, publish
 
 
+def import_bookings(spark: SparkSession, csv_dir: str, data_dir: str) -> None:
+    """Start a data folder from the `users.csv`, `flights.csv` and `hotels.csv` in `csv_dir`.
+
+    Each may be a file or a folder of files. `loaded_at` is the time of the import, and `row_no`
+    rises through each file. The import fails rather than replace a table that exists.
+    """
+    added = {"row_no": F.monotonically_increasing_id(), "loaded_at": F.localtimestamp()}
+    for dataset in BOOKING_TABLES:
+        layout = with_dates_as_text(LAYOUTS[dataset])
+        rows = typed_rows(records_from_folder(spark, f"{csv_dir}/{dataset}.csv", layout), layout)
+        rows.withColumns(added).to(StructType.fromDDL(SCHEMAS[dataset])).write.parquet(table_path(data_dir, dataset))
+
+
 def load_csv_folder(spark: SparkSession, dataset: str, csv_path: str, output: str) -> DataFrame:
     """Load the `flights`, `hotels` or `users` CSV files under `csv_path` into the table `output/<dataset>`."""
     layout = LAYOUTS[dataset]

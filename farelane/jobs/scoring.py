@@ -10,14 +10,14 @@ from farelane.models import fares
 from farelane.models.bundle import load_classifier, load_fare_model
 from farelane.operators.flight_features import FLIGHT_SUMMARY
 from farelane.operators.profiles import traveller_features
-from farelane.sources.price_requests import BATCH_ENDPOINT, SINGLE_ENDPOINT, distinct_requests
+from farelane.sources.price_requests import BATCH_ENDPOINT, SINGLE_ENDPOINT, pricing_requests
 from farelane.storage.versions import publish
 
 
 def answer_single_requests(request_log: DataFrame, model_path: str, output: str) -> DataFrame:
     """Write one JSON answer per single request, errors included, to `output/answers`."""
     model = load_fare_model(request_log.sparkSession, model_path)
-    answers = fares.answer_requests(distinct_requests(request_log, SINGLE_ENDPOINT), model)
+    answers = fares.answer_requests(pricing_requests(request_log, SINGLE_ENDPOINT), model)
     shown = answers.select("request_id", "predicted_price", "model_used", "error_code", "missing_fields")
     return publish(shown, f"{output}/answers", "json")
 
@@ -25,7 +25,7 @@ def answer_single_requests(request_log: DataFrame, model_path: str, output: str)
 def answer_batch_records(request_log: DataFrame, model_path: str, output: str) -> DataFrame:
     """Write the price or error of every record of every batch request to `output/batch_records`."""
     model = load_fare_model(request_log.sparkSession, model_path)
-    answers = fares.answer_requests(distinct_requests(request_log, BATCH_ENDPOINT), model)
+    answers = fares.answer_requests(pricing_requests(request_log, BATCH_ENDPOINT), model)
     shown = answers.select("request_id", "record_index", "predicted_price", "error_code", "missing_fields")
     return publish(shown, f"{output}/batch_records")
 
@@ -33,7 +33,7 @@ def answer_batch_records(request_log: DataFrame, model_path: str, output: str) -
 def respond_to_batches(request_log: DataFrame, model_path: str, output: str) -> DataFrame:
     """Write one JSON document per batch request to `output/responses`."""
     model = load_fare_model(request_log.sparkSession, model_path)
-    responses = fares.batch_responses(distinct_requests(request_log, BATCH_ENDPOINT), model)
+    responses = fares.batch_responses(pricing_requests(request_log, BATCH_ENDPOINT), model)
     return publish(responses, f"{output}/responses", "json")
 
 

@@ -65,7 +65,7 @@ class Bundle:
         folder = current_folder(spark, path)
         manifest = files.read_json(spark, f"{folder}/{_MANIFEST}")
         inputs = Inputs(tuple(manifest["categories"]), tuple(manifest["numbers"]))
-        encoding = Encoding(inputs, spark.read.parquet(f"{folder}/encoding"))
+        encoding = Encoding.load(spark, f"{folder}/encoding", inputs)
         model = _MODEL_KINDS[manifest["kind"]].load(f"{folder}/model")
         return cls(manifest["model_name"], encoding, model, tuple(manifest["classes"]))
 

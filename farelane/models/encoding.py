@@ -5,13 +5,14 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.operators.flight_features import FARE_CATEGORIES, FARE_NUMBERS
 from farelane.operators.lookup import Lookup
 from farelane.operators.ordering import numbered
 from farelane.operators.profiles import TRAVELLER_CATEGORIES, TRAVELLER_NUMBERS
+from farelane.sources.tables import read_parquet
 
 
 class Inputs(NamedTuple):
@@ -80,6 +81,11 @@ class Encoding:
     def fit(cls, rows: DataFrame, inputs: Inputs) -> Encoding:
         return cls(inputs, learn_layout(rows, inputs))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, inputs: Inputs) -> Encoding:
+        """Open a layout that was saved as a table."""
+        return cls(inputs, read_parquet(spark, path))
+
     @property
     def layout(self) -> DataFrame:
         return self._slots.table

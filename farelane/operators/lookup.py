@@ -6,14 +6,18 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelane.session import materialize
+from farelane.session import local_frame, materialize
 
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 * 1024 * 1024
 
+# A join key with more rows than this is hot. Beyond the hottest 10,000 a key has under 0.01% of all rows.
+HOT_KEY_ROWS = 100_000
+_HOT_KEYS = 10_000
+
 
 def collect_if_small(rows: DataFrame, max_rows: int | None = None) -> pa.Table | None:
     """All of `rows` if they are within the broadcast bounds, otherwise None. Never fetches more."""
@@ -22,20 +26,34 @@ def collect_if_small(rows: DataFrame, max_rows: int | None = None) -> pa.Table |
     return head if head.num_rows <= max_rows and head.nbytes <= BROADCAST_BYTES else None
 
 
-def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """A left or inner join that spreads each key of `rows` over all tasks.
+def salted_join(rows: DataFrame, keys: Sequence[str], *others: DataFrame, how: str = "left") -> DataFrame:
+    """Left or inner join `rows` to each of `others`, spreading every hot key of `rows` over several tasks.
 
-    A row of `other` is copied only to the salts that its key really has, so rare keys cost nothing.
+    A first pass counts the keys, null included. A hot one gets a salt per `HOT_KEY_ROWS` rows, and
+    only its partners in `others` are copied. Without hot keys this is a plain join.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
-    copies = salted.select(*keys, "_salt").distinct().join(other, list(keys))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    key = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in keys])
+    counts = rows.groupBy(key).count().where(F.col("count") > HOT_KEY_ROWS)
+    hottest = counts.orderBy(F.desc("count")).head(_HOT_KEYS)
+    if hottest:
+        hot = F.broadcast(local_frame(rows.sparkSession, hottest, "_hot_key bigint, _hot_rows bigint"))
+        salts = F.coalesce(F.ceil(F.col("_hot_rows") / HOT_KEY_ROWS), F.lit(1))
+
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            return side.join(hot, key == F.col("_hot_key"), "left").select(*side.columns, salt.alias("_salt"))
+
+        # Unlike a hash of the row, the partition number separates exact copies; unlike a random
+        # number, it is the same when a lost task is run again.
+        rows, keys = salted(rows, F.spark_partition_id() % salts), [*keys, "_salt"]
+        others = [salted(other, F.explode(F.sequence(F.lit(0), salts - 1))) for other in others]
+    for other in others:
+        rows = rows.join(other, list(keys), how)
+    return rows.drop("_salt")
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table computed once, then broadcast if it proved small and joined with salt if not."""
+    """A table that is broadcast if it proves small, and otherwise stored and joined with salt."""
 
     table: DataFrame
     is_small: bool
@@ -55,4 +73,4 @@ class Lookup:
         """Left or inner join `rows` to the table."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(keys), how)
-        return salted_join(rows, self.table, keys, how)
+        return salted_join(rows, keys, self.table, how=how)

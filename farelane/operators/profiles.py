@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.numbers import finite
+from farelane.operators.lookup import salted_join
 
 # The traveller model's inputs, in the order of its input vector.
 TRAVELLER_CATEGORIES = ("company",)
@@ -104,8 +105,7 @@ def traveller_features(users: DataFrame, flights: DataFrame, hotels: DataFrame)
     millions of flights costs no more in the join than anyone else.
     """
     return (
-        users.join(flight_profiles(flights), "user_code", "left")
-        .join(hotel_profiles(hotel_tallies(hotels)), "user_code", "left")
+        salted_join(users, ["user_code"], flight_profiles(flights), hotel_profiles(hotel_tallies(hotels)))
         .select("row_no", "user_code", "company", "gender", *TRAVELLER_NUMBERS)
         .fillna(0, subset=list(TRAVELLER_NUMBERS))
     )

@@ -14,7 +14,7 @@ from farelane.models.encoding import FARE_INPUTS, Encoding
 from farelane.operators import metrics
 from farelane.operators.flight_features import usable_flights, with_request_features
 from farelane.session import work_folder
-from farelane.sources.price_requests import distinct_requests, good_records, request_records
+from farelane.sources.price_requests import good_records, pricing_requests, request_records
 from farelane.sources.tables import table, table_path
 
 # The day that precomputed fares are quoted for.
@@ -85,7 +85,7 @@ def _model_path(data_dir: str) -> str:
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return request_records(distinct_requests(table(spark, data_dir, "price_requests")))
+    return request_records(pricing_requests(table(spark, data_dir, "price_requests")))
 
 
 def _priced(spark: SparkSession, data_dir: str) -> DataFrame:

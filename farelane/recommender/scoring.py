@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelane.operators.lookup import Lookup, collect_if_small
+from farelane.operators.lookup import collect_if_small, salted_join
 from farelane.recommender import joined_scoring, kernels
 from farelane.recommender.kernels import Catalog
 from farelane.recommender.similarity import visits
@@ -68,8 +68,7 @@ class Recommender:
         wanted = requests.select("request_id", "user_code", F.coalesce("top_n", F.lit(TOP_N)).alias("top_n"))
         lists = self._top_places(wanted.groupBy("user_code").agg(F.max("top_n").alias("top_n")))
         return (
-            Lookup.of(lists.select(asker, "*"))
-            .attach(wanted.select(asker, "request_id", "top_n"), ["asker"], "inner")
+            salted_join(wanted.select(asker, "request_id", "top_n"), ["asker"], lists.select(asker, "*"), how="inner")
             .where(F.col("place_rank") <= F.col("top_n"))
             .select("request_id", "place_rank", "user_code", "place", "score", "basis")
         )

@@ -22,6 +22,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state has a row per traveller, which is too much for the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression doubles the time spent planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -60,6 +66,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for data as large as the input: Parquet is far smaller and is read by column."""
+    folder = work_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once, so that one fills the cores another leaves idle."""
     calls = [inheritable_thread_target(spark)(action) for action in actions]
@@ -68,7 +81,7 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Share a scan among all cores ahead of costly parsing. One with enough splits is not shuffled."""
+    """Share a scan among all cores ahead of costly work. One with enough splits is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 

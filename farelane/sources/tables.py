@@ -9,6 +9,9 @@ from farelane.storage.versions import current_folder
 
 BOOKING_TABLES = ("users", "flights", "hotels")
 
+# A stream works off a backlog in batches of this size, so that a stop never loses more work than that.
+BYTES_PER_BATCH = 256 * 1024**3
+
 _WEIGHT_COLUMNS = "feature string, category string, center double, spread double, weight double"
 
 SCHEMAS = {
@@ -57,9 +60,8 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 def read_stream(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive at `path`, as a stream with the schema of table `name`."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    batch_size = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**batch_size)
     if files.is_file(spark, path):
         # The file source takes only folders and patterns, so a lone file is named by a pattern.
         folder, slash, file_name = path.rpartition("/")

@@ -10,7 +10,7 @@ from farelane.operators.insights import flights_per_route
 from farelane.operators.lookup import Lookup
 from farelane.operators.profiles import flight_profiles
 from farelane.operators.quality import PASSED, flight_file_verdicts
-from farelane.session import run_together, spread
+from farelane.session import materialize, run_together, spread
 from farelane.sources.csv_files import LAYOUTS, records_from_texts, typed_rows
 from farelane.storage.load_table import LoadTable, UpsertTable
 from farelane.streaming.runner import start, start_upserts
@@ -55,7 +55,7 @@ class FlightStore:
     def admit(self, deliveries: DataFrame, batch_id: int) -> None:
         """Validate the files, then store each of them whole or set it aside."""
         layout, passed = LAYOUTS["flights"], F.col("verdict") == PASSED
-        verdicts = Lookup.of(flight_file_verdicts(deliveries).select("file_id", "verdict"))
+        verdicts = Lookup.of(materialize(flight_file_verdicts(deliveries).select("file_id", "verdict")))
         judged = verdicts.attach(spread(deliveries.select("file_id", "csv_text")), ["file_id"], "inner")
         accepted = typed_rows(records_from_texts(judged.where(passed), layout), layout)
         writes = [

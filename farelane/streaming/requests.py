@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +12,7 @@ from farelane.models.bundle import load_fare_model
 from farelane.models.fares import answer_requests
 from farelane.recommender.scoring import Recommender
 from farelane.recommender.state import RecommenderState
-from farelane.sources.price_requests import BATCH_ENDPOINT, SINGLE_ENDPOINT, request_records
+from farelane.sources.price_requests import pricing_requests, request_records
 from farelane.storage.load_table import LoadTable
 from farelane.streaming.runner import start_once_per_request
 
@@ -20,8 +22,8 @@ _OUTCOME_KEY = ("hour_start", "endpoint", "outcome")
 def start_pricing(requests: DataFrame, model_path: str, output: str, interval: str | None = None) -> StreamingQuery:
     """Price every record of the arriving requests into `price_answers`. The model is loaded once."""
     spark = requests.sparkSession
-    model, table = load_fare_model(spark, model_path), price_answers(spark, output)
-    return start_once_per_request(_pricing(requests), lambda new: answer_requests(new, model), table, output, interval)
+    answer = partial(answer_requests, model=load_fare_model(spark, model_path))
+    return start_once_per_request(pricing_requests(requests), answer, price_answers(spark, output), output, interval)
 
 
 def price_answers(spark: SparkSession, output: str) -> LoadTable:
@@ -32,7 +34,7 @@ def price_answers(spark: SparkSession, output: str) -> LoadTable:
 def start_monitoring(requests: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Keep `outcome_counts` current: records and requests per hour received, endpoint and outcome."""
     table = outcome_counts(requests.sparkSession, output)
-    return start_once_per_request(_pricing(requests), _count_outcomes, table, output, interval)
+    return start_once_per_request(pricing_requests(requests), _count_outcomes, table, output, interval)
 
 
 def outcome_counts(spark: SparkSession, output: str) -> LoadTable:
@@ -58,10 +60,6 @@ def place_answers(spark: SparkSession, output: str) -> LoadTable:
     return LoadTable(spark, f"{output}/answers", schema)
 
 
-def _pricing(requests: DataFrame) -> DataFrame:
-    return requests.where(F.col("endpoint").isin(SINGLE_ENDPOINT, BATCH_ENDPOINT))
-
-
 def _count_outcomes(requests: DataFrame) -> DataFrame:
     # Built from its parts, because `date_trunc` would pass through the session's time zone.
     midnight = F.col("received_at").cast("date").cast("timestamp_ntz")

@@ -84,6 +84,7 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
     }
     with pytest.MonkeyPatch.context() as patch, session_settings(spark, settings):
         patch.setattr(lookup, "BROADCAST_ROWS", 0)
+        patch.setattr(lookup, "HOT_KEY_ROWS", 3)
         patch.setattr(grid, "IN_ROW_AXIS", 0)
         patch.setattr(quantiles, "IN_MEMORY_VALUES", 0)
         patch.setattr(scoring, "MATRIX_PLACES", 0)
