@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from decimal import Decimal
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from farelane.models import learners
 from farelane.operators import grid, lookup, quantiles
 from farelane.recommender import scoring, similarity
+from farelane.session import local_frame
 from farelane.sources.tables import SCHEMAS, table_path
 
 
@@ -38,6 +41,18 @@ def write_tables(folder: Path, **rows: Sequence[dict]) -> str:
     return str(folder)
 
 
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: Sequence, of: str = "string") -> list:
+    """What a column function gives for each value, in order."""
+    rows = local_frame(spark, enumerate(values), f"at int, value {of}")
+    return rows.orderBy("at").select(function(F.col("value"))).toArrow()[0].to_pylist()
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
