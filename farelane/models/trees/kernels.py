@@ -75,8 +75,10 @@ def histogram(grid: Grid, nodes: np.ndarray, cells: np.ndarray, weight: np.ndarr
 
 def add_up(keys: np.ndarray, weights: np.ndarray, totals: np.ndarray) -> Histogram:
     """Merge the entries with equal keys, in key order, leaving out those without weight."""
+    if not len(keys):
+        return keys, weights, totals
     distinct = None
-    if keys.max(initial=0) > 16 * len(keys):
+    if keys.max() > 16 * len(keys):
         distinct, keys = np.unique(keys, return_inverse=True)
     weights, totals = np.bincount(keys, weights), np.bincount(keys, totals)
     filled = np.flatnonzero(weights > 0)

@@ -1,0 +1,97 @@
+"""Tree growth against exhaustive search, and its distributed paths against each other."""
+
+from __future__ import annotations
+
+import numpy as np
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from farelane.models.encoding import FARE_INPUTS
+from farelane.models.training_set import TrainingSet
+from farelane.models.trees import blocks, forest
+from farelane.models.trees.boosting import Boosting
+from farelane.models.trees.forest import Forest
+from farelane.models.trees.kernels import LEAF, Grid, find_leaves, grow_subtree, predict, random_appeal
+from farelane.operators.flight_features import usable_flights
+from farelane.session import materialize
+from tests.planted_tables import planted_flights
+from tests.support import frame
+
+# Two categories of 3 and 2 values in cells 0 to 4, then a number with 5 bins in cells 5 to 9.
+GRID = Grid([3, 2], [[0.0, 1.0, 2.0, 3.0]])
+
+
+def squared_error(rows: np.ndarray) -> float:
+    return rows["weight"] @ (rows["target"] - np.average(rows["target"], weights=rows["weight"])) ** 2
+
+
+def exhaustive_fit(rows: np.ndarray, depth: int) -> np.ndarray:
+    """The fitted values of a tree that tries every split at every node."""
+    fitted = np.full(len(rows), np.average(rows["target"], weights=rows["weight"]))
+    sides = [(rows["cells"] == cell).any(axis=1) for cell in range(5)] + [rows["cells"][:, 2] <= n for n in range(5, 9)]
+    sides = [left for left in sides if 0 < left.sum() < len(rows)]
+    if depth and sides:
+        best = min(sides, key=lambda left: squared_error(rows[left]) + squared_error(rows[~left]))
+        fitted[best], fitted[~best] = exhaustive_fit(rows[best], depth - 1), exhaustive_fit(rows[~best], depth - 1)
+    return fitted
+
+
+@settings(deadline=None, derandomize=True, database=None)
+@given(seed=st.integers(0, 10**6), size=st.integers(1, 80), depth=st.integers(1, 6))
+def test_a_subtree_is_the_one_that_exhaustive_search_grows(seed, size, depth):
+    rng = np.random.default_rng(seed)
+    rows = np.empty(size, GRID.row_type)
+    rows["target"], rows["weight"] = rng.normal(size=size), rng.integers(1, 4, size)
+    rows["cells"] = GRID.locate([rng.integers(0, 3, size), rng.integers(3, 5, size), rng.integers(-1, 5, size)])
+    tree = grow_subtree(GRID, 1, rows, depth, np.ones(GRID.size))
+    assert predict(GRID, [tree], rows["cells"]) == pytest.approx(exhaustive_fit(rows, depth))
+
+
+def test_a_tree_may_use_all_of_a_number_or_none_of_it():
+    eligible = np.array([random_appeal(GRID, 42, tree, input_share=0.5) > 0 for tree in range(50)])
+    assert (eligible[:, 5:] == eligible[:, [5]]).all()
+    assert (eligible[:, :6].sum(axis=1) == 3).all() and eligible.any(axis=0).all()
+
+
+class InThreeBlocks(TrainingSet):
+    partitions = 3
+
+
+@pytest.fixture(scope="module")
+def training(spark):
+    flights = planted_flights(900)
+    rows = usable_flights(frame(spark, "flights", flights + flights[:1] * 450))
+    return InThreeBlocks.of(materialize(rows), FARE_INPUTS, "price")
+
+
+def cells_and_prices(training: TrainingSet, grid: Grid) -> tuple[np.ndarray, np.ndarray]:
+    encoded = training.encoding.encode(training.rows).select("price", *blocks.input_columns(FARE_INPUTS))
+    prices, *inputs = [column.to_numpy() for column in encoded.toArrow()]
+    return grid.locate(inputs), prices
+
+
+def test_the_forest_is_the_same_however_its_nodes_are_divided_among_tasks(training, monkeypatch):
+    learner = Forest(n_estimators=4, max_depth=6)
+    mostly_in_subtrees = learner.fit(training)
+    monkeypatch.setattr(forest, "SUBTREE_ROWS", 150)
+    monkeypatch.setattr(blocks, "COLLECTED_ENTRIES", 0)
+    mostly_from_histograms = learner.fit(training)
+
+    for one, other in zip(mostly_in_subtrees.trees, mostly_from_histograms.trees, strict=True):
+        assert one[["node", "split", "weight"]].tolist() == other[["node", "split", "weight"]].tolist()
+        assert one["value"] == pytest.approx(other["value"])
+        assert one["node"].max() < 2**7 and one["weight"][0] == pytest.approx(training.size, rel=0.1)
+    assert len({tree["value"][0] for tree in mostly_in_subtrees.trees}) == 4
+
+
+def test_every_boosted_leaf_is_the_mean_residual_of_the_trees_before_it(training):
+    model = Boosting(n_estimators=20, max_depth=3, learning_rate=0.2, row_share=1.0).fit(training)
+    cells, prices = cells_and_prices(training, model.grid)
+    residuals = prices - prices.mean()
+    assert len(model.trees) == 20 and model.base == pytest.approx(prices.mean())
+    for tree in model.trees:
+        reached, leaves = find_leaves(model.grid, tree, cells), np.flatnonzero(tree["split"] == LEAF)
+        assert tree["node"].max() < 2**4
+        assert tree["value"][leaves] == pytest.approx([residuals[reached == leaf].mean() for leaf in leaves], abs=1e-6)
+        residuals -= 0.2 * tree["value"][reached]
