@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from farelane.functions.binding import let
 
-_YEAR_LAST = r"\A[0-9]{1,2}([/-])[0-9]{1,2}\1[1-9][0-9]{3}\z"
+_MONTH_FIRST = r"\A(?:0?[1-9]|1[0-2])([/-])[0-9]{1,2}\1[1-9][0-9]{3}\z"
+_DAY_FIRST = r"\A[0-9]{1,2}([/-])[0-9]{1,2}\1[1-9][0-9]{3}\z"
 _YEAR_FIRST = r"\A[1-9][0-9]{3}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 # English month names in calendar order.
@@ -32,10 +33,14 @@ def parse_date(text: Column) -> Column:
     text = F.trim(text.cast("string"))
     year = F.substring(text, -4, 4)
     pair = F.substring_index(F.replace(text, F.lit("/"), F.lit("-")), "-", 2)
-    month_first = _iso_date(year, pair)
-    day_first = _iso_date(year, F.substring_index(pair, "-", -1), F.substring_index(pair, "-", 1))
-    year_last = F.coalesce(month_first, day_first)
-    return F.when(text.rlike(_YEAR_LAST), year_last).when(text.rlike(_YEAR_FIRST), text.try_cast("date"))
+    swapped = F.substring_index(pair, "-", -1), F.substring_index(pair, "-", 1)
+    # A day that its month does not have cannot be a month either, so one reading is enough to try.
+    iso = (
+        F.when(text.rlike(_MONTH_FIRST), F.concat_ws("-", year, pair))
+        .when(text.rlike(_YEAR_FIRST), text)
+        .when(text.rlike(_DAY_FIRST), F.concat_ws("-", year, *swapped))
+    )
+    return iso.try_cast("date")
 
 
 def parse_free_form_date(text: Column, first_year: int = 1969) -> Column:
@@ -66,10 +71,6 @@ def format_date(date: Column) -> Column:
     return F.date_format(date, "MM/dd/yyyy")
 
 
-def _iso_date(*parts: Column) -> Column:
-    return F.concat_ws("-", *parts).try_cast("date")
-
-
 def _read_tokens(first: Column, second: Column, third: Column, first_year: int) -> Column:
     month_names = F.lit(_MONTHS)
 

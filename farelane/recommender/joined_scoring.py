@@ -1,8 +1,8 @@
-"""Scoring by joins, for catalogs too large to hand to every task as a matrix.
+"""Scoring by joins, for large catalogs in which few places have visitors in common.
 
-The results equal those of the matrix kernels. Only places that share visitors with a traveller's
-history get a collaborative score. All others compete on price alone, so the few that lie nearest
-to the traveller's budget are enough to make the top of the list exact.
+Only places that share visitors with a traveller's history get a collaborative score. All others
+compete on price alone, so the few that lie nearest to the traveller's budget are enough to make
+the top of the list exact.
 """
 
 from __future__ import annotations

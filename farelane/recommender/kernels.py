@@ -1,15 +1,14 @@
 """The matrix products of the recommender, applied to Arrow batches inside Spark tasks.
 
-A traveller's visits arrive as a list of `(place, stays)`. Multiplying a batch of them as a dense
-block does the work of a self-join without producing a row per traveller and pair of places.
+A traveller's visits arrive as a list of `(place, stays)`. Multiplying a batch of them as a block
+does the work of a self-join without producing a row per traveller and pair of places.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,31 +20,22 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Scores that agree to this many decimals are tied, so float noise cannot decide an order.
 TIE_DECIMALS = 9
-_BLOCK_CELLS = 2_000_000
+_BLOCK_CELLS = 500_000
 
+Batches = Iterable[pa.RecordBatch]
 
-class Catalog(NamedTuple):
-    """The places that have stays, in name order, and what scoring needs to know about them."""
 
-    names: pa.Array
-    stay_counts: np.ndarray
-    scaled_prices: np.ndarray
-    similarity: np.ndarray
-
-
-def co_visit_products(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def co_visit_products(batches: Batches) -> Batches:
     """Sum the outer products of `left` and `right` over each run of rows with the same `block`."""
     for batch in batches:
-        starts = np.flatnonzero(np.diff(batch["block"].to_numpy(), prepend=-1))
-        for start, stop in pairwise([*starts, batch.num_rows]):
-            sides = [batch[name][start:stop] for name in ("left", "right")]
-            names = [pc.unique(side.flatten().field("place")) for side in sides]
-            left, right = map(_stay_matrix, sides, names)
+        for run in _runs(batch, batch["block"].to_numpy()):
+            names = [pc.unique(run[side].flatten().field("place")) for side in ("left", "right")]
+            left, right = map(_stay_matrix, (run["left"], run["right"]), names)
             shared = (left != 0).astype(np.float64).T @ (right != 0).astype(np.float64)
             down, across = np.nonzero(shared)
             yield pa.record_batch(
                 {
-                    "block": np.full(len(down), batch["block"][start].as_py()),
+                    "block": np.full(len(down), run["block"][0].as_py()),
                     "place": names[0].take(down),
                     "other_place": names[1].take(across),
                     "shared_visitors": shared[down, across].astype(np.int64),
@@ -54,64 +44,120 @@ def co_visit_products(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
             )
 
 
-def unvisited_scores(
-    batches: Iterable[pa.RecordBatch], catalog: Catalog, collab_weight: float, price_weight: float
-) -> Iterator[pa.RecordBatch]:
-    """All score components for each traveller and each place they have not visited."""
-    for batch in _blocks(batches, catalog):
-        unvisited, scores = _score(batch, catalog, collab_weight, price_weight)
-        rows, places = np.nonzero(unvisited)
-        keys = {"user_code": batch["user_code"].take(rows), "place": catalog.names.take(places)}
-        yield pa.record_batch(keys | {name: values[rows, places] for name, values in scores.items()})
-
-
-def top_places(
-    batches: Iterable[pa.RecordBatch], catalog: Catalog, collab_weight: float, price_weight: float
-) -> Iterator[pa.RecordBatch]:
-    """Each traveller's `top_n` unvisited places; by popularity and with a null score without visits."""
-    for batch in _blocks(batches, catalog):
-        unvisited, scores = _score(batch, catalog, collab_weight, price_weight)
-        is_new = unvisited.all(axis=1)
-        merit = np.where(is_new[:, None], catalog.stay_counts, scores["score"].round(TIE_DECIMALS))
-        # A stable sort leaves ties in the catalog's name order.
-        order = np.argsort(np.where(unvisited, -merit, np.inf), axis=1, kind="stable")
-        lengths = np.minimum(batch["top_n"].to_numpy(), unvisited.sum(axis=1))
-        rows, ranks = np.nonzero(np.arange(len(catalog.names)) < lengths[:, None])
-        places = order[rows, ranks]
-        yield pa.record_batch(
-            {
-                "user_code": batch["user_code"].take(rows),
-                "place_rank": (ranks + 1).astype(np.int32),
-                "place": catalog.names.take(places),
-                "score": pa.array(scores["score"][rows, places], mask=is_new[rows]),
-            }
-        )
-
-
-def _score(
-    batch: pa.RecordBatch, catalog: Catalog, collab_weight: float, price_weight: float
-) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    stays = _stay_matrix(batch["visits"], catalog.names)
-    unvisited = stays == 0
-    raw = (stays @ catalog.similarity) * unvisited
-    largest = raw.max(axis=1, keepdims=True, initial=0.0)
-    collab = raw / np.where(largest > 0, largest, 1.0)
-    budgets = batch["budget"].to_numpy(zero_copy_only=False)
-    affinity = np.nan_to_num(1 - np.abs(budgets[:, None] - catalog.scaled_prices), copy=False)
-    score = collab_weight * collab + price_weight * affinity
-    return unvisited, {"collab_raw": raw, "collab_score": collab, "affinity": affinity, "score": score}
+class Strip:
+    """Some or all columns of the similarity matrix, and the scores that they give travellers.
+
+    `places` are the candidates. `pairs` holds the `similarity` of each to every `other_place` it has
+    a visitor in common with. Travellers come with their `visits`, their `budget` and `best_raw`, their
+    largest collaborative sum in any other strip.
+    """
+
+    def __init__(self, places: pa.Table, pairs: pa.Table, collab_weight: float, price_weight: float):
+        places = places.sort_by("place")
+        self._names = places["place"].combine_chunks()
+        self._stay_counts, self._prices = places["stay_count"].to_numpy(), places["scaled_price"].to_numpy()
+        self._collab_weight, self._price_weight = collab_weight, price_weight
+        self._related = pc.unique(pairs["other_place"])
+        # The last row stays 0. It stands for all places that are unrelated to these candidates.
+        self._similarity = np.zeros((len(self._related) + 1, len(self._names)))
+        cells = _positions(pairs["other_place"], self._related), _positions(pairs["place"], self._names)
+        self._similarity[cells] = pairs["similarity"].to_numpy()
+
+    def best_raw(self, batches: Batches) -> Batches:
+        """Each traveller's largest collaborative sum among these candidates."""
+        for block, _, scores in self._scored(batches):
+            yield pa.record_batch({"user_code": block["user_code"], "best_raw": scores["collab_raw"].max(axis=1)})
+
+    def unvisited_scores(self, batches: Batches) -> Batches:
+        """All score components for each traveller and each candidate they have not visited."""
+        for block, unvisited, scores in self._scored(batches):
+            rows, places = np.nonzero(unvisited)
+            keys = {"user_code": block["user_code"].take(rows), "place": self._names.take(places)}
+            yield pa.record_batch(keys | {name: values[rows, places] for name, values in scores.items()})
+
+    def top_places(self, batches: Batches) -> Batches:
+        """Each traveller's `top_n` unvisited candidates by `merit`: their score, or without visits their stays."""
+        for block, unvisited, scores in self._scored(batches):
+            is_new = block["visits"].value_lengths().to_numpy() == 0
+            merit = np.where(is_new[:, None], self._stay_counts, scores["score"].round(TIE_DECIMALS))
+            rows, places, ranks = _highest(np.where(unvisited, merit, -np.inf), block["top_n"].to_numpy())
+            yield pa.record_batch(
+                {
+                    "user_code": block["user_code"].take(rows),
+                    "place_rank": ranks.astype(np.int32),
+                    "place": self._names.take(places),
+                    "score": pa.array(scores["score"][rows, places], mask=is_new[rows]),
+                    "merit": merit[rows, places],
+                    "top_n": block["top_n"].take(rows),
+                }
+            )
+
+    def _scored(self, batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, dict[str, np.ndarray]]]:
+        for batch in batches:
+            cells = np.cumsum(batch["visits"].value_lengths().to_numpy() + 1) * len(self._names)
+            if cells.any():
+                yield from ((block, *self._score(block)) for block in _runs(batch, cells // _BLOCK_CELLS))
+
+    def _score(self, block: pa.RecordBatch) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        rows, places, stays = _entries(block["visits"])
+        columns = _positions(places, self._names)
+        unvisited = np.ones((block.num_rows, len(self._names)), bool)
+        unvisited[rows[columns >= 0], columns[columns >= 0]] = False
+
+        raw, (travellers, firsts) = np.zeros(unvisited.shape), np.unique(rows, return_index=True)
+        raw[travellers] = np.add.reduceat(self._similarity[_positions(places, self._related)] * stays[:, None], firsts)
+        raw *= unvisited
+        largest = np.maximum(raw.max(axis=1), block["best_raw"].to_numpy())
+        collab = raw / np.where(largest > 0, largest, 1.0)[:, None]
+
+        budgets = block["budget"].to_numpy(zero_copy_only=False)
+        affinity = np.fmax(1 - np.abs(budgets[:, None] - self._prices), 0.0)
+        score = self._collab_weight * collab + self._price_weight * affinity
+        return unvisited, {"collab_raw": raw, "collab_score": collab, "affinity": affinity, "score": score}
+
+
+def strip_by_strip(batches: Batches, method: Callable[[Strip, Batches], Batches], *weights: float) -> Batches:
+    """Apply `method` to rows sorted by `block`: an even block is a strip, and the next one its travellers."""
+    runs = (run for batch in batches for run in _runs(batch, batch["block"].to_numpy()))
+    for block, rows in groupby(runs, lambda run: run["block"][0].as_py()):
+        if block % 2 == 0:
+            places = pa.Table.from_batches(list(rows))
+            owners, related, similarity = _entries(places["related"].combine_chunks())
+            pairs = pa.table({"place": places["place"].take(owners), "other_place": related, "similarity": similarity})
+            strip = Strip(places.drop_columns("related"), pairs, *weights)
+        else:
+            yield from method(strip, rows)
+
+
+def _highest(merit: np.ndarray, how_many: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, column and rank from 1 of each row's highest finite values; the leftmost wins a tie."""
+    most = np.clip(how_many.max(), 1, merit.shape[1])
+    rows, columns = np.nonzero((merit >= np.partition(merit, -most)[:, [-most]]) & np.isfinite(merit))
+    columns = columns[np.lexsort((-merit[rows, columns], rows))]
+    ranks = np.arange(1, len(rows) + 1) - np.searchsorted(rows, rows)
+    kept = ranks <= how_many[rows]
+    return rows[kept], columns[kept], ranks[kept]
 
 
 def _stay_matrix(visits: pa.ListArray, names: pa.Array) -> np.ndarray:
-    entries = visits.flatten()
-    rows = np.repeat(np.arange(len(visits)), visits.value_lengths().to_numpy())
+    rows, places, stays = _entries(visits)
     matrix = np.zeros((len(visits), len(names)))
-    matrix[rows, pc.index_in(entries.field("place"), names).to_numpy()] = entries.field("stays").to_numpy()
+    matrix[rows, _positions(places, names)] = stays
     return matrix
 
 
-def _blocks(batches: Iterable[pa.RecordBatch], catalog: Catalog) -> Iterator[pa.RecordBatch]:
-    height = _BLOCK_CELLS // max(len(catalog.names), 1)
-    for batch in batches:
-        for start in range(0, batch.num_rows, height):
-            yield batch.slice(start, height)
+def _entries(lists: pa.ListArray) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """The row, the place and the amount of every element of lists of `(place, amount)`."""
+    places, amounts = lists.flatten().flatten()
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), places, amounts.to_numpy()
+
+
+def _positions(places: pa.Array, names: pa.Array) -> np.ndarray:
+    """Where each place stands among `names`, or -1."""
+    return pc.index_in(places, names).fill_null(-1).to_numpy()
+
+
+def _runs(batch: pa.RecordBatch, labels: np.ndarray) -> Batches:
+    """The batch, cut wherever the non-negative label changes."""
+    starts = np.flatnonzero(np.diff(labels, prepend=-1))
+    return (batch[start:stop] for start, stop in pairwise([*starts, batch.num_rows]))

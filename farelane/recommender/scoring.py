@@ -13,41 +13,53 @@ to the first place by name.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from typing import Protocol
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.operators.lookup import collect_if_small, salted_join
-from farelane.recommender import joined_scoring, kernels
-from farelane.recommender.kernels import Catalog
-from farelane.recommender.similarity import visits
+from farelane.recommender import joined_scoring, matrix_scoring
+from farelane.recommender.kernels import TIE_DECIMALS
 from farelane.recommender.state import RecommenderState
 from farelane.recommender.weights import Weights
 
 TOP_N = 3
 
-# Up to this many places the similarities are broadcast as one matrix of at most 32 MB.
-MATRIX_PLACES = 2_048
+# A joined row costs about a hundred matrix cells, so joins win if fewer pairs of places than this are related.
+SPARSE_SHARE = 0.01
 
-_TOP_PLACES = "user_code bigint, place_rank int, place string, score double"
-_SCORES = "user_code bigint, place string, collab_raw double, collab_score double, affinity double, score double"
+
+class Scoring(Protocol):
+    """A way to compute the scores. All give the same results."""
+
+    def top_places(self, state: RecommenderState, askers: DataFrame, weights: Weights) -> DataFrame:
+        """The `top_n` places of each asker; by popularity and with a null score for those without stays."""
+
+    def unvisited_scores(self, state: RecommenderState, weights: Weights) -> DataFrame:
+        """All score components for each traveller with stays and each place they have not visited."""
+
+
+def choose_scoring(state: RecommenderState) -> Scoring:
+    """A broadcast matrix for a small catalog; for a large one, joins if it is sparse and strips if not."""
+    catalog = state.catalog.select("place", "stay_count", "scaled_price")
+    places = collect_if_small(catalog, math.isqrt(matrix_scoring.MATRIX_CELLS))
+    if places is not None:
+        return matrix_scoring.BroadcastScoring(state, places)
+    size = catalog.count()
+    if state.similarities.count() < SPARSE_SHARE * size**2:
+        return joined_scoring
+    return matrix_scoring.StripScoring(state, size)
 
 
 class Recommender:
-    """Serves a state. Small catalogs are scored as matrix products within tasks, larger ones by joins."""
+    """Serves a state, in whichever way suits its catalog."""
 
     def __init__(self, state: RecommenderState, weights: Weights = Weights()):
         self.state = state
         self.weights = weights
-        self._catalog = None
-        places = collect_if_small(state.catalog.select("place", "stay_count", "scaled_price"), MATRIX_PLACES)
-        if places is not None:
-            arrays = tuple(_matrix_catalog(places, state.similarities))
-            self._catalog = state.places.sparkSession.sparkContext.broadcast(arrays)
+        self._scoring = choose_scoring(state)
 
     def recommend(self, travellers: DataFrame, top_n: int = TOP_N) -> DataFrame:
         """Up to `top_n` places for each distinct non-null `user_code`.
@@ -56,7 +68,7 @@ class Recommender:
         or `popular` with a null score.
         """
         askers = travellers.select("user_code").dropna().distinct()
-        return self._top_places(askers.withColumn("top_n", F.lit(top_n).cast("bigint")))
+        return self._top_places(self.state, askers.withColumn("top_n", F.lit(top_n).cast("bigint")))
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """Like `recommend`, per `request_id` and its own `top_n`. A null traveller gets popular places.
@@ -66,7 +78,8 @@ class Recommender:
         # A struct key lets the requests without a traveller find their list too.
         asker = F.struct("user_code").alias("asker")
         wanted = requests.select("request_id", "user_code", F.coalesce("top_n", F.lit(TOP_N)).alias("top_n"))
-        lists = self._top_places(wanted.groupBy("user_code").agg(F.max("top_n").alias("top_n")))
+        askers = wanted.groupBy("user_code").agg(F.max("top_n").alias("top_n"))
+        lists = self._top_places(self.state.narrowed_to(askers), askers)
         return (
             salted_join(wanted.select(asker, "request_id", "top_n"), ["asker"], lists.select(asker, "*"), how="inner")
             .where(F.col("place_rank") <= F.col("top_n"))
@@ -75,37 +88,10 @@ class Recommender:
 
     def explain(self) -> DataFrame:
         """The parts of the score for every traveller with stays and every place they have not visited."""
-        if self._catalog is None:
-            scores = joined_scoring.unvisited_scores(self.state, self.weights)
-        else:
-            histories = self.state.interactions.groupBy("user_code").agg(visits().alias("visits"))
-            scores = self._apply(kernels.unvisited_scores, histories, _SCORES)
-        shown = scores.withColumn("affinity", F.round("affinity", kernels.TIE_DECIMALS))
+        scores = self._scoring.unvisited_scores(self.state, self.weights)
+        shown = scores.withColumn("affinity", F.round("affinity", TIE_DECIMALS))
         return shown.withColumn("score", self.weights.blend(F.col("collab_score"), F.col("affinity")))
 
-    def _top_places(self, askers: DataFrame) -> DataFrame:
-        if self._catalog is None:
-            lists = joined_scoring.top_places(self.state, askers, self.weights)
-        else:
-            stays = askers.join(self.state.interactions, "user_code", "left")
-            known_visits = F.filter(visits(), lambda visit: visit["place"].isNotNull())
-            histories = stays.groupBy("user_code", "top_n").agg(known_visits.alias("visits"))
-            lists = self._apply(kernels.top_places, histories, _TOP_PLACES)
+    def _top_places(self, state: RecommenderState, askers: DataFrame) -> DataFrame:
+        lists = self._scoring.top_places(state, askers, self.weights)
         return lists.withColumn("basis", F.when(F.isnull("score"), "popular").otherwise("hybrid"))
-
-    def _apply(self, kernel: Callable, histories: DataFrame, schema: str) -> DataFrame:
-        arrays, weights = self._catalog, (self.weights.collab, self.weights.price)
-        with_budget = histories.join(self.state.user_prices.select("user_code", "budget"), "user_code", "left")
-        return with_budget.mapInArrow(lambda batches: kernel(batches, Catalog(*arrays.value), *weights), schema)
-
-
-def _matrix_catalog(places: pa.Table, similarities: DataFrame) -> Catalog:
-    """Both tables as arrays. There are at most as many similarities as places squared."""
-    places = places.sort_by("place")
-    names = places["place"].combine_chunks()
-    half = similarities.where(F.col("place") <= F.col("other_place"))
-    pairs = half.select("place", "other_place", "similarity").toArrow()
-    down, across = (pc.index_in(pairs[side], names).to_numpy() for side in ("place", "other_place"))
-    matrix = np.zeros((len(names), len(names)))
-    matrix[down, across] = matrix[across, down] = pairs["similarity"].to_numpy()
-    return Catalog(names, places["stay_count"].to_numpy(), places["scaled_price"].to_numpy(), matrix)

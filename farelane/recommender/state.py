@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions.numbers import finite
+from farelane.operators.lookup import collect_if_small
 from farelane.recommender.similarity import co_visits, squared_stays, with_cosine
 from farelane.session import materialize
 from farelane.storage.versions import current_folder, write_tables
@@ -91,6 +92,17 @@ class RecommenderState:
         """The places that can be recommended: those where a traveller has stayed."""
         return self.places.where(F.col("stay_count") > 0)
 
+    def narrowed_to(self, travellers: DataFrame) -> RecommenderState:
+        """A state that serves these travellers as this one does. If they are few, the others are left out."""
+        few = collect_if_small(travellers.select("user_code"))
+        if few is None:
+            return self
+        codes = F.broadcast(travellers.sparkSession.createDataFrame(few))
+        interactions, user_prices = (
+            rows.join(codes, "user_code", "left_semi") for rows in (self.interactions, self.user_prices)
+        )
+        return replace(self, interactions=interactions, user_prices=user_prices)
+
     def entries(self) -> DataFrame:
         """The whole state as one long table, for inspection and for comparing two states."""
         artifacts = {

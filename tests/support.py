@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from farelane.models import learners
 from farelane.operators import grid, lookup, quantiles
-from farelane.recommender import scoring, similarity
+from farelane.recommender import matrix_scoring, similarity
 from farelane.session import local_frame
 from farelane.sources.tables import SCHEMAS, table_path
 
@@ -102,7 +102,7 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         patch.setattr(lookup, "HOT_KEY_ROWS", 3)
         patch.setattr(grid, "IN_ROW_AXIS", 0)
         patch.setattr(quantiles, "IN_MEMORY_VALUES", 0)
-        patch.setattr(scoring, "MATRIX_PLACES", 0)
+        patch.setattr(matrix_scoring, "MATRIX_CELLS", 60)
         patch.setattr(similarity, "TILE_PLACES", 4)
         patch.setattr(learners, "DIRECT_SOLVER_INPUTS", 0)
         yield

@@ -8,14 +8,16 @@ import numpy as np
 import pytest
 
 from farelane.jobs import recommending
-from farelane.recommender import scoring, similarity
+from farelane.plans import recommendations_sql, streams_sql
+from farelane.recommender import joined_scoring, matrix_scoring, scoring, similarity
 from farelane.recommender.scoring import Recommender
 from farelane.recommender.state import RecommenderState
 from farelane.recommender.weights import Weights
+from farelane.sources.tables import table
 from farelane.storage.load_table import UpsertTable
 from farelane.storage.versions import current_folder
 from tests.awkward_tables import AWKWARD_TABLES
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, frame, run_sql, tuples
 
 PRICES = {"A": 100.0, "B": 200.0, "C": 300.0, "D": 500.0}
 HISTORIES = {1: "AAB", 2: "AC", 3: "ABCD", 4: "D"}
@@ -58,9 +60,36 @@ def test_the_hand_worked_example(spark, output):
     assert_same_rows(offers, [(*row, "hybrid") for row in hybrid] + popular, tolerance=1e-6)
 
 
-@pytest.mark.parametrize("matrix_places", [scoring.MATRIX_PLACES, 0], ids=["by matrix", "by joins"])
-def test_a_sparse_catalog_is_ranked_as_by_brute_force(spark, monkeypatch, matrix_places):
-    monkeypatch.setattr(scoring, "MATRIX_PLACES", matrix_places)
+@pytest.fixture(params=["broadcast", "strips", "joins"])
+def each_scoring(request, monkeypatch):
+    def choose(state: RecommenderState):
+        if request.param == "joins":
+            return joined_scoring
+        size = state.catalog.count()
+        monkeypatch.setattr(matrix_scoring, "MATRIX_CELLS", size**2 // 3)
+        return matrix_scoring.StripScoring(state, size)
+
+    if request.param != "broadcast":
+        monkeypatch.setattr(scoring, "choose_scoring", choose)
+
+
+def test_one_shared_account_turns_a_large_catalog_from_joins_to_strips(spark, monkeypatch):
+    monkeypatch.setattr(matrix_scoring, "MATRIX_CELLS", 100**2)
+    prices = {f"place {number}": 100.0 for number in range(200)}
+    loners = {user: [place] for user, place in enumerate(prices)}
+    sparse, dense = (RecommenderState.build(hotels_of(spark, stays, prices)) for stays in (loners, {0: prices}))
+    assert scoring.choose_scoring(sparse) is joined_scoring
+    assert isinstance(scoring.choose_scoring(dense), matrix_scoring.StripScoring)
+
+
+def test_awkward_requests_get_the_same_answers_however_they_are_scored(spark, awkward_dir, output, each_scoring):
+    recommender = Recommender(recommending.build_state(table(spark, awkward_dir, "hotels"), output))
+    answers = recommender.answer(table(spark, awkward_dir, "place_requests").distinct())
+    assert_same_rows(answers, run_sql(streams_sql.PLACE_ANSWERS, awkward_dir))
+    assert_same_rows(recommender.explain(), run_sql(recommendations_sql.CANDIDATE_SCORES, awkward_dir))
+
+
+def test_a_sparse_catalog_is_ranked_as_by_brute_force(spark, monkeypatch, each_scoring):
     monkeypatch.setattr(similarity, "TILE_PLACES", 64)
     rng, weights = random.Random(5), Weights(collab=0.2, price=0.8)
     prices = {f"place {number}": float(rng.randrange(50, 400, 7)) for number in range(400)}
