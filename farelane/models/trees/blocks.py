@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.models.encoding import Inputs
-from farelane.models.training_set import TrainingSet
+from farelane.models.training_set import TrainingSet, partitions_for
 from farelane.models.trees.kernels import NODE, Grid, Histogram, add_up, graft, split_nodes
 from farelane.operators.ordering import running_sum
 from farelane.operators.quantiles import value_counts
@@ -47,27 +47,35 @@ class Blocks:
 
     @classmethod
     def of(cls, training: TrainingSet) -> Blocks:
-        """Bin and pack the training rows. Copies of a row become its weight.
+        """Bin and pack the training rows.
 
-        Blocks and their order follow from the rows' contents, so seeded samples do not depend on
-        file layout, and no number of copies can make one block larger than the others.
+        Rows in the same cells become one, with their number as its weight and their mean label as
+        its target. No split can tell the difference, and the passes no longer grow with the bookings
+        once these repeat the same routes and days. Blocks and their order follow from the cells, so
+        seeded samples do not depend on file layout.
         """
-        encoding, count = training.encoding, training.partitions
+        encoding = training.encoding
         encoded = encoding.encode(training.rows)
         grid = Grid(encoding.category_widths, _bin_edges(encoded, encoding.inputs, training.size))
 
+        def locate(*columns: pa.Array) -> pa.Array:
+            cells = grid.locate([column.to_numpy() for column in columns])
+            return pa.array(cells.view((np.void, cells.strides[0])).ravel().tolist(), pa.binary())
+
         def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if batches := list(batches):
-                block, target, weight, *inputs = [column.to_numpy() for column in pa.Table.from_batches(batches)]
+                block, cells, target, weight = [column.to_numpy() for column in pa.Table.from_batches(batches)]
                 rows = np.empty(len(target), grid.row_type)
-                rows["target"], rows["weight"], rows["cells"] = target, weight, grid.locate(inputs)
+                rows["target"], rows["weight"] = target, weight
+                rows["cells"] = np.frombuffer(b"".join(cells), grid.row_type["cells"])
                 yield pa.record_batch({"block": block[:1], "rows": [rows.tobytes()]})
 
-        content = [*encoding.inputs.categories, *encoding.inputs.numbers, training.label]
-        distinct = encoding.encode(training.rows.groupBy(*content).count())
-        ordered = distinct.repartition(count, *content).sortWithinPartitions(*content)
-        columns = [F.spark_partition_id(), training.label, "count", *input_columns(encoding.inputs)]
-        return cls(materialize(ordered.select(*columns).mapInArrow(pack, BLOCK_SCHEMA)), count, grid)
+        cells = F.arrow_udf(locate, "binary")(*input_columns(encoding.inputs)).alias("cells")
+        located = encoded.select(cells, training.label)
+        merged = materialize(located.groupBy("cells").agg(F.avg(training.label), F.count("*")))
+        count = partitions_for(merged.count())
+        ordered = merged.repartition(count, "cells").sortWithinPartitions("cells")
+        return cls(materialize(ordered.select(F.spark_partition_id(), "*").mapInArrow(pack, BLOCK_SCHEMA)), count, grid)
 
     def map(self, work: Callable[[int, np.ndarray], Iterable[Mapping]], schema: str) -> DataFrame:
         """The columns that `work(block number, rows)` yields for each block."""

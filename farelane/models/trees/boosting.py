@@ -41,7 +41,7 @@ class Boosting:
 
     def fit(self, training: TrainingSet) -> TreeEnsemble:
         mean = training.rows.agg(F.avg(training.label)).first()[0]
-        blocks = self._residuals(Blocks.of(training), [], mean)
+        blocks = self._residuals(training.shared(Blocks.of), [], mean)
         appeal = partial(random_appeal, blocks.grid, self.seed, input_share=self.input_share)
         finished, applied, growing = [], 0, {}
         for step in range(self.n_estimators + self.max_depth - 1):

@@ -36,7 +36,7 @@ class Forest:
     seed: int = SEED
 
     def fit(self, training: TrainingSet) -> TreeEnsemble:
-        blocks, trees = Blocks.of(training), dict.fromkeys(range(self.n_estimators), ROOT)
+        blocks, trees = training.shared(Blocks.of), dict.fromkeys(range(self.n_estimators), ROOT)
         appeal = partial(random_appeal, blocks.grid, self.seed)
         for depth in range(self.max_depth):
             crowded = {number: tree for number, tree in trees.items() if _is_crowded(tree, depth).any()}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from farelane.operators.lookup import collect_if_small
 
 # An axis up to this long is unfolded within each row, without a shuffle.
-IN_ROW_AXIS = 1_000
+IN_ROW_AXIS = 100
 
 
 def expand(rows: DataFrame, axis: DataFrame) -> DataFrame:

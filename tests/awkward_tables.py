@@ -112,7 +112,8 @@ FLIGHT_FILES = [
     f"{FLIGHT_HEADER}\n" + f"{FLIGHT_LINE}\n" * 999 + "x,x,x,x,x,x,x,x,x,x,,NA",
     f"{FLIGHT_HEADER},remark\n" + f"{FLIGHT_LINE},ok\n" * 1000 + FLIGHT_LINE,
     f"{FLIGHT_HEADER.upper()}\n{FLIGHT_LINE}",
-    'price,"from",price,date\n1e2,"A, ""B""",7,13/01/2024\n 5 , padded ,,\n1d,"NA"\ninf,""\n0x10,a"b\n1e999,"""",\n \n,',
+    'price,"from",price,date\n1e2,"A, ""B""",7,13/01/2024\n 5 , padded ,,\n'
+    + '1d,"NA"\ninf,""\n0x10,a"b\n1e999,"""",\n \n,',
     'travelCode,userCode,to\n +7 ,1.0,"open, quote\n99999999999999999999,-3,"closed"tail\n٣,1e3,a\rb\\\n',
 ]
 HOTEL_FILES = ["total,days,place,name,date\n10.5, 2 ,Alda,None,2023-2-1\n.5,2.5,n/a,none,junk\n", None]

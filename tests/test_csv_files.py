@@ -52,7 +52,8 @@ def test_imported_bookings_keep_file_order_and_date_text(spark, tmp_path, output
     (tmp_path / "hotels.csv").write_text("place,date\nAlda,2 Jan 2023\n")
     import_bookings(spark, str(tmp_path), output)
 
-    assert tuples(traveller_directory(table(spark, output, "users"))) == [(7, "First", None, 30), (8, "Other", None, 40)]
+    directory = traveller_directory(table(spark, output, "users"))
+    assert tuples(directory) == [(7, "First", None, 30), (8, "Other", None, 40)]
     stay = table(spark, output, "hotels").first()
     assert stay.stay_date == "2 Jan 2023" and stay.loaded_at is not None
     with pytest.raises(AnalysisException, match="already exists"):

@@ -61,7 +61,8 @@ def test_travellers_on_routes_that_outgrow_the_sketch(spark, tmp_path):
 
 
 def test_sketched_similarities(spark, data_dir):
-    exact = {row[:2]: row[3] for row in tuples(run_sql(recommendations_sql.SIMILAR_PLACES, data_dir)) if row[0] < row[1]}
+    all_pairs = tuples(run_sql(recommendations_sql.SIMILAR_PLACES, data_dir))
+    exact = {row[:2]: row[3] for row in all_pairs if row[0] < row[1]}
     rows = tuples(recommendations.approx_place_similarity(spark, data_dir))
     found = {row[:2]: row[2] for row in rows}
     assert len(found) == len(rows)

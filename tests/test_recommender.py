@@ -25,7 +25,8 @@ HISTORIES = {1: "AAB", 2: "AC", 3: "ABCD", 4: "D"}
 
 def hotels_of(spark, histories: dict, prices: dict):
     stays = [(user, place) for user, places in histories.items() for place in places]
-    return frame(spark, "hotels", [{"user_code": user, "place": place, "price": prices[place]} for user, place in stays])
+    rows = [{"user_code": user, "place": place, "price": prices[place]} for user, place in stays]
+    return frame(spark, "hotels", rows)
 
 
 def users_of(spark, codes):

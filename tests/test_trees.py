@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from farelane.models import training_set
 from farelane.models.encoding import FARE_INPUTS
 from farelane.models.training_set import TrainingSet
 from farelane.models.trees import blocks, forest
@@ -54,15 +55,13 @@ def test_a_tree_may_use_all_of_a_number_or_none_of_it():
     assert (eligible[:, :6].sum(axis=1) == 3).all() and eligible.any(axis=0).all()
 
 
-class InThreeBlocks(TrainingSet):
-    partitions = 3
-
-
 @pytest.fixture(scope="module")
 def training(spark):
     flights = planted_flights(900)
     rows = usable_flights(frame(spark, "flights", flights + flights[:1] * 450))
-    return InThreeBlocks.of(materialize(rows), FARE_INPUTS, "price")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(training_set, "ROWS_PER_PARTITION", 300)
+        yield TrainingSet.of(materialize(rows), FARE_INPUTS, "price")
 
 
 def cells_and_prices(training: TrainingSet, grid: Grid) -> tuple[np.ndarray, np.ndarray]:
@@ -71,6 +70,13 @@ def cells_and_prices(training: TrainingSet, grid: Grid) -> tuple[np.ndarray, np.
     return grid.locate(inputs), prices
 
 
+def test_copies_of_a_row_add_weight_but_make_no_block_larger(training):
+    packed = training.shared(blocks.Blocks.of)
+    each = [np.frombuffer(block.rows, packed.grid.row_type) for block in packed.table.collect()]
+    assert len(each) == 3 and max(map(len, each)) < 350
+    assert sum(rows["weight"].sum() for rows in each) == training.size == 1_350
+
+
 def test_the_forest_is_the_same_however_its_nodes_are_divided_among_tasks(training, monkeypatch):
     learner = Forest(n_estimators=4, max_depth=6)
     mostly_in_subtrees = learner.fit(training)
