@@ -56,6 +56,11 @@ def parse_free_form_date(text: Column, first_year: int = 1969) -> Column:
     return let(tokens, lambda t: F.when(F.size(t) == 3, _read_tokens(t[0], t[1], t[2], first_year)))
 
 
+def parse_any_date(text: Column) -> Column:
+    """The strict reading of a date if there is one, and otherwise the free-form one."""
+    return F.coalesce(parse_date(text), parse_free_form_date(text))
+
+
 def calendar_features(date: Column) -> dict[str, Column]:
     """Month (1-12), day of week (Monday 0), a 0/1 weekend flag and quarter (1-4), by column name."""
     return {

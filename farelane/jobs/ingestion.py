@@ -20,8 +20,9 @@ from farelane.storage.versions import Versions, publish
 def import_bookings(spark: SparkSession, csv_dir: str, data_dir: str) -> None:
     """Start a data folder from the `users.csv`, `flights.csv` and `hotels.csv` in `csv_dir`.
 
-    Each may be a file or a folder of files. `loaded_at` is the time of the import, and `row_no`
-    rises through each file. The import fails rather than replace a table that exists.
+    Each may be a file or a folder of files, with dates in any human spelling. `loaded_at` is the
+    time of the import, and `row_no` rises through each file. The import fails rather than replace
+    a table that exists.
     """
     added = {"row_no": F.monotonically_increasing_id(), "loaded_at": F.localtimestamp()}
     for dataset in BOOKING_TABLES:

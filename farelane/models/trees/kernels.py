@@ -69,20 +69,20 @@ def predict(grid: Grid, trees: Sequence[np.ndarray], cells: np.ndarray) -> np.nd
 
 def histogram(grid: Grid, nodes: np.ndarray, cells: np.ndarray, weight: np.ndarray, target: np.ndarray) -> Histogram:
     """Tally each row under its node, once per input column."""
-    keys = (nodes.astype(np.int64)[:, None] * grid.size + cells).ravel()
-    return add_up(keys, np.repeat(weight, cells.shape[1]), np.repeat(weight * target, cells.shape[1]))
+    return add_up(np.add(nodes.astype(np.int64) * grid.size, cells.T, order="C"), weight, weight * target)
 
 
 def add_up(keys: np.ndarray, weights: np.ndarray, totals: np.ndarray) -> Histogram:
-    """Merge the entries with equal keys, in key order, leaving out those without weight."""
-    if not len(keys):
-        return keys, weights, totals
-    distinct = None
-    if keys.max() > 16 * len(keys):
-        distinct, keys = np.unique(keys, return_inverse=True)
-    weights, totals = np.bincount(keys, weights), np.bincount(keys, totals)
-    filled = np.flatnonzero(weights > 0)
-    return filled if distinct is None else distinct[filled], weights[filled], totals[filled]
+    """Sum the amounts by key, in key order, leaving out keys without weight. Each row of `keys` counts them once."""
+    distinct, slots = None, keys
+    if keys.max(initial=0) > 16 * keys.size:
+        distinct, slots = np.unique(keys, return_inverse=True)
+    # As one complex number, both amounts are added in a single pass.
+    sums, amounts = np.zeros(slots.max(initial=0) + 1, complex), weights + 1j * totals
+    for row in np.atleast_2d(slots.reshape(keys.shape)):
+        np.add.at(sums, row, amounts)
+    filled = np.flatnonzero(sums.real > 0)
+    return filled if distinct is None else distinct[filled], sums.real[filled], sums.imag[filled]
 
 
 def split_nodes(grid: Grid, counts: Histogram, appeal: np.ndarray) -> np.ndarray:

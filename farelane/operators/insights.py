@@ -88,9 +88,9 @@ def flights_per_route(flights: DataFrame, *more: Column) -> DataFrame:
 
 def travellers_per_route(flights: DataFrame, sketch_bits: int = 13) -> DataFrame:
     """Flights and estimated distinct travellers per route; 13 bits give a standard error near 1.2%."""
-    return flights_per_route(
-        flights, F.hll_sketch_estimate(F.hll_sketch_agg("user_code", sketch_bits)).alias("travellers")
-    )
+    sketch = F.hll_sketch_agg("user_code", sketch_bits)
+    # A sketch that was never merged also estimates from the order of its input; a merged one only from its contents.
+    return flights_per_route(flights, F.hll_sketch_estimate(F.hll_union(sketch, sketch)).alias("travellers"))
 
 
 def rank_routes(route_counts: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.functions.dates import format_date, parse_date, parse_free_form_date
+from farelane.functions.dates import format_date, parse_any_date, parse_date
 from farelane.jobs import ingestion
 from farelane.operators import quality, trips
 from farelane.session import work_folder
@@ -54,7 +54,7 @@ def parse_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     reading = F.when(parse_date(text).isNotNull(), "strict").when(parsed.isNotNull(), "free_form")
     return (
         _date_texts(spark, data_dir)
-        .withColumn("parsed_date", F.coalesce(parse_date(text), parse_free_form_date(text)))
+        .withColumn("parsed_date", parse_any_date(text))
         .withColumn("reading", reading.otherwise("unreadable"))
     )
 

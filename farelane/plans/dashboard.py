@@ -36,6 +36,11 @@ def age_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.age_bins(table(spark, data_dir, "users"))
 
 
+def route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every route with its number of flights, ranked."""
+    return insights.rank_routes(insights.flights_per_route(table(spark, data_dir, "flights")))
+
+
 def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten routes with most flights."""
     return insights.busiest_routes(table(spark, data_dir, "flights"))

@@ -49,6 +49,16 @@ def build_recommender_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommending.build_state(table(spark, data_dir, "hotels"), work_folder(spark, "recommender")).entries()
 
 
+def place_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places ranked by stays, as new travellers are offered them, with their visitors and prices."""
+    return reports.popularity(_state(spark, data_dir))
+
+
+def user_avg_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each traveller's mean nightly price, also as a budget from 0 (the cheapest place) to 1 (the dearest)."""
+    return _state(spark, data_dir).user_prices.select("user_code", "avg_price", "budget")
+
+
 def recommend_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three new places for every traveller; the most popular ones for those without a history."""
     output = work_folder(spark, "recommender")
@@ -88,7 +98,7 @@ def candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommender_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """A freshly built recommender's lists for its first five travellers, as a sanity check."""
-    return reports.preview(Recommender(_state(spark, data_dir)))
+    return reports.preview(_state(spark, data_dir))
 
 
 def recommend_from_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +117,12 @@ def recommendation_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.reach(Recommender(state).recommend(table(spark, data_dir, "users")), state)
 
 
+def recommendation_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each recommendation with the mean nightly price of its place."""
+    state = _state(spark, data_dir)
+    return reports.with_nightly_price(Recommender(state).recommend(table(spark, data_dir, "users")), state)
+
+
 def recommended_trip_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recommendation with its nightly price and the cheapest economy fare from the traveller's usual city."""
     flights, state = table(spark, data_dir, "flights"), _state(spark, data_dir)

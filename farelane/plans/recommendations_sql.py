@@ -93,6 +93,22 @@ UNION ALL SELECT 'user_avg_price', user_code, NULL, NULL, paid FROM user_prices
 
 RECOMMEND_PLACES = f"{STATE_TABLES} SELECT * FROM offers"
 
+PLACE_POPULARITY = f"""
+{STATE_TABLES}
+SELECT place, stay_count, visitors, popularity_rank, avg_price, scaled AS scaled_price
+FROM places JOIN place_prices USING (place)
+"""
+
+USER_BUDGETS = f"""
+{STATE_TABLES}
+SELECT user_code, paid AS avg_price, CASE WHEN level < 0 THEN 0 WHEN level > 1 THEN 1 ELSE level END AS budget
+FROM (SELECT *, (SELECT any_value((paid - lo) / (hi - lo + 1e-9)) FROM place_prices) AS level FROM user_prices)
+"""
+
+RECOMMENDATION_PRICES = f"""
+{STATE_TABLES} SELECT offers.*, avg_price AS nightly_price FROM offers JOIN place_prices USING (place)
+"""
+
 TRAVELLER_CARDS = f"""
 {STATE_TABLES}
 SELECT user_code, user_name, company, age, coalesce(history.visited, '') AS visited,

@@ -13,6 +13,7 @@ from farelane.operators.profiles import home_cities, traveller_directory
 from farelane.recommender.joined_scoring import most_popular_first, neighbour_rank
 from farelane.recommender.scoring import Recommender
 from farelane.recommender.state import RecommenderState
+from farelane.session import materialize
 
 
 def with_nightly_price(offers: DataFrame, state: RecommenderState) -> DataFrame:
@@ -49,13 +50,13 @@ def cards(users: DataFrame, recommender: Recommender) -> DataFrame:
     )
 
 
-def preview(recommender: Recommender, how_many: int = 5) -> DataFrame:
+def preview(state: RecommenderState, how_many: int = 5) -> DataFrame:
     """Visited and recommended places of the travellers with the lowest codes."""
-    state = recommender.state
     chosen = Lookup.of(state.interactions.select("user_code").distinct().orderBy("user_code").limit(how_many))
     stays = chosen.attach(state.interactions, ["user_code"], "inner")
     visited = stays.groupBy("user_code").agg(_in_order("place").alias("visited"))
-    offers = recommender.recommend(chosen.table).groupBy("user_code").agg(_in_order("place", "place_rank"))
+    lists = Recommender(state.narrowed_to(chosen.table)).recommend(chosen.table)
+    offers = lists.groupBy("user_code").agg(_in_order("place", "place_rank"))
     return visited.join(offers.toDF("user_code", "places"), "user_code", "left").select(
         "user_code",
         "visited",
@@ -117,6 +118,13 @@ def wide_stay_counts(interactions: DataFrame) -> tuple[DataFrame, DataFrame]:
     return matrix, places
 
 
+def popularity(state: RecommenderState) -> DataFrame:
+    """The places with their stays, visitors, rank by stays from 1, and mean and scaled price."""
+    ranked = numbered(state.catalog, "popularity_rank", most_popular_first())
+    place_rank = F.col("popularity_rank").cast("int")
+    return ranked.select("place", "stay_count", "visitors", place_rank, "avg_price", "scaled_price")
+
+
 def reach(offers: DataFrame, state: RecommenderState) -> DataFrame:
     """Per place, its popularity and price beside how often it is offered."""
     counts = {
@@ -125,12 +133,7 @@ def reach(offers: DataFrame, state: RecommenderState) -> DataFrame:
         "first_offers": F.col("place_rank") == 1,
     }
     offered = offers.groupBy("place").agg(*[F.count_if(test).alias(name) for name, test in counts.items()])
-    return (
-        numbered(state.catalog, "popularity_rank", most_popular_first())
-        .select("place", "stay_count", "visitors", F.col("popularity_rank").cast("int"), "avg_price")
-        .join(offered, "place", "left")
-        .fillna(0, subset=list(counts))
-    )
+    return popularity(state).drop("scaled_price").join(offered, "place", "left").fillna(0, subset=list(counts))
 
 
 def trip_quotes(offers: DataFrame, state: RecommenderState, flights: DataFrame, fares: DataFrame) -> DataFrame:
@@ -140,7 +143,7 @@ def trip_quotes(offers: DataFrame, state: RecommenderState, flights: DataFrame,
         .agg(F.min(F.struct(F.col("predicted_price").alias("predicted_fare"), "agency")).alias("cheapest"))
         .select("home_city", "place", "cheapest.*")
     )
-    trips = with_nightly_price(offers, state).join(home_cities(flights), "user_code", "left")
+    trips = materialize(with_nightly_price(offers, state).join(home_cities(flights), "user_code", "left"))
     quoted = Lookup.of(cheapest).attach(trips, ["home_city", "place"])
     return quoted.select("user_code", "place_rank", "place", "home_city", "agency", "predicted_fare", "nightly_price")
 

@@ -44,7 +44,8 @@ def newton_probabilities(inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
         odds = np.exp(inputs @ weights.T)
         shares = odds / odds.sum(axis=1, keepdims=True)
         gradient = (shares - labels).T @ inputs + is_penalized * weights
-        hessian = sum(np.kron(np.diag(p) - np.outer(p, p), np.outer(x, x)) for p, x in zip(shares, inputs, strict=True))
+        coupling = shares[:, :, None] * (np.eye(len(weights)) - shares[:, None, :])
+        hessian = np.block([[(inputs.T * pair) @ inputs for pair in pairs] for pairs in coupling.T])
         weights -= np.linalg.lstsq(hessian + np.diag(is_penalized.ravel()), gradient.ravel())[0].reshape(weights.shape)
     return shares
 

@@ -46,15 +46,16 @@ def test_files_split_among_tasks_give_the_rows_of_files_read_whole(spark, tmp_pa
         assert rows(whole_file_bytes=80) == rows(whole_file_bytes=10**6)
 
 
-def test_imported_bookings_keep_file_order_and_date_text(spark, tmp_path, output):
+def test_imported_bookings_keep_file_order_and_get_standard_dates(spark, tmp_path, output):
     (tmp_path / "users.csv").write_text("code,name,age\n7,First,30\n8,Other,40\n7,Second,50\n")
     (tmp_path / "flights.csv").write_text(f"{FLIGHT_HEADER}\n{FLIGHT_LINE}\n")
-    (tmp_path / "hotels.csv").write_text("place,date\nAlda,2 Jan 2023\n")
+    (tmp_path / "hotels.csv").write_text("place,date\nAlda,2 Jan 2023\nAlda,soon\nAlda,NA\n")
     import_bookings(spark, str(tmp_path), output)
 
     directory = traveller_directory(table(spark, output, "users"))
     assert tuples(directory) == [(7, "First", None, 30), (8, "Other", None, 40)]
-    stay = table(spark, output, "hotels").first()
-    assert stay.stay_date == "2 Jan 2023" and stay.loaded_at is not None
+    stays = table(spark, output, "hotels").collect()
+    assert [stay.stay_date for stay in stays] == ["01/02/2023", "soon", None]
+    assert all(stay.loaded_at for stay in stays)
     with pytest.raises(AnalysisException, match="already exists"):
         import_bookings(spark, str(tmp_path), output)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from farelane.operators.insights import QUARTILES
+from farelane.operators.insights import QUARTILES, travellers_per_route
 from farelane.plans import dashboard, fare_training, recommendations, recommendations_sql
 from tests.support import run_sql, tuples, write_tables
 
@@ -60,6 +60,15 @@ def test_travellers_on_routes_that_outgrow_the_sketch(spark, tmp_path):
     assert_travellers_are_close(spark, write_tables(tmp_path, flights=flights))
 
 
+def test_neither_repeats_nor_row_order_change_the_travellers(spark):
+    flights = spark.range(60_000, numPartitions=1).selectExpr(
+        "'Alda' AS origin", "string(floor(log2(id + 1))) AS destination", "id AS user_code"
+    )
+    layouts = [flights, flights.orderBy("user_code", ascending=False), flights.union(flights).repartition(7)]
+    first, *others = [tuples(travellers_per_route(rows).drop("flight_count")) for rows in layouts]
+    assert others == [first, first]
+
+
 def test_sketched_similarities(spark, data_dir):
     all_pairs = tuples(run_sql(recommendations_sql.SIMILAR_PLACES, data_dir))
     exact = {row[:2]: row[3] for row in all_pairs if row[0] < row[1]}
