@@ -9,7 +9,7 @@ from farelane.recommender import reports
 from farelane.recommender.scoring import TOP_N, Recommender
 from farelane.recommender.state import RecommenderState, stay_counts
 from farelane.recommender.weights import Weights
-from farelane.session import materialize
+from farelane.session import local_frame, materialize
 from farelane.storage.load_table import UpsertTable
 from farelane.storage.versions import Versions, publish, publish_together
 
@@ -34,6 +34,13 @@ def recommend_to_all(
     return publish(offers, f"{output}/recommendations")
 
 
+def recommend_to_one(spark: SparkSession, state_path: str, user_code: int, top_n: int = TOP_N) -> DataFrame:
+    """One traveller's list with nightly prices, best first, served from the saved state."""
+    traveller = local_frame(spark, [(user_code,)], "user_code bigint")
+    state = RecommenderState.load(spark, state_path).narrowed_to(traveller)
+    return reports.with_nightly_price(Recommender(state).recommend(traveller, top_n), state).orderBy("place_rank")
+
+
 def write_cards(users: DataFrame, state_path: str, output: str) -> DataFrame:
     """Write every traveller's dashboard card, served from the saved state, to `output/cards`."""
     recommender = Recommender(RecommenderState.load(users.sparkSession, state_path))

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from farelane.models import fares
 from farelane.models.bundle import load_classifier, load_fare_model
 from farelane.operators.flight_features import FLIGHT_SUMMARY
 from farelane.operators.profiles import traveller_features
+from farelane.session import local_frame
 from farelane.sources.price_requests import BATCH_ENDPOINT, SINGLE_ENDPOINT, pricing_requests
+from farelane.sources.tables import SCHEMAS
 from farelane.storage.versions import publish
 
 
@@ -37,6 +39,14 @@ def respond_to_batches(request_log: DataFrame, model_path: str, output: str) ->
     return publish(responses, f"{output}/responses", "json")
 
 
+def answer_body(spark: SparkSession, model_path: str, body: str) -> DataFrame:
+    """Price one JSON flight record, or an array of them, for example to try out a new model."""
+    endpoint = BATCH_ENDPOINT if body.lstrip().startswith("[") else SINGLE_ENDPOINT
+    request = local_frame(spark, [(0, None, endpoint, body)], SCHEMAS["price_requests"])
+    answers = fares.answer_requests(request, load_fare_model(spark, model_path)).orderBy("record_index")
+    return answers.select("record_index", "predicted_price", "model_used", "error_code", "missing_fields")
+
+
 def score_bookings(flights: DataFrame, model_path: str, output: str) -> DataFrame:
     """Write every flight with its predicted fare and residual to `output/scored_flights`."""
     scored = fares.price_flights(flights, load_fare_model(flights.sparkSession, model_path))

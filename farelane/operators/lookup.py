@@ -32,7 +32,7 @@ def salted_join(rows: DataFrame, keys: Sequence[str], *others: DataFrame, how: s
     A first pass counts the keys, null included. A hot one gets a salt per `HOT_KEY_ROWS` rows, and
     only its partners in `others` are copied. Without hot keys this is a plain join.
     """
-    key = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in keys])
+    key = F.xxhash64(*[F.col(name).cast(dict(rows.dtypes)[name]) for name in keys])
     counts = rows.groupBy(key).count().where(F.col("count") > HOT_KEY_ROWS)
     hottest = counts.orderBy(F.desc("count")).head(_HOT_KEYS)
     if hottest:

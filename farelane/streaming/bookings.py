@@ -56,11 +56,11 @@ class FlightStore:
         """Validate the files, then store each of them whole or set it aside."""
         layout, passed = LAYOUTS["flights"], F.col("verdict") == PASSED
         verdicts = Lookup.of(materialize(flight_file_verdicts(deliveries).select("file_id", "verdict")))
-        judged = verdicts.attach(spread(deliveries.select("file_id", "csv_text")), ["file_id"], "inner")
-        accepted = typed_rows(records_from_texts(judged.where(passed), layout), layout)
+        checked = verdicts.attach(spread(deliveries.select("file_id", "csv_text")), ["file_id"], "inner")
+        accepted = typed_rows(records_from_texts(checked.where(passed), layout), layout)
         writes = [
             lambda: self.flights.apply(batch_id, accepted),
-            lambda: self.quarantine.apply(batch_id, judged.where(~passed)),
+            lambda: self.quarantine.apply(batch_id, checked.where(~passed)),
         ]
         run_together(deliveries.sparkSession, writes)
         self.verdicts.apply(batch_id, verdicts.table)

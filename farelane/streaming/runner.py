@@ -59,6 +59,7 @@ def start_once_per_request(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         received_on = F.col("received_at").cast("date")
+        # One value per calendar day, however many requests there are.
         days = [day for (day,) in batch.select(received_on).distinct().collect()]
         earlier = handled.read().where(F.col("received_on").isin(days))
         fresh = materialize(batch.distinct().join(earlier, "request_id", "left_anti"))
