@@ -60,7 +60,13 @@ def top_places_from_neighbours(
         .where(F.col("neighbour_rank") <= neighbours)
     )
     sums = _sum_unvisited(_collaborative_terms(state.interactions, nearest), state.interactions)
-    return _keep_best(_score(state, sums, weights), F.lit(top_n))
+    return _keep_best(with_rounded_affinity(_score(state, sums, weights), weights), F.lit(top_n))
+
+
+def with_rounded_affinity(scores: DataFrame, weights: Weights) -> DataFrame:
+    """The scores as reports show them: blended from an affinity that has lost its float noise."""
+    rounded = scores.withColumn("affinity", F.round("affinity", TIE_DECIMALS))
+    return rounded.withColumn("score", weights.blend(F.col("collab_score"), F.col("affinity")))
 
 
 def popular_unvisited_places(state: RecommenderState, askers: DataFrame) -> DataFrame:

@@ -89,8 +89,7 @@ class Recommender:
     def explain(self) -> DataFrame:
         """The parts of the score for every traveller with stays and every place they have not visited."""
         scores = self._scoring.unvisited_scores(self.state, self.weights)
-        shown = scores.withColumn("affinity", F.round("affinity", TIE_DECIMALS))
-        return shown.withColumn("score", self.weights.blend(F.col("collab_score"), F.col("affinity")))
+        return joined_scoring.with_rounded_affinity(scores, self.weights)
 
     def _top_places(self, state: RecommenderState, askers: DataFrame) -> DataFrame:
         lists = self._scoring.top_places(state, askers, self.weights)

@@ -54,15 +54,15 @@ def start_once_per_request(
     No watermark could bound that, so the ids are kept in a table rather than in Spark's state. A
     repeat has the `received_at` of its original, so a batch reads only the days that it mentions.
     """
-    schema = "request_id bigint, received_on date"
+    schema = "request_id bigint, received_on string"
     handled = LoadTable(requests.sparkSession, f"{output}/handled", schema, partition_by=["received_on"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        received_on = F.col("received_at").cast("date")
+        received_on = F.col("received_at").cast("date").cast("string")
         # One value per calendar day, however many requests there are.
         days = [day for (day,) in batch.select(received_on).distinct().collect()]
         earlier = handled.read().where(F.col("received_on").isin(days))
-        fresh = materialize(batch.distinct().join(earlier, "request_id", "left_anti"))
+        fresh = materialize(batch.dropDuplicates(["request_id"]).join(earlier, "request_id", "left_anti"))
         # The ids are recorded last: after a stop in between, the repeated batch finds the same requests.
         table.apply(batch_id, handle(fresh))
         handled.apply(batch_id, fresh.select("request_id", received_on.alias("received_on")).hint("rebalance"))

@@ -185,7 +185,8 @@ def _place_requests() -> list[dict]:
         {"request_id": at, "received_at": start + timedelta(hours=at), "user_code": user, "top_n": top_n}
         for at, (user, top_n) in enumerate([*wanted, (3, 0), (998, -4)])
     ]
-    return log + log[::5]
+    unset_clock = {"request_id": -1, "received_at": datetime(1, 1, 1), "user_code": 1}
+    return log + log[::5] + [unset_clock] * 4
 
 
 def _report(winner, results, baseline=0.4) -> str:
