@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from farelane.operators.lookup import collect_if_small, salted_join
 from farelane.recommender import joined_scoring, matrix_scoring
-from farelane.recommender.kernels import TIE_DECIMALS
 from farelane.recommender.state import RecommenderState
 from farelane.recommender.weights import Weights
 

@@ -15,7 +15,9 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # Tests run many tiny jobs, which finish before the optimizing compiler would pay off.
+        # Tests run many tiny jobs, which finish before generating and optimizing code would pay off.
+        "spark.sql.codegen.wholeStage": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.artifact.isolation.enabled": "false",
         # Some tests lose executors far more often than any cluster does.

@@ -71,10 +71,13 @@ def tuples(result: DataFrame | pa.Table | Sequence[tuple]) -> list[tuple]:
 
 def assert_same_rows(actual, expected, tolerance: float = 1e-8) -> None:
     """Both hold the same rows in any order, floats within a tolerance."""
+    actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
+    if isinstance(actual, pa.Table) and isinstance(expected, pa.Table) and actual.schema.types == expected.schema.types:
+        actual, expected = _without_common_rows(actual, expected)
     actual, expected = tuples(actual), tuples(expected)
     for got, wanted in zip(actual, expected, strict=False):
         assert _is_close(got, wanted, tolerance), f"got {got}, expected {wanted}"
-    assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
+    assert len(actual) == len(expected), f"extra {actual[len(expected) :][:3]}, missing {expected[len(actual) :][:3]}"
 
 
 @contextmanager
@@ -108,6 +111,14 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def _without_common_rows(one: pa.Table, other: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """What is left of each once identical rows are paired off, which Python would be slow to do."""
+    with duckdb.connect() as connection:
+        connection.register("one", one).register("other", other)
+        differences = ("FROM one EXCEPT ALL FROM other", "FROM other EXCEPT ALL FROM one")
+        return tuple(pa.table(connection.sql(statement)) for statement in differences)
+
+
 def _sort_key(row: tuple) -> tuple:
     # Floats come last and coarsely, so that their noise cannot change the order of the rows.
     exact = [repr(value) for value in row if not isinstance(value, float | list)]
