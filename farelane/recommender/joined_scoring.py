@@ -23,27 +23,32 @@ from farelane.session import materialize
 _PAIR = ["user_code", "place"]
 
 
-def top_places(state: RecommenderState, askers: DataFrame, weights: Weights) -> DataFrame:
-    """The `top_n` places of each asker; by popularity and with a null score for those without stays."""
-    history = materialize(state.interactions.join(askers, "user_code", "left_semi"))
-    askers = materialize(_with_visited(askers, history))
-    known, new = askers.where(F.col("visited") > 0), askers.where(F.col("visited") == 0)
-
-    sums = _collaborative_terms(history, state.similarities).unionByName(_no_terms(_nearest_in_price(state, known)))
-    scored = _score(state, _sum_unvisited(sums, history), weights)
-    hybrid = _keep_best(scored.join(known.select("user_code", "top_n"), "user_code"), F.col("top_n"))
-    popular = _walk(new, state.catalog, most_popular_first()).select(
-        "user_code", F.col("position").cast("int").alias("place_rank"), "place"
-    )
-    return hybrid.unionByName(popular, allowMissingColumns=True)
+class JoinedScoring:
+    """Joins each visit to the places related to it, so its work follows the number of related pairs."""
+
+    def __init__(self, weights: Weights):
+        self._weights = weights
+
+    def top_places(self, state: RecommenderState, askers: DataFrame) -> DataFrame:
+        history = materialize(state.interactions.join(askers, "user_code", "left_semi"))
+        askers = materialize(_with_visited(askers, history))
+        known, new = askers.where(F.col("visited") > 0), askers.where(F.col("visited") == 0)
 
+        scored = self._score_related_and(_nearest_in_price(state, known), state, history)
+        hybrid = _keep_best(scored.join(known.select("user_code", "top_n"), "user_code"), F.col("top_n"))
+        popular = _walk(new, state.catalog, most_popular_first()).select(
+            "user_code", F.col("position").cast("int").alias("place_rank"), "place"
+        )
+        return hybrid.unionByName(popular, allowMissingColumns=True)
 
-def unvisited_scores(state: RecommenderState, weights: Weights) -> DataFrame:
-    """All score components for each traveller with stays and each place they have not visited."""
-    history = state.interactions
-    everywhere = expand(history.select("user_code").distinct(), state.catalog.select("place"))
-    sums = _collaborative_terms(history, state.similarities).unionByName(_no_terms(everywhere))
-    return _score(state, _sum_unvisited(sums, history), weights)
+    def unvisited_scores(self, state: RecommenderState) -> DataFrame:
+        everywhere = expand(state.interactions.select("user_code").distinct(), state.catalog.select("place"))
+        return self._score_related_and(everywhere, state, state.interactions)
+
+    def _score_related_and(self, candidates: DataFrame, state: RecommenderState, history: DataFrame) -> DataFrame:
+        no_terms = candidates.select(*_PAIR, F.lit(0.0).alias("term"))
+        terms = _collaborative_terms(history, state.similarities).unionByName(no_terms)
+        return _score(state, _sum_unvisited(terms, history), self._weights)
 
 
 def top_places_from_neighbours(
@@ -97,10 +102,6 @@ def _collaborative_terms(history: DataFrame, similarities: DataFrame) -> DataFra
     return linked.select("user_code", F.col("other_place").alias("place"), term.alias("term"))
 
 
-def _no_terms(candidates: DataFrame) -> DataFrame:
-    return candidates.select(*_PAIR, F.lit(0.0).alias("term"))
-
-
 def _sum_unvisited(terms: DataFrame, history: DataFrame) -> DataFrame:
     # Visits enter as null terms, so the one aggregation also tells which places to leave out.
     return (

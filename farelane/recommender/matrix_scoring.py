@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelane.operators.lookup import collect_if_small
 from farelane.operators.ordering import numbered
 from farelane.recommender.kernels import Strip, strip_by_strip
 from farelane.recommender.state import RecommenderState
@@ -18,27 +19,31 @@ from farelane.session import materialize
 
 # A task holds at most this many similarities (32 MB): the whole matrix of 2,048 places, or a strip of a larger one.
 MATRIX_CELLS = 2_048**2
+_PAIR_BYTES = 256 * 1024 * 1024
 
+_PLACE_COLUMNS = ("place", "stay_count", "scaled_price")
 _TOP_PLACES = "user_code bigint, place_rank int, place string, score double, merit double, top_n bigint"
 _SCORES = "user_code bigint, place string, collab_raw double, collab_score double, affinity double, score double"
 
 
+def small_catalog(state: RecommenderState) -> pa.Table | None:
+    """The catalog, if its matrix is within `MATRIX_CELLS` and its pairs of names can safely be fetched."""
+    places = collect_if_small(state.catalog.select(*_PLACE_COLUMNS), math.isqrt(MATRIX_CELLS))
+    return places if places is not None and 2 * len(places) * places["place"].nbytes <= _PAIR_BYTES else None
+
+
 class BroadcastScoring:
-    """For a catalog whose matrix is within `MATRIX_CELLS`: every task gets all of it."""
+    """For a `small_catalog`: every task gets the whole matrix."""
 
-    def __init__(self, state: RecommenderState, places: pa.Table):
+    def __init__(self, state: RecommenderState, weights: Weights, places: pa.Table):
         pairs = state.similarities.select("place", "other_place", "similarity").toArrow()
-        self._tables = state.places.sparkSession.sparkContext.broadcast((places, pairs))
-
-    def top_places(self, state: RecommenderState, askers: DataFrame, weights: Weights) -> DataFrame:
-        return self._apply(Strip.top_places, _histories(state, askers), weights, _TOP_PLACES).drop("merit", "top_n")
+        self._matrix = Strip(places, pairs, *astuple(weights))
 
-    def unvisited_scores(self, state: RecommenderState, weights: Weights) -> DataFrame:
-        return self._apply(Strip.unvisited_scores, _histories(state), weights, _SCORES)
+    def top_places(self, state: RecommenderState, askers: DataFrame) -> DataFrame:
+        return _histories(state, askers).mapInArrow(self._matrix.top_places, _TOP_PLACES).drop("merit", "top_n")
 
-    def _apply(self, method: Callable, histories: DataFrame, weights: Weights, schema: str) -> DataFrame:
-        tables, blend = self._tables, astuple(weights)
-        return histories.mapInArrow(lambda batches: method(Strip(*tables.value, *blend), batches), schema)
+    def unvisited_scores(self, state: RecommenderState) -> DataFrame:
+        return _histories(state).mapInArrow(self._matrix.unvisited_scores, _SCORES)
 
 
 class StripScoring:
@@ -46,38 +51,39 @@ class StripScoring:
 
     The matrix is cut into strips of columns and the travellers into bands, and each task streams
     one band past one strip. Scores are relative to a traveller's best place in any strip, so a
-    first pass finds that, and a second one scores.
+    first pass finds that, and a second one scores. No list holds more than one entry per place.
     """
 
-    def __init__(self, state: RecommenderState, catalog_size: int):
+    def __init__(self, state: RecommenderState, weights: Weights, catalog_size: int):
+        self._weights = weights
         width = max(MATRIX_CELLS // catalog_size, 1)
         self._strips = math.ceil(catalog_size / width)
-        places = numbered(state.catalog.select("place", "stay_count", "scaled_price"), "strip", ["place"])
+        places = numbered(state.catalog.select(*_PLACE_COLUMNS), "strip", ["place"])
         related = F.collect_list(F.struct("other_place", "similarity")).alias("related")
         columns = places.join(state.similarities.groupBy("place").agg(related), "place")
         self._columns = materialize(columns.withColumn("strip", F.col("strip") % self._strips))
 
-    def top_places(self, state: RecommenderState, askers: DataFrame, weights: Weights) -> DataFrame:
+    def top_places(self, state: RecommenderState, askers: DataFrame) -> DataFrame:
         best_first = Window.partitionBy("user_code").orderBy(F.desc("merit"), "place")
         return (
-            self._apply(Strip.top_places, self._with_best_raw(_histories(state, askers)), weights, _TOP_PLACES)
+            self._apply(Strip.top_places, self._with_best_raw(_histories(state, askers)), _TOP_PLACES)
             .withColumn("place_rank", F.row_number().over(best_first))
             .where(F.col("place_rank") <= F.col("top_n"))
             .drop("merit", "top_n")
         )
 
-    def unvisited_scores(self, state: RecommenderState, weights: Weights) -> DataFrame:
-        return self._apply(Strip.unvisited_scores, self._with_best_raw(_histories(state)), weights, _SCORES)
+    def unvisited_scores(self, state: RecommenderState) -> DataFrame:
+        return self._apply(Strip.unvisited_scores, self._with_best_raw(_histories(state)), _SCORES)
 
     def _with_best_raw(self, histories: DataFrame) -> DataFrame:
         histories = materialize(histories)
-        per_strip = self._apply(Strip.best_raw, histories, Weights(), "user_code bigint, best_raw double")
+        per_strip = self._apply(Strip.best_raw, histories, "user_code bigint, best_raw double")
         best = per_strip.groupBy("user_code").agg(F.max("best_raw").alias("best_raw"))
         return histories.drop("best_raw").join(best, "user_code", "left").fillna(0.0, subset=["best_raw"])
 
-    def _apply(self, method: Callable, histories: DataFrame, weights: Weights, schema: str) -> DataFrame:
+    def _apply(self, method: Callable, histories: DataFrame, schema: str) -> DataFrame:
         tasks = int(histories.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        bands, blend = math.ceil(tasks / self._strips), astuple(weights)
+        bands, blend = math.ceil(tasks / self._strips), astuple(self._weights)
 
         def each_of(count: int) -> Column:
             return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))

@@ -13,14 +13,14 @@ to the first place by name.
 
 from __future__ import annotations
 
-import math
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelane.operators.lookup import collect_if_small, salted_join
-from farelane.recommender import joined_scoring, matrix_scoring
+from farelane.operators.lookup import salted_join
+from farelane.recommender.joined_scoring import JoinedScoring, with_rounded_affinity
+from farelane.recommender.matrix_scoring import BroadcastScoring, StripScoring, small_catalog
 from farelane.recommender.state import RecommenderState
 from farelane.recommender.weights import Weights
 
@@ -33,23 +33,21 @@ SPARSE_SHARE = 0.01
 class Scoring(Protocol):
     """A way to compute the scores. All give the same results."""
 
-    def top_places(self, state: RecommenderState, askers: DataFrame, weights: Weights) -> DataFrame:
+    def top_places(self, state: RecommenderState, askers: DataFrame) -> DataFrame:
         """The `top_n` places of each asker; by popularity and with a null score for those without stays."""
 
-    def unvisited_scores(self, state: RecommenderState, weights: Weights) -> DataFrame:
+    def unvisited_scores(self, state: RecommenderState) -> DataFrame:
         """All score components for each traveller with stays and each place they have not visited."""
 
 
-def choose_scoring(state: RecommenderState) -> Scoring:
+def choose_scoring(state: RecommenderState, weights: Weights) -> Scoring:
     """A broadcast matrix for a small catalog; for a large one, joins if it is sparse and strips if not."""
-    catalog = state.catalog.select("place", "stay_count", "scaled_price")
-    places = collect_if_small(catalog, math.isqrt(matrix_scoring.MATRIX_CELLS))
+    places = small_catalog(state)
     if places is not None:
-        return matrix_scoring.BroadcastScoring(state, places)
-    size = catalog.count()
-    if state.similarities.count() < SPARSE_SHARE * size**2:
-        return joined_scoring
-    return matrix_scoring.StripScoring(state, size)
+        return BroadcastScoring(state, weights, places)
+    size = state.catalog.count()
+    is_sparse = state.similarities.count() < SPARSE_SHARE * size**2
+    return JoinedScoring(weights) if is_sparse else StripScoring(state, weights, size)
 
 
 class Recommender:
@@ -58,7 +56,7 @@ class Recommender:
     def __init__(self, state: RecommenderState, weights: Weights = Weights()):
         self.state = state
         self.weights = weights
-        self._scoring = choose_scoring(state)
+        self._scoring = choose_scoring(state, weights)
 
     def recommend(self, travellers: DataFrame, top_n: int = TOP_N) -> DataFrame:
         """Up to `top_n` places for each distinct non-null `user_code`.
@@ -87,9 +85,8 @@ class Recommender:
 
     def explain(self) -> DataFrame:
         """The parts of the score for every traveller with stays and every place they have not visited."""
-        scores = self._scoring.unvisited_scores(self.state, self.weights)
-        return joined_scoring.with_rounded_affinity(scores, self.weights)
+        return with_rounded_affinity(self._scoring.unvisited_scores(self.state), self.weights)
 
     def _top_places(self, state: RecommenderState, askers: DataFrame) -> DataFrame:
-        lists = self._scoring.top_places(state, askers, self.weights)
+        lists = self._scoring.top_places(state, askers)
         return lists.withColumn("basis", F.when(F.isnull("score"), "popular").otherwise("hybrid"))

@@ -63,12 +63,12 @@ def test_the_hand_worked_example(spark, output):
 
 @pytest.fixture(params=["broadcast", "strips", "joins"])
 def each_scoring(request, monkeypatch):
-    def choose(state: RecommenderState):
+    def choose(state: RecommenderState, weights: Weights):
         if request.param == "joins":
-            return joined_scoring
+            return joined_scoring.JoinedScoring(weights)
         size = state.catalog.count()
         monkeypatch.setattr(matrix_scoring, "MATRIX_CELLS", size**2 // 3)
-        return matrix_scoring.StripScoring(state, size)
+        return matrix_scoring.StripScoring(state, weights, size)
 
     if request.param != "broadcast":
         monkeypatch.setattr(scoring, "choose_scoring", choose)
@@ -79,8 +79,8 @@ def test_one_shared_account_turns_a_large_catalog_from_joins_to_strips(spark, mo
     prices = {f"place {number}": 100.0 for number in range(200)}
     loners = {user: [place] for user, place in enumerate(prices)}
     sparse, dense = (RecommenderState.build(hotels_of(spark, stays, prices)) for stays in (loners, {0: prices}))
-    assert scoring.choose_scoring(sparse) is joined_scoring
-    assert isinstance(scoring.choose_scoring(dense), matrix_scoring.StripScoring)
+    assert isinstance(scoring.choose_scoring(sparse, Weights()), joined_scoring.JoinedScoring)
+    assert isinstance(scoring.choose_scoring(dense, Weights()), matrix_scoring.StripScoring)
 
 
 def test_awkward_requests_get_the_same_answers_however_they_are_scored(spark, awkward_dir, output, each_scoring):
