@@ -133,5 +133,7 @@ def _bin_edges(encoded: DataFrame, inputs: Inputs, size: int) -> list[list[float
     numbers = encoded.unpivot([], inputs.scaled_columns, "feature", "number")
     counts = value_counts(numbers, F.col("number"), by=["feature"])
     ranked = running_sum(counts, "through", F.col("frequency"), ["value"], by=["feature"])
-    tops = ranked.groupBy("feature", F.ceil(F.col("through") * BINS / size)).agg(F.max("value").alias("top")).collect()
+    # A value is placed by its middle rank, so one that is very frequent shares its bin with no other.
+    bin_number = F.floor((F.col("through") - F.col("frequency") / 2) * BINS / size)
+    tops = ranked.groupBy("feature", bin_number).agg(F.max("value").alias("top")).collect()
     return [sorted(row.top for row in tops if row.feature == name)[:-1] for name in inputs.scaled_columns]
