@@ -26,15 +26,18 @@ def collect_if_small(rows: DataFrame, max_rows: int | None = None) -> pa.Table |
     return head if head.num_rows <= max_rows and head.nbytes <= BROADCAST_BYTES else None
 
 
-def salted_join(rows: DataFrame, keys: Sequence[str], *others: DataFrame, how: str = "left") -> DataFrame:
+def salted_join(
+    rows: DataFrame, keys: Sequence[str], *others: DataFrame, how: str = "left", sizes: DataFrame | None = None
+) -> DataFrame:
     """Left or inner join `rows` to each of `others`, spreading every hot key of `rows` over several tasks.
 
     A first pass counts the keys, null included. A hot one gets a salt per `HOT_KEY_ROWS` rows, and
-    only its partners in `others` are copied. Without hot keys this is a plain join.
+    only its partners in `others` are copied. Without hot keys this is a plain join. A caller that has
+    counted already saves that pass by giving `sizes`, a table of the keys and their `count`.
     """
     key = F.xxhash64(*[F.col(name).cast(dict(rows.dtypes)[name]) for name in keys])
-    counts = rows.groupBy(key).count().where(F.col("count") > HOT_KEY_ROWS)
-    hottest = counts.orderBy(F.desc("count")).head(_HOT_KEYS)
+    counts = rows.groupBy(key).count() if sizes is None else sizes.select(key, "count")
+    hottest = counts.where(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count")).head(_HOT_KEYS)
     if hottest:
         hot = F.broadcast(local_frame(rows.sparkSession, hottest, "_hot_key bigint, _hot_rows bigint"))
         salts = F.coalesce(F.ceil(F.col("_hot_rows") / HOT_KEY_ROWS), F.lit(1))

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+import zipfile
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
@@ -14,8 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from farelane.storage import files
+
 T = TypeVar("T")
 
+# Writes a DataFrame to the shared folder and returns it as read back.
+Store = Callable[[DataFrame], DataFrame]
+
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_shipping = threading.Lock()
+_shipped_to: set[str] = set()
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -43,14 +58,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
 
-    Only a local session may do without the setting; it then gets a temporary folder.
+    Only a local session may do without the setting; it then gets a folder that goes with the process.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if context.master.split("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="farelane-")
+        folder = _local_folder().name
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -74,6 +89,40 @@ def materialize_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Store]:
+    """Gives a function like `materialize_table` whose tables are removed when the block ends.
+
+    Whatever leaves the block must therefore be materialized. Inside it, each finished write frees its
+    shuffle files at once, so a chain of steps needs the disk of its largest step and not of all.
+    """
+    with files.passing_folder(spark, shared_folder(spark)) as folder, _freeing_shuffles(spark):
+
+        def store(rows: DataFrame) -> DataFrame:
+            path = f"{folder}/{uuid.uuid4().hex}"
+            rows.write.parquet(path)
+            return spark.read.schema(rows.schema).parquet(path)
+
+        yield store
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers, once per application."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _shipping:
+        # A package that was itself imported from an archive came through --py-files.
+        if context.applicationId in _shipped_to or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+            for source in sorted(package.rglob("*.py")):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        path = f"{work_folder(spark, package.name)}.zip"
+        files.write_bytes(spark, path, content.getvalue())
+        context.addPyFile(files.qualified(spark, path))
+        _shipped_to.add(context.applicationId)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once, so that one fills the cores another leaves idle."""
     calls = [inheritable_thread_target(spark)(action) for action in actions]
@@ -95,3 +144,20 @@ def local_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="farelane-", ignore_cleanup_errors=True)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    # Only the block that turned the setting on turns it off, so that blocks may nest or overlap.
+    was_off = spark.conf.get(_FREE_SHUFFLES) != "true"
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if was_off:
+            spark.conf.set(_FREE_SHUFFLES, "false")
