@@ -146,7 +146,7 @@ def _own_tiles(members: DataFrame, tiles: int) -> DataFrame:
 
 
 def _crossing_tiles(members: DataFrame, store: Store) -> DataFrame:
-    """`(id, block, tiles)`, such that any two members of a block meet unless both are in its largest group."""
+    """`(id, block, label, tiles)`: any two members of a block meet, unless both are in its largest group."""
     members = store(members)
     groups = members.groupBy("block", "label").agg(F.sum("weight").alias("weight"))
     blocks = groups.groupBy("block").agg(
@@ -159,7 +159,7 @@ def _crossing_tiles(members: DataFrame, store: Store) -> DataFrame:
     partners = F.sequence(F.lit(0), F.when(is_core, loose_parts).otherwise(loose_parts + core_parts) - 1)
     tiles = F.transform(partners, lambda other: F.xxhash64("block", F.least(part, other), F.greatest(part, other)))
     unsettled = salted_join(members, ["block"], blocks.where(loose_parts > 0), how="inner")
-    return unsettled.select("id", "block", tiles.alias("tiles"))
+    return unsettled.select("id", "block", "label", tiles.alias("tiles"))
 
 
 @dataclass(frozen=True)
