@@ -13,6 +13,9 @@ Everything here is a DataFrame expression.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +26,9 @@ from farelane.session import Store, materialize_table, working_tables
 # No line holds a line break, so it can serve as the mark.
 _MARK = "\n"
 _BLANKS = " \t\r\f\v"
-_NARROWER_GAPS = 16
+
+# A gap is cut into at most this many narrower ones at a time.
+_NARROWER_GAPS = 256
 
 
 def drop_repeated_lines(documents: DataFrame, max_edits: int = 1, min_near_chars: int = 10) -> DataFrame:
@@ -52,21 +57,25 @@ def _without_repeats(documents: DataFrame, max_edits: int, min_near_chars: int)
     if max_edits < 0:
         raise ValueError("The number of edits cannot be negative.")
     documents = one_row_per_id(documents, "doc_id", "text")
-    texts = documents.select(F.col("doc_id").alias("id"), F.split("text", "\n").alias("lines"))
+    texts = documents.select(F.col("doc_id").alias("id"), "text")
     with working_tables(documents.sparkSession) as store:
         places = _repeats(texts, max_edits, min_near_chars, store).select("place.*")
         numbers = F.array_sort(F.collect_set("number")).alias("removed_lines")
         removed = materialize_table(places.groupBy("id").agg(numbers))
-    rows = attach(documents, "doc_id", removed).withColumn("lines", F.split("text", "\n"))
+    rows = _with_lines(attach(documents, "doc_id", removed))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines")
     remaining = F.array_join(F.transform(kept, lambda number: F.col("lines")[number]), "\n")
     result = {"text": F.coalesce(remaining, "text"), "removed_lines": F.coalesce("removed_lines", F.array())}
     return rows.withColumns(result).drop("lines")
 
 
+def _with_lines(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("lines", F.split("text", "\n"))
+
+
 def _repeats(texts: DataFrame, max_edits: int, min_near_chars: int, store: Store) -> DataFrame:
     """The `place` of every line that goes. Texts stay where they are until a line is known to have a partner."""
-    lines = texts.select("id", F.posexplode("lines").alias("number", "line"))
+    lines = _with_lines(texts).select("id", F.posexplode("lines").alias("number", "line"))
     lines = lines.where(F.ltrim("line", F.lit(_BLANKS)) != "").select(
         F.struct("id", "number").alias("place"),
         F.unhex(F.sha1("line")).alias("digest"),
@@ -90,43 +99,55 @@ def _repeats(texts: DataFrame, max_edits: int, min_near_chars: int, store: Store
     repeats = copies.where(F.col("place") != F.col("earliest")).select("place")
     if max_edits == 0:
         return repeats
-    variants = _shared_variants(firsts.where(F.col("line_chars") >= min_near_chars), texts, store)
-    return repeats.union(_near_repeats(variants, max_edits, store))
+    candidates = _candidates(firsts.where(F.col("line_chars") >= min_near_chars), texts, store)
+    return repeats.union(_near_repeats(_variant_keys(candidates, store), candidates.drop("gaps"), max_edits, store))
 
 
-def _shared_variants(firsts: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
-    """`(place, marks, line, variant, gaps)`, where deleting any of the one-character gaps matches another line."""
+def _candidates(firsts: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
+    """`(place, marks, line, variant, gaps)` for the lines that match another once half of each is deleted."""
     halves = [F.struct(gap.alias("gap"), F.col("keys")[at].alias("key")) for at, gap in enumerate(_halves())]
     keyed = firsts.select("place", "marks", F.inline(F.array(*halves))).where(_width(F.col("gap")) > 0)
     wanted = _shared_gaps(keyed, store).groupBy("place.id").agg(F.collect_list(F.struct("*")).alias("wanted"))
     fetched = F.transform("wanted", lambda row: row.withField("line", F.col("lines")[row.place.number]))
-    rows = store(texts.join(wanted, "id").select(F.inline(fetched)))
+    rows = store(_with_lines(texts.join(wanted, "id")).select(F.inline(fetched)))
+    return rows.withColumn("variant", F.aggregate("marks", F.col("line"), _marked))
+
 
-    variant = F.aggregate("marks", F.col("line"), _marked)
-    widest = F.max(F.array_max(F.transform("gaps", _width)))
-    while (rows.agg(widest).first()[0] or 0) > 1:
-        gaps = F.explode(F.flatten(F.transform("gaps", _narrower)))
-        keyed = rows.withColumn("variant", variant).select("place", "marks", "variant", gaps.alias("gap"))
-        keyed = store(keyed.withColumn("key", _key(F.col("gap"))).drop("variant"))
-        rows = store(rows.drop("gaps").join(_shared_gaps(keyed, store), ["place", "marks"]))
-    return rows.withColumn("variant", variant)
+def _variant_keys(candidates: DataFrame, store: Store) -> DataFrame:
+    """`(place, marks, gap, key)` for each one-character gap that may be shared."""
+
+    def keys(rows: DataFrame, step: Callable[[Column], Column]) -> DataFrame:
+        gaps = F.explode(F.flatten(F.transform("gaps", lambda gap: _narrower(gap, step(_width(gap))))))
+        narrower = rows.select("place", "marks", "variant", gaps.alias("gap"))
+        return store(narrower.withColumn("key", _key(F.col("gap"))).drop("variant"))
+
+    widest = candidates.agg(F.max(F.array_max(F.transform("gaps", _width)))).first()[0] or 1
+    rows = candidates
+    # With `cuts` cuts left, a gap is cut into the `cuts`-th root of its width.
+    for cuts in range(math.ceil(math.log(widest, _NARROWER_GAPS)), 1, -1):
+        keyed = keys(rows, lambda width, power=1 - 1 / cuts: F.ceil(width**power).cast("int"))
+        rows = candidates.drop("gaps").join(_shared_gaps(keyed, store), ["place", "marks"])
+    return keys(rows, lambda _: F.lit(1))
 
 
 def _shared_gaps(keyed: DataFrame, store: Store) -> DataFrame:
-    """`(place, marks, gaps)` for the gaps whose key some other line has too."""
-    owner = F.xxhash64("place")
-    shared = in_groups(keyed, ["key"], store, having=F.min(owner) != F.max(owner))
-    return shared.groupBy("place", "marks").agg(F.collect_list("gap").alias("gaps"))
+    """`(place, marks, gaps)` for the gaps whose key some other line has too.
+
+    The same lines share several gaps only along a run of one character, where any one will do.
+    """
+    owner, company = F.xxhash64("place"), F.bit_xor(F.xxhash64("place", "marks", "gap.frame")).alias("company")
+    shared = in_groups(keyed, ["key"], store, company, having=F.min(owner) != F.max(owner))
+    listed = shared.groupBy("place", "marks").agg(F.array_sort(F.collect_list(F.struct("company", "gap"))).alias("all"))
+    firsts = F.filter("all", lambda entry, at: ~entry.company.eqNullSafe(F.get("all", at - 1).company))
+    return listed.select("place", "marks", firsts.gap.alias("gaps"))
 
 
-def _near_repeats(variants: DataFrame, max_edits: int, store: Store) -> DataFrame:
+def _near_repeats(keyed: DataFrame, variants: DataFrame, max_edits: int, store: Store) -> DataFrame:
     """The lines whose distance to the earliest line of one of their variants is confirmed on the texts."""
-    keyed = variants.select("place", "marks", "variant", F.explode("gaps").alias("gap"))
-    keyed = store(keyed.withColumn("key", _key(F.col("gap"))).drop("variant"))
     pairs = in_groups(keyed, ["key"], store, F.min("place").alias("earliest"))
     pairs = store(pairs.where(F.col("place") != F.col("earliest")).dropDuplicates(["place", "earliest"]))
     earlier = variants.select(F.col("place").alias("earliest"), F.col("line").alias("other")).distinct()
-    pairs = salted_join(pairs, ["earliest"], earlier, how="inner").join(variants.drop("gaps"), ["place", "marks"])
+    pairs = salted_join(pairs, ["earliest"], earlier, how="inner").join(variants, ["place", "marks"])
 
     # The distance takes quadratic time, so it is measured only between the first and the last mark.
     pattern = F.concat_ws(_MARK, *_sides(F.col("gap")))
@@ -153,8 +174,7 @@ def _halves() -> list[Column]:
     return [gap for frame, half in frames for gap in (_gap(frame, F.lit(0), half), _gap(frame, half, frame))]
 
 
-def _narrower(gap: Column) -> Column:
-    step = F.ceil(_width(gap) / _NARROWER_GAPS).cast("int")
+def _narrower(gap: Column, step: Column) -> Column:
     starts = F.sequence(gap.start, gap.stop - 1, step)
     return F.transform(starts, lambda start: _gap(gap.frame, start, F.least(start + step, gap.stop)))
 
