@@ -37,6 +37,15 @@ def attach(rows: DataFrame, id_column: str, results: DataFrame) -> DataFrame:
     return rows.drop(*added).join(results.select(F.col("id").alias(id_column), *added), id_column, "left")
 
 
+def hashed(narrow: DataFrame) -> DataFrame:
+    """The narrow side of a join, to be hashed partition by partition.
+
+    The wide side is then not sorted. And since the narrow one grows with the corpus, it is not
+    broadcast either, so a trial on little data runs the plan that a large corpus will.
+    """
+    return narrow.hint("shuffle_hash")
+
+
 def in_groups(
     rows: DataFrame, key: Sequence[str], store: Store, *totals: Column, having: Column | None = None
 ) -> DataFrame:
@@ -48,7 +57,7 @@ def in_groups(
     wanted = F.count("*") > 1 if having is None else having
     groups = rows.groupBy(*key).agg(F.count("*").alias("count"), wanted.alias("wanted"), *totals)
     groups = store(groups.where("wanted").drop("wanted"))
-    return salted_join(rows, key, groups.drop("count"), how="inner", sizes=groups)
+    return salted_join(rows, key, hashed(groups.drop("count")), how="inner", sizes=groups)
 
 
 def bucket(buckets: Column | int, *key: Column | str) -> Column:

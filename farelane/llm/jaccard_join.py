@@ -30,7 +30,16 @@ from pyspark.sql import functions as F
 
 from farelane.llm.arrays import GOLDEN, bytes_of, changes, hash_spans, mix, offsets_of
 from farelane.llm.components import components
-from farelane.llm.frames import attach, bucket, in_groups, map_groups, map_partitions, one_row_per_id, text_slices
+from farelane.llm.frames import (
+    attach,
+    bucket,
+    hashed,
+    in_groups,
+    map_groups,
+    map_partitions,
+    one_row_per_id,
+    text_slices,
+)
 from farelane.llm.signature_tree import SignatureTree
 from farelane.operators.lookup import salted_join
 from farelane.session import Store, materialize_table, spread, working_tables
@@ -66,13 +75,13 @@ def drop_similar(documents: DataFrame, shingle_words: int = 5, percent: int = 80
     """The document with the smallest id of each of the `similar_groups`, with all its columns."""
     documents = one_row_per_id(documents, "doc_id", "text")
     later = similar_groups(documents, shingle_words, percent).where(F.col("doc_id") != F.col("component_id"))
-    return documents.join(later, documents["doc_id"] == later["doc_id"], "left_anti")
+    return documents.join(hashed(later), documents["doc_id"] == later["doc_id"], "left_anti")
 
 
 def _join(texts: DataFrame, similarity: _Similarity, store: Store) -> DataFrame:
     first_shingles = partial(similarity.first_shingles, _commonness(texts, similarity))
     firsts = store(map_partitions(texts, first_shingles, "id bigint, size bigint, needed bigint, tokens array<bigint>"))
-    members = store(_members(firsts, store).join(texts, "id"))
+    members = store(texts.join(hashed(_members(firsts, store)), "id"))
     members = members.select("id", "weight", "text", F.inline("blocks"))
     total, most_parts = members.agg(F.sum("weight"), F.max("parts")).first()
 

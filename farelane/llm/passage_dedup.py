@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from farelane.llm import prefix_free
 from farelane.llm.arrays import bytes_of, changes, hash_spans, ranges, slices
-from farelane.llm.frames import attach, bucket, in_groups, map_groups, map_partitions, one_row_per_id
+from farelane.llm.frames import attach, bucket, hashed, in_groups, map_groups, map_partitions, one_row_per_id
 from farelane.operators.lookup import salted_join
 from farelane.session import Store, materialize_table, spread, working_tables
 
@@ -86,7 +86,8 @@ def _with_spans(documents: DataFrame, min_bytes: int) -> DataFrame:
         spans = _merged(found.where(is_sure).unionByName(across_parts))
         removed = F.array_sort(F.collect_list(F.struct("start", "stop")))
         spans = materialize_table(spans.groupBy("id").agg(removed.alias("removed")))
-    return attach(documents, "doc_id", spans).withColumns({"bytes": content, "removed": F.coalesce("removed", F.array())})
+    rows = attach(documents, "doc_id", hashed(spans))
+    return rows.withColumns({"bytes": content, "removed": F.coalesce("removed", F.array())})
 
 
 def _span(start: Column, stop: Column) -> Column:
@@ -123,13 +124,13 @@ def _stretches(texts: DataFrame, min_bytes: int, store: Store) -> DataFrame:
 def _tiles(texts: DataFrame, stretches: DataFrame, store: Store) -> DataFrame:
     """The bytes of the stretches by `(tile, block)`. Small blocks share tiles, in which `block` is null."""
     tiles = math.ceil((stretches.agg(F.sum("length")).first()[0] or 1) / TILE_BYTES)
-    sizes = stretches.groupBy("block").agg(F.count("*").alias("count"), F.ceil(F.sum("length") / TILE_BYTES).alias("parts"))
-    large = store(sizes.where(F.col("parts") > 1))
+    sizes = F.count("*").alias("count"), F.ceil(F.sum("length") / TILE_BYTES).alias("parts")
+    large = store(stretches.groupBy("block").agg(*sizes).where(F.col("parts") > 1))
     is_large = F.col("parts").isNotNull()
     tile = F.when(is_large, bucket(F.col("parts"), "id", "start")).otherwise(bucket(tiles, "block"))
     stretch = F.struct(tile.alias("tile"), F.when(is_large, F.col("block")).alias("block"), "start", "length")
     placed = salted_join(stretches, ["block"], large.drop("count"), sizes=large)
-    wanted = texts.join(placed.groupBy("id").agg(F.collect_list(stretch).alias("stretches")), "id")
+    wanted = texts.join(hashed(placed.groupBy("id").agg(F.collect_list(stretch).alias("stretches"))), "id")
 
     def cut(stretch: Column) -> Column:
         return stretch.withField("text", F.substr("bytes", stretch.start + 1, stretch.length))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.llm import warc_format
-from farelane.llm.frames import SLICE_BYTES, map_partitions, one_row_per_id
+from farelane.llm.frames import SLICE_BYTES, hashed, map_partitions, one_row_per_id
 from farelane.llm.warc_format import FramingError, number
 from farelane.operators.lookup import salted_join
 from farelane.session import Store, materialize_table, working_tables
@@ -138,7 +138,7 @@ def _with_originals(pages: DataFrame, min_bytes: int, store: Store) -> DataFrame
         .agg(F.count("*").alias("count"), F.max(F.struct("page_id", "url")).alias("original"))
     )
     groups = store(groups.where(F.col("count") > 1))
-    return salted_join(keyed, ["content"], groups.drop("count"), sizes=groups).drop("content")
+    return salted_join(keyed, ["content"], hashed(groups.drop("count")), sizes=groups).drop("content")
 
 
 @dataclass(frozen=True)
