@@ -11,15 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.models.encoding import Encoding, Inputs
-from farelane.models.trees.ensemble import TreeEnsemble
-from farelane.models.weight_tables import ClassWeights, FareWeights
+from farelane.models.weight_tables import MAX_CLASSES, ClassWeights, FareWeights
 from farelane.sources.tables import SCHEMAS
 from farelane.storage import files
 from farelane.storage.versions import current_folder
 
 _MANIFEST = "bundle.json"
 _METRICS = "metrics.json"
-_MODEL_KINDS = {kind.__name__: kind for kind in (PipelineModel, TreeEnsemble)}
 
 
 class Model(Protocol):
@@ -36,7 +34,7 @@ class Bundle:
 
     name: str
     encoding: Encoding
-    model: PipelineModel | TreeEnsemble
+    model: PipelineModel
     classes: tuple[str, ...] = ()
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
@@ -53,8 +51,7 @@ class Bundle:
         layout = self.encoding.layout
         layout.write.parquet(f"{folder}/encoding")
         self.model.save(f"{folder}/model")
-        kind, inputs = type(self.model).__name__, self.encoding.inputs._asdict()
-        manifest = {"model_name": self.name, "kind": kind, **inputs, "classes": self.classes}
+        manifest = {"model_name": self.name, **self.encoding.inputs._asdict(), "classes": self.classes}
         files.write_json(layout.sparkSession, f"{folder}/{_MANIFEST}", manifest)
         if metrics is not None:
             files.write_json(layout.sparkSession, f"{folder}/{_METRICS}", metrics)
@@ -66,7 +63,7 @@ class Bundle:
         manifest = files.read_json(spark, f"{folder}/{_MANIFEST}")
         inputs = Inputs(tuple(manifest["categories"]), tuple(manifest["numbers"]))
         encoding = Encoding.load(spark, f"{folder}/encoding", inputs)
-        model = _MODEL_KINDS[manifest["kind"]].load(f"{folder}/model")
+        model = PipelineModel.load(f"{folder}/model")
         return cls(manifest["model_name"], encoding, model, tuple(manifest["classes"]))
 
 
@@ -77,11 +74,11 @@ def load_fare_model(spark: SparkSession, path: str) -> Model:
     return FareWeights(spark.read.schema(SCHEMAS["price_weights"]).parquet(path))
 
 
-def load_classifier(spark: SparkSession, path: str) -> Model:
+def load_classifier(spark: SparkSession, path: str, max_classes: int = MAX_CLASSES) -> Model:
     """The traveller classifier at `path`: a saved bundle, or a Parquet table of weights."""
     if _holds_bundle(spark, path):
         return Bundle.load(spark, path)
-    return ClassWeights(spark.read.schema(SCHEMAS["gender_weights"]).parquet(path))
+    return ClassWeights(spark.read.schema(SCHEMAS["gender_weights"]).parquet(path), max_classes=max_classes)
 
 
 def load_metrics(spark: SparkSession, path: str) -> dict:

@@ -34,33 +34,35 @@ FARE_INPUTS = Inputs(FARE_CATEGORIES, FARE_NUMBERS)
 TRAVELLER_INPUTS = Inputs(TRAVELLER_CATEGORIES, TRAVELLER_NUMBERS)
 
 
+def input_values(rows: DataFrame, inputs: Inputs, *kept: str) -> DataFrame:
+    """A row for each non-null input of each row: its `feature`, and its `category` or numeric `value`."""
+
+    def entry(name: str) -> Column:
+        category, value = (F.col(name), F.lit(None)) if name in inputs.categories else (F.lit(None), F.col(name))
+        typed = category.cast("string").alias("category"), value.cast("double").alias("value")
+        return F.struct(F.lit(name).alias("feature"), *typed)
+
+    entries = F.array(*map(entry, inputs.categories + inputs.numbers))
+    return rows.select(*kept, F.inline(entries)).where(F.col("category").isNotNull() | F.col("value").isNotNull())
+
+
 def learn_layout(rows: DataFrame, inputs: Inputs) -> DataFrame:
-    """One row per `slot` of the input vector, from 0; none if there are no rows.
+    """One row per `slot` of the input vector, from 0; none if there are no rows. It takes one scan.
 
     Every non-null `category` of a categorical `feature` gets a slot, in name order. Each number
     gets one with its mean as `center` and its population deviation as `spread` (1 if constant).
     """
-    categories = (
-        rows.groupBy(*inputs.categories)
-        .count()
-        .unpivot("count", list(inputs.categories), "feature", "category")
-        .where(F.col("category").isNotNull())
+    value = F.col("value")
+    is_constant = F.min(value) == F.max(value)
+    slots = (
+        input_values(rows, inputs)
         .groupBy("feature", "category")
-        .agg(F.sum("count").alias("fitted_rows"))
-    )
-
-    def scale(name: str) -> Column:
-        value = F.col(name).cast("double")
-        is_constant = F.min(value) == F.max(value)
-        return F.struct(
-            F.lit(name).alias("feature"),
+        .agg(
             F.when(is_constant, F.min(value)).otherwise(F.avg(value)).alias("center"),
             F.when(is_constant, 1.0).otherwise(F.stddev_pop(value)).alias("spread"),
-            F.count(value).alias("fitted_rows"),
+            F.count("*").alias("fitted_rows"),
         )
-
-    numbers = rows.agg(F.array(*map(scale, inputs.numbers)).alias("scales")).select(F.inline("scales"))
-    slots = categories.unionByName(numbers.where(F.col("fitted_rows") > 0), allowMissingColumns=True)
+    )
     order = [F.array_position(F.lit([*inputs.categories, *inputs.numbers]), F.col("feature")), "category"]
     return numbered(slots, "slot", order).select(
         (F.col("slot") - 1).cast("int").alias("slot"), "feature", "category", "center", "spread", "fitted_rows"
@@ -74,7 +76,8 @@ class Encoding:
         self.inputs = inputs
         self._slots = Lookup.of(layout)
         firsts = [F.min(name).alias(name) for name in ("slot", "center", "spread")]
-        per_feature = self.layout.groupBy("feature").agg(F.count("*").alias("width"), *firsts)
+        totals = F.count("*").alias("width"), F.sum("fitted_rows").alias("fitted_rows")
+        per_feature = self.layout.groupBy("feature").agg(*totals, *firsts)
         self._features = {row.feature: row.asDict() for row in per_feature.collect()}
 
     @classmethod
@@ -95,8 +98,9 @@ class Encoding:
         return sum(feature["width"] for feature in self._features.values())
 
     @property
-    def category_widths(self) -> list[int]:
-        return [self._features.get(name, {}).get("width", 0) for name in self.inputs.categories]
+    def fitted_rows(self) -> int:
+        """How many rows the layout was learned from, going by their most complete input."""
+        return max((feature["fitted_rows"] for feature in self._features.values()), default=0)
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the compact form of the vector: `<category>_slot` and `z_<number>` columns."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from farelane.models.encoding import FARE_INPUTS, TRAVELLER_INPUTS, Inputs
 from farelane.operators.lookup import Lookup
 
-# Every class becomes a column expression, so there cannot be arbitrarily many.
+# Every class becomes a column expression, so more than this are refused unless the caller allows them.
 MAX_CLASSES = 1_000
 
 # Class scores that agree to this many decimals are tied.
@@ -26,7 +26,7 @@ _TIE_DECIMALS = 9
 class _LinearScores:
     """The weights of one or more classes, folded into a constant, slopes and category effects."""
 
-    def __init__(self, weights: DataFrame, class_name: Column, inputs: Inputs):
+    def __init__(self, weights: DataFrame, class_name: Column, inputs: Inputs, max_classes: int):
         feature, category = F.col("feature"), F.col("category")
         is_intercept = feature == "intercept"
         is_indicator = feature.isin(*inputs.categories) & category.isNotNull()
@@ -44,15 +44,15 @@ class _LinearScores:
         self._terms = Lookup.of(terms)
 
         per_feature = self._terms.table.groupBy("class_name", "feature").agg(F.sum("slope"), F.sum("constant"))
-        most_rows = MAX_CLASSES * (len(inputs.categories) + len(inputs.numbers) + 1)
+        most_rows = max_classes * (len(inputs.categories) + len(inputs.numbers) + 1)
         self._constants, self._slopes = defaultdict(float), defaultdict(dict)
         for name, input_name, total_slope, constant in sorted(per_feature.head(most_rows + 1), key=str):
             self._constants[name] += constant
             if input_name in inputs.numbers:
                 self._slopes[name][input_name] = total_slope
         self.classes = sorted(self._constants)
-        if len(self.classes) > MAX_CLASSES:
-            raise ValueError(f"A table of weights may hold at most {MAX_CLASSES} classes.")
+        if len(self.classes) > max_classes:
+            raise ValueError(f"The weights have more than {max_classes} classes; raise max_classes if that is right.")
 
     def with_scores(self, rows: DataFrame) -> tuple[DataFrame, list[Column]]:
         """The rows joined to their category effects, and the score of each class over them."""
@@ -62,6 +62,11 @@ class _LinearScores:
             rows = self._terms.narrow(self._effects, name).attach(rows, [name])
         return rows, [self._score(at, name) for at, name in enumerate(self.classes)]
 
+    def terms(self, at: int) -> dict[str, Column]:
+        """What each weighted input adds to the score of class number `at`, over the rows of `with_scores`."""
+        effects = {name: F.coalesce(f"{name}_effect_{at}", F.lit(0.0)) for name in self._inputs.categories}
+        return effects | {name: F.col(name) * slope for name, slope in self._slopes[self.classes[at]].items()}
+
     def _effects(self, terms: DataFrame, feature: str) -> DataFrame:
         effects = [
             F.sum(F.when(F.col("class_name") == name, F.col("slope"))).alias(f"{feature}_effect_{at}")
@@ -70,9 +75,7 @@ class _LinearScores:
         return terms.where(F.col("feature") == feature).groupBy(F.col("category").alias(feature)).agg(*effects)
 
     def _score(self, at: int, name: str) -> Column:
-        effects = [F.coalesce(f"{feature}_effect_{at}", F.lit(0.0)) for feature in self._inputs.categories]
-        products = [F.col(number) * slope for number, slope in self._slopes[name].items()]
-        return sum(effects + products, F.lit(self._constants[name]))
+        return sum(self.terms(at).values(), F.lit(self._constants[name]))
 
 
 class FareWeights:
@@ -81,21 +84,28 @@ class FareWeights:
     name = "linear"
 
     def __init__(self, weights: DataFrame):
-        self._scores = _LinearScores(weights, F.lit("price"), FARE_INPUTS)
+        self._scores = _LinearScores(weights, F.lit("price"), FARE_INPUTS, max_classes=1)
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the prediction as column `output`."""
         joined, scores = self._scores.with_scores(rows)
         return joined.select(*rows.columns, (scores[0] if scores else F.lit(0.0)).alias(output))
 
+    def explain(self, rows: DataFrame, output: str) -> DataFrame:
+        """Like `predict`, with `terms`: a struct of what each input adds to the prediction, up to a constant."""
+        joined, scores = self._scores.with_scores(rows)
+        score, weighted = (scores[0], self._scores.terms(0)) if scores else (F.lit(0.0), {})
+        terms = [weighted.get(name, F.lit(0.0)).alias(name) for name in FARE_INPUTS.categories + FARE_INPUTS.numbers]
+        return joined.select(*rows.columns, score.alias(output), F.struct(*terms).alias("terms"))
+
 
 class ClassWeights:
     """A traveller classifier given as a table of weights, whose column `label` names each row's class."""
 
     name = "linear"
 
-    def __init__(self, weights: DataFrame, label: str = "gender"):
-        self._scores = _LinearScores(weights, F.col(label), TRAVELLER_INPUTS)
+    def __init__(self, weights: DataFrame, label: str = "gender", max_classes: int = MAX_CLASSES):
+        self._scores = _LinearScores(weights, F.col(label), TRAVELLER_INPUTS, max_classes)
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the best class, the first by name on a tie, as `output`, and its softmax `top_probability`."""
