@@ -149,3 +149,39 @@ ROUTE_FARE_GRID = f"""
 SELECT origin, destination, flight_type, agency, flight_hours, distance_km, round(fare, 2) AS predicted_price
 FROM ({_with_fare(_FORM_CHOICES)})
 """
+
+
+def _feature_values(rows: str, day: str) -> str:
+    texts = [f"SELECT {day}, '{name}', {name}, CAST(NULL AS DOUBLE) FROM {rows}" for name in CATEGORIES]
+    return " UNION ALL ".join([*texts, *[f"SELECT {day}, '{name}', NULL, {name} FROM {rows}" for name in NUMBERS]])
+
+
+REQUEST_INPUT_DRIFT = f"""
+WITH trained AS MATERIALIZED (FROM ({FLIGHT_FEATURES}) WHERE usable),
+asked AS MATERIALIZED (FROM ({_REQUEST_FEATURES}) WHERE error_code IS NULL),
+inputs(request_day, feature, category, amount) AS (
+    {_feature_values("asked", "CAST(received_at AS DATE)")} UNION ALL {_feature_values("trained", "NULL")}
+), deciles AS (
+    SELECT feature, [sorted[(k * len(sorted) + 9) // 10] FOR k IN range(1, 10)] AS edges
+    FROM (SELECT feature, list(amount ORDER BY amount) AS sorted FROM inputs WHERE request_day IS NULL GROUP BY ALL)
+    WHERE feature IN ('flight_hours', 'distance_km', 'distance_per_hour')
+), bins AS (
+    SELECT request_day, feature, count(*) AS n,
+           coalesce(category, CAST(coalesce(len([e FOR e IN edges IF e < amount]), amount) AS VARCHAR)) AS bin
+    FROM inputs LEFT JOIN deciles USING (feature) GROUP BY ALL
+), shares AS (
+    SELECT *, n / sum(n) OVER (PARTITION BY request_day, feature) AS share FROM bins
+), sides AS (
+    SELECT request_day, feature, bin, n, share AS p, 0 AS q FROM shares WHERE request_day IS NOT NULL
+    UNION ALL
+    SELECT days.request_day, feature, bin, 0, 0, share
+    FROM shares, (SELECT DISTINCT request_day FROM bins WHERE request_day IS NOT NULL) days
+    WHERE shares.request_day IS NULL
+), paired AS (
+    SELECT request_day, feature, sum(n) AS n, greatest(sum(p), 1e-4) AS p, greatest(sum(q), 1e-4) AS q
+    FROM sides GROUP BY request_day, feature, bin
+)
+SELECT request_day, feature, CAST(sum(n) AS BIGINT) AS record_count,
+       if(EXISTS (FROM trained), sum((p - q) * ln(p / q)), NULL) AS psi
+FROM paired GROUP BY request_day, feature
+"""

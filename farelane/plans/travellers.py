@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farelane.jobs.scoring import classified_travellers
 from farelane.jobs.training import train_classifiers
+from farelane.jobs.tuning import tune_classifier
 from farelane.models.encoding import TRAVELLER_INPUTS, Encoding
 from farelane.models.learners import ClassForest, Logistic
 from farelane.models.training import fit_and_predict
@@ -67,6 +68,11 @@ def train_gender_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_classifiers(*tables(spark, data_dir, *BOOKING_TABLES), work_folder(spark, "classifier-training"))
 
 
+def tune_gender_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four classifier settings compared by cross-validation, and the winner's metrics on held-out travellers."""
+    return tune_classifier(*tables(spark, data_dir, *BOOKING_TABLES), work_folder(spark, "classifier-tuning"))
+
+
 def classify_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class that the saved classifier gives every traveller."""
     return classified_travellers(*tables(spark, data_dir, *BOOKING_TABLES), table_path(data_dir, "gender_weights"))
