@@ -37,7 +37,7 @@ def recommend_to_all(
 def recommend_to_one(spark: SparkSession, state_path: str, user_code: int, top_n: int = TOP_N) -> DataFrame:
     """One traveller's list with nightly prices, best first, served from the saved state."""
     traveller = local_frame(spark, [(user_code,)], "user_code bigint")
-    state = RecommenderState.load(spark, state_path).narrowed_to(traveller)
+    state = RecommenderState.load(spark, state_path).of_traveller(user_code)
     return reports.with_nightly_price(Recommender(state).recommend(traveller, top_n), state).orderBy("place_rank")
 
 
@@ -60,7 +60,7 @@ def refresh(users: DataFrame, new_hotels: DataFrame, load_id: str, output: str)
     `load_id`, so a load that is replayed after a stop finishes what is left and counts once.
     """
     spark = users.sparkSession
-    states, lists = Versions(spark, f"{output}/state"), _stored_lists(spark, output)
+    states, lists = Versions(spark, f"{output}/state"), stored_lists(spark, output)
 
     def write_state(folder: str) -> None:
         if states.committed:
@@ -81,9 +81,9 @@ def refresh(users: DataFrame, new_hotels: DataFrame, load_id: str, output: str)
 def current_lists(spark: SparkSession, output: str) -> DataFrame:
     """The recommendations that `refresh` keeps under `output`."""
     # A removed position is stored as a null place, which hides the rows of earlier loads.
-    return _stored_lists(spark, output).read().where(F.col("place").isNotNull())
+    return stored_lists(spark, output).read().where(F.col("place").isNotNull())
 
 
-def _stored_lists(spark: SparkSession, output: str) -> UpsertTable:
+def stored_lists(spark: SparkSession, output: str) -> UpsertTable:
     schema = "user_code bigint, place_rank int, place string"
     return UpsertTable(spark, f"{output}/lists", schema, ["user_code", "place_rank"])

@@ -13,7 +13,7 @@ from farelane.recommender import reports
 from farelane.recommender.backtest import hit_rates
 from farelane.recommender.joined_scoring import top_places_from_neighbours
 from farelane.recommender.scoring import TOP_N, Recommender
-from farelane.recommender.similarity import sketched_similarity
+from farelane.recommender.similarity import strong_similarities
 from farelane.recommender.state import RecommenderState, stay_counts
 from farelane.session import work_folder
 from farelane.sources.tables import table, table_path
@@ -87,8 +87,8 @@ def similar_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_place_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of places that are strongly alike, estimated from fixed-size sketches."""
-    return sketched_similarity(table(spark, data_dir, "hotels"))
+    """The pairs of places that are strongly alike, found without comparing the longest histories in full."""
+    return strong_similarities(interaction_counts(spark, data_dir))
 
 
 def candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:

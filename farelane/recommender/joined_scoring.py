@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from farelane.operators.grid import expand
 from farelane.operators.lookup import Lookup
 from farelane.operators.ordering import Order, numbered, running_sum
-from farelane.recommender.kernels import TIE_DECIMALS
+from farelane.recommender.kernels import TIE_DECIMALS, TIE_SCALE
 from farelane.recommender.state import RecommenderState
 from farelane.recommender.weights import Weights
 from farelane.session import materialize
@@ -47,7 +47,7 @@ class JoinedScoring:
 
     def _score_related_and(self, candidates: DataFrame, state: RecommenderState, history: DataFrame) -> DataFrame:
         no_terms = candidates.select(*_PAIR, F.lit(0.0).alias("term"))
-        terms = _collaborative_terms(history, state.similarities).unionByName(no_terms)
+        terms = collaborative_terms(history, related_places(state.similarities)).unionByName(no_terms)
         return _score(state, _sum_unvisited(terms, history), self._weights)
 
 
@@ -64,7 +64,7 @@ def top_places_from_neighbours(
         .withColumn("neighbour_rank", neighbour_rank())
         .where(F.col("neighbour_rank") <= neighbours)
     )
-    sums = _sum_unvisited(_collaborative_terms(state.interactions, nearest), state.interactions)
+    sums = _sum_unvisited(collaborative_terms(state.interactions, related_places(nearest)), state.interactions)
     return _keep_best(with_rounded_affinity(_score(state, sums, weights), weights), F.lit(top_n))
 
 
@@ -92,12 +92,22 @@ def most_popular_first() -> Order:
 
 def neighbour_rank() -> Column:
     """Numbers the other places of each place from 1, most similar first."""
-    order = [F.round("similarity", TIE_DECIMALS).desc(), "other_place"]
+    order = [tie_level("similarity").desc(), "other_place"]
     return F.row_number().over(Window.partitionBy("place").orderBy(*order))
 
 
-def _collaborative_terms(history: DataFrame, similarities: DataFrame) -> DataFrame:
-    linked = Lookup.of(similarities.select("place", "other_place", "similarity")).attach(history, ["place"], "inner")
+def tie_level(name: str) -> Column:
+    """A whole number that is equal for tied values. The kernels compute it by the same operations."""
+    return F.floor(F.col(name) * TIE_SCALE + 0.5)
+
+
+def related_places(similarities: DataFrame) -> Lookup:
+    return Lookup.of(similarities.select("place", "other_place", "similarity"))
+
+
+def collaborative_terms(history: DataFrame, related: Lookup) -> DataFrame:
+    """For each visit and each `place` related to it, the `term` that it adds to the traveller's sum there."""
+    linked = related.attach(history, ["place"], "inner")
     term = F.col("stays") * F.col("similarity")
     return linked.select("user_code", F.col("other_place").alias("place"), term.alias("term"))
 
@@ -129,7 +139,7 @@ def _score(state: RecommenderState, sums: DataFrame, weights: Weights) -> DataFr
 
 
 def _keep_best(scored: DataFrame, top_n: Column) -> DataFrame:
-    best_first = Window.partitionBy("user_code").orderBy(F.round("score", TIE_DECIMALS).desc(), "place")
+    best_first = Window.partitionBy("user_code").orderBy(tie_level("score").desc(), "place")
     ranked = scored.withColumn("place_rank", F.row_number().over(best_first))
     return ranked.where(F.col("place_rank") <= top_n).select("user_code", "place_rank", "place", "score")
 

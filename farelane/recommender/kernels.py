@@ -7,8 +7,8 @@ does the work of a self-join without producing a row per traveller and pair of p
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, pairwise
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Scores that agree to this many decimals are tied, so float noise cannot decide an order.
 TIE_DECIMALS = 9
+TIE_SCALE = 10.0**TIE_DECIMALS
 _BLOCK_CELLS = 500_000
 
 Batches = Iterable[pa.RecordBatch]
@@ -44,29 +45,24 @@ def co_visit_products(batches: Batches) -> Batches:
             )
 
 
-class Strip:
-    """Some or all columns of the similarity matrix, and the scores that they give travellers.
+class Catalog:
+    """The candidate `places`, and the scores that they give travellers with `visits` and a `budget`.
 
-    `places` are the candidates. `pairs` holds the `similarity` of each to every `other_place` it has
-    a visitor in common with. Travellers come with their `visits`, their `budget` and `best_raw`, their
-    largest collaborative sum in any other strip.
+    `links` holds a `weight` for each `key` of a place and `other_key`. If `is_factor` is false that is
+    the similarity matrix itself. Otherwise the other keys are accounts, the matrix is this one times
+    its transpose, and travellers bring what all other accounts add as their `pulls`.
     """
 
-    def __init__(self, places: pa.Table, pairs: pa.Table, collab_weight: float, price_weight: float):
+    def __init__(self, places: pa.Table, links: pa.Table, is_factor: bool, collab_weight: float, price_weight: float):
         places = places.sort_by("place")
-        self._names = places["place"].combine_chunks()
+        self._names, keys = places["place"].combine_chunks(), places["key"].combine_chunks()
         self._stay_counts, self._prices = places["stay_count"].to_numpy(), places["scaled_price"].to_numpy()
-        self._collab_weight, self._price_weight = collab_weight, price_weight
-        self._related = pc.unique(pairs["other_place"])
-        # The last row stays 0. It stands for all places that are unrelated to these candidates.
-        self._similarity = np.zeros((len(self._related) + 1, len(self._names)))
-        cells = _positions(pairs["other_place"], self._related), _positions(pairs["place"], self._names)
-        self._similarity[cells] = pairs["similarity"].to_numpy()
-
-    def best_raw(self, batches: Batches) -> Batches:
-        """Each traveller's largest collaborative sum among these candidates."""
-        for block, _, scores in self._scored(batches):
-            yield pa.record_batch({"user_code": block["user_code"], "best_raw": scores["collab_raw"].max(axis=1)})
+        self._collab_weight, self._price_weight, self._is_factor = collab_weight, price_weight, is_factor
+        self._by_key = np.argsort(keys.to_numpy())
+        self._sorted_keys = keys.to_numpy()[self._by_key]
+        others = pc.unique(links["other_key"]).sort() if is_factor else keys
+        self._matrix = np.zeros((len(keys), len(others)))
+        self._matrix[_positions(links["key"], keys), _positions(links["other_key"], others)] = links["weight"].to_numpy()
 
     def unvisited_scores(self, batches: Batches) -> Batches:
         """All score components for each traveller and each candidate they have not visited."""
@@ -76,10 +72,10 @@ class Strip:
             yield pa.record_batch(keys | {name: values[rows, places] for name, values in scores.items()})
 
     def top_places(self, batches: Batches) -> Batches:
-        """Each traveller's `top_n` unvisited candidates by `merit`: their score, or without visits their stays."""
+        """Each traveller's `top_n` unvisited candidates by their score or, without visits, by their stays."""
         for block, unvisited, scores in self._scored(batches):
             is_new = block["visits"].value_lengths().to_numpy() == 0
-            merit = np.where(is_new[:, None], self._stay_counts, scores["score"].round(TIE_DECIMALS))
+            merit = np.where(is_new[:, None], self._stay_counts, np.floor(scores["score"] * TIE_SCALE + 0.5))
             rows, places, ranks = _highest(np.where(unvisited, merit, -np.inf), block["top_n"].to_numpy())
             yield pa.record_batch(
                 {
@@ -87,27 +83,29 @@ class Strip:
                     "place_rank": ranks.astype(np.int32),
                     "place": self._names.take(places),
                     "score": pa.array(scores["score"][rows, places], mask=is_new[rows]),
-                    "merit": merit[rows, places],
-                    "top_n": block["top_n"].take(rows),
                 }
             )
 
     def _scored(self, batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, dict[str, np.ndarray]]]:
         for batch in batches:
-            cells = np.cumsum(batch["visits"].value_lengths().to_numpy() + 1) * len(self._names)
+            visits = batch["visits"].value_lengths().to_numpy().astype(np.int64)
+            cells = np.cumsum(visits * self._matrix.shape[1] + len(self._names))
             if cells.any():
                 yield from ((block, *self._score(block)) for block in _runs(batch, cells // _BLOCK_CELLS))
 
     def _score(self, block: pa.RecordBatch) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-        rows, places, stays = _entries(block["visits"])
-        columns = _positions(places, self._names)
+        rows, columns, stays = self._cells(block["visits"])
         unvisited = np.ones((block.num_rows, len(self._names)), bool)
-        unvisited[rows[columns >= 0], columns[columns >= 0]] = False
-
-        raw, (travellers, firsts) = np.zeros(unvisited.shape), np.unique(rows, return_index=True)
-        raw[travellers] = np.add.reduceat(self._similarity[_positions(places, self._related)] * stays[:, None], firsts)
+        unvisited[rows, columns] = False
+
+        raw, (travellers, firsts) = np.zeros((block.num_rows, self._matrix.shape[1])), np.unique(rows, return_index=True)
+        raw[travellers] = np.add.reduceat(self._matrix[columns] * stays[:, None], firsts)
+        if self._is_factor:
+            raw = raw @ self._matrix.T
+            pulled, towards, pulls = self._cells(block["pulls"])
+            raw[pulled, towards] += pulls
         raw *= unvisited
-        largest = np.maximum(raw.max(axis=1), block["best_raw"].to_numpy())
+        largest = raw.max(axis=1)
         collab = raw / np.where(largest > 0, largest, 1.0)[:, None]
 
         budgets = block["budget"].to_numpy(zero_copy_only=False)
@@ -115,18 +113,10 @@ class Strip:
         score = self._collab_weight * collab + self._price_weight * affinity
         return unvisited, {"collab_raw": raw, "collab_score": collab, "affinity": affinity, "score": score}
 
-
-def strip_by_strip(batches: Batches, method: Callable[[Strip, Batches], Batches], *weights: float) -> Batches:
-    """Apply `method` to rows sorted by `block`: an even block is a strip, and the next one its travellers."""
-    runs = (run for batch in batches for run in _runs(batch, batch["block"].to_numpy()))
-    for block, rows in groupby(runs, lambda run: run["block"][0].as_py()):
-        if block % 2 == 0:
-            places = pa.Table.from_batches(list(rows))
-            owners, related, similarity = _entries(places["related"].combine_chunks())
-            pairs = pa.table({"place": places["place"].take(owners), "other_place": related, "similarity": similarity})
-            strip = Strip(places.drop_columns("related"), pairs, *weights)
-        else:
-            yield from method(strip, rows)
+    def _cells(self, lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The row, the candidate and the amount of every element of lists of `(key, amount)`."""
+        rows, keys, amounts = _entries(lists)
+        return rows, self._by_key[np.searchsorted(self._sorted_keys, keys.to_numpy())], amounts
 
 
 def _highest(merit: np.ndarray, how_many: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

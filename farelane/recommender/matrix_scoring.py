@@ -3,109 +3,94 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from dataclasses import astuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelane.operators.lookup import collect_if_small
-from farelane.operators.ordering import numbered
-from farelane.recommender.kernels import Strip, strip_by_strip
+from farelane.operators.lookup import Lookup, collect_if_small
+from farelane.recommender.joined_scoring import collaborative_terms, related_places
+from farelane.recommender.kernels import Catalog
+from farelane.recommender.similarity import co_visits, squared_stays, wide_accounts, with_cosine
 from farelane.recommender.state import RecommenderState
 from farelane.recommender.weights import Weights
 from farelane.session import materialize
 
-# A task holds at most this many similarities (32 MB): the whole matrix of 2,048 places, or a strip of a larger one.
+# A task holds at most this many numbers (32 MB): the matrix of 2,048 places, or 16 vectors over 262,144.
 MATRIX_CELLS = 2_048**2
-_PAIR_BYTES = 256 * 1024 * 1024
+_LEAST_VECTORS = 16
 
-_PLACE_COLUMNS = ("place", "stay_count", "scaled_price")
-_TOP_PLACES = "user_code bigint, place_rank int, place string, score double, merit double, top_n bigint"
+_TOP_PLACES = "user_code bigint, place_rank int, place string, score double"
 _SCORES = "user_code bigint, place string, collab_raw double, collab_score double, affinity double, score double"
 
 
-def small_catalog(state: RecommenderState) -> pa.Table | None:
-    """The catalog, if its matrix is within `MATRIX_CELLS` and its pairs of names can safely be fetched."""
-    places = collect_if_small(state.catalog.select(*_PLACE_COLUMNS), math.isqrt(MATRIX_CELLS))
-    return places if places is not None and 2 * len(places) * places["place"].nbytes <= _PAIR_BYTES else None
+def broadcastable_catalog(state: RecommenderState) -> pa.Table | None:
+    """The catalog, if it is within the broadcast bounds and leaves room for a few vectors over its places."""
+    places = state.catalog.select("place", _key("place"), "stay_count", "scaled_price")
+    return collect_if_small(places, MATRIX_CELLS // _LEAST_VECTORS)
 
 
-class BroadcastScoring:
-    """For a `small_catalog`: every task gets the whole matrix."""
+def fits_as_matrix(places: pa.Table) -> bool:
+    return len(places) <= math.isqrt(MATRIX_CELLS)
 
-    def __init__(self, state: RecommenderState, weights: Weights, places: pa.Table):
-        pairs = state.similarities.select("place", "other_place", "similarity").toArrow()
-        self._matrix = Strip(places, pairs, *astuple(weights))
+
+class MatrixScoring:
+    """Every task gets the `Catalog`, and each traveller is shuffled once."""
+
+    def __init__(self, catalog: Catalog, related: Lookup | None = None):
+        self._catalog, self._related = catalog, related
+
+    @classmethod
+    def whole(cls, state: RecommenderState, weights: Weights, places: pa.Table) -> MatrixScoring:
+        """For a catalog that `fits_as_matrix`."""
+        links = state.similarities.select(_key("place"), _key("other_place"), "similarity")
+        return cls(Catalog(places, _fetched(links), False, *astuple(weights)))
+
+    @classmethod
+    def split(cls, state: RecommenderState, weights: Weights, places: pa.Table) -> MatrixScoring:
+        """For a large catalog whose places are nearly all related, as one shared account is enough to make them.
+
+        The similarity matrix is a sum of one outer product per account. Those of the widest accounts
+        stay vectors over the places. All the others add up to a sparse table, which is joined.
+        """
+        is_wide = F.col("user_code").isin(wide_accounts(state.interactions, MATRIX_CELLS // len(places)))
+        lengths = materialize(state.interactions.groupBy("place").agg(squared_stays()))
+        wide_stays = state.interactions.where(is_wide).join(lengths, "place")
+        links = wide_stays.select(_key("place"), "user_code", F.col("stays") / F.sqrt("squared_stays"))
+        sparse = with_cosine(co_visits(state.interactions.where(~is_wide), len(places)), lengths)
+        return cls(Catalog(places, _fetched(links), True, *astuple(weights)), related_places(sparse))
 
     def top_places(self, state: RecommenderState, askers: DataFrame) -> DataFrame:
-        return _histories(state, askers).mapInArrow(self._matrix.top_places, _TOP_PLACES).drop("merit", "top_n")
+        return self.histories(state, askers).mapInArrow(self._catalog.top_places, _TOP_PLACES)
 
     def unvisited_scores(self, state: RecommenderState) -> DataFrame:
-        return _histories(state).mapInArrow(self._matrix.unvisited_scores, _SCORES)
+        return self.histories(state).mapInArrow(self._catalog.unvisited_scores, _SCORES)
 
+    def histories(self, state: RecommenderState, askers: DataFrame | None = None) -> DataFrame:
+        """One row for each asker, or else each traveller with stays. No list is longer than the catalog."""
+        facts = state.interactions.unionByName(state.user_prices.select("user_code", "budget"), allowMissingColumns=True)
+        columns = [_listed("stays").alias("visits"), F.max("budget").alias("budget")]
+        if self._related:
+            terms = collaborative_terms(state.interactions, self._related)
+            pulls = terms.groupBy("user_code", "place").agg(F.sum("term").alias("pull"))
+            facts = facts.unionByName(pulls, allowMissingColumns=True)
+            columns.append(_listed("pull").alias("pulls"))
+        if askers is None:
+            return facts.groupBy("user_code").agg(*columns).where(F.size("visits") > 0)
+        everyone = facts.unionByName(askers, allowMissingColumns=True).groupBy("user_code")
+        return everyone.agg(*columns, F.max("top_n").alias("top_n")).where(F.col("top_n").isNotNull())
 
-class StripScoring:
-    """For a large catalog in which most places are related, as one shared account is enough to make them.
 
-    The matrix is cut into strips of columns and the travellers into bands, and each task streams
-    one band past one strip. Scores are relative to a traveller's best place in any strip, so a
-    first pass finds that, and a second one scores. No list holds more than one entry per place.
-    """
+def _key(place: str) -> Column:
+    """Stands for a place's name wherever there are many of them, since it has a fixed size."""
+    return F.xxhash64(place).alias("key")
 
-    def __init__(self, state: RecommenderState, weights: Weights, catalog_size: int):
-        self._weights = weights
-        width = max(MATRIX_CELLS // catalog_size, 1)
-        self._strips = math.ceil(catalog_size / width)
-        places = numbered(state.catalog.select(*_PLACE_COLUMNS), "strip", ["place"])
-        related = F.collect_list(F.struct("other_place", "similarity")).alias("related")
-        columns = places.join(state.similarities.groupBy("place").agg(related), "place")
-        self._columns = materialize(columns.withColumn("strip", F.col("strip") % self._strips))
 
-    def top_places(self, state: RecommenderState, askers: DataFrame) -> DataFrame:
-        best_first = Window.partitionBy("user_code").orderBy(F.desc("merit"), "place")
-        return (
-            self._apply(Strip.top_places, self._with_best_raw(_histories(state, askers)), _TOP_PLACES)
-            .withColumn("place_rank", F.row_number().over(best_first))
-            .where(F.col("place_rank") <= F.col("top_n"))
-            .drop("merit", "top_n")
-        )
+def _fetched(links: DataFrame) -> pa.Table:
+    """There are `MATRIX_CELLS` links at most."""
+    return links.toDF("key", "other_key", "weight").toArrow()
 
-    def unvisited_scores(self, state: RecommenderState) -> DataFrame:
-        return self._apply(Strip.unvisited_scores, self._with_best_raw(_histories(state)), _SCORES)
-
-    def _with_best_raw(self, histories: DataFrame) -> DataFrame:
-        histories = materialize(histories)
-        per_strip = self._apply(Strip.best_raw, histories, "user_code bigint, best_raw double")
-        best = per_strip.groupBy("user_code").agg(F.max("best_raw").alias("best_raw"))
-        return histories.drop("best_raw").join(best, "user_code", "left").fillna(0.0, subset=["best_raw"])
-
-    def _apply(self, method: Callable, histories: DataFrame, schema: str) -> DataFrame:
-        tasks = int(histories.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        bands, blend = math.ceil(tasks / self._strips), astuple(self._weights)
-
-        def each_of(count: int) -> Column:
-            return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-        banded = histories.withColumn("band", F.pmod(F.xxhash64("user_code"), bands))
-        task = F.col("strip") * bands + F.col("band")
-        return (
-            self._columns.withColumn("band", each_of(bands))
-            .unionByName(banded.withColumn("strip", each_of(self._strips)), allowMissingColumns=True)
-            .withColumn("block", 2 * task + F.isnull("place").cast("int"))
-            .repartitionById(self._strips * bands, task.cast("int"))
-            .sortWithinPartitions("block")
-            .mapInArrow(lambda batches: strip_by_strip(batches, method, *blend), schema)
-        )
-
-
-def _histories(state: RecommenderState, askers: DataFrame | None = None) -> DataFrame:
-    """The askers, or else all travellers with stays, in the form that a `Strip` takes. Needs one shuffle."""
-    facts = state.interactions.unionByName(state.user_prices.select("user_code", "budget"), allowMissingColumns=True)
-    visit = F.when(F.col("place").isNotNull(), F.struct("place", "stays"))
-    columns = [F.collect_list(visit).alias("visits"), F.max("budget").alias("budget"), F.lit(0.0).alias("best_raw")]
-    if askers is None:
-        return facts.groupBy("user_code").agg(*columns).where(F.size("visits") > 0)
-    everyone = facts.unionByName(askers, allowMissingColumns=True).groupBy("user_code")
-    return everyone.agg(*columns, F.max("top_n").alias("top_n")).where(F.col("top_n").isNotNull())
+
+def _listed(amount: str) -> Column:
+    return F.collect_list(F.when(F.col(amount).isNotNull(), F.struct(_key("place"), amount)))

@@ -7,8 +7,8 @@ A place's score for a traveller blends two parts, each between 0 and 1:
 - `affinity`: one minus the distance between the traveller's budget and the place's scaled
   price, or 0 if either is unknown.
 
-Visited places are never offered. Travellers without stays get the most popular places. Ties go
-to the first place by name.
+Visited places are never offered. Travellers without stays get the most popular places. Scores
+that agree to nine decimals, with halves rounded up, are tied, and go to the first place by name.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from farelane.operators.lookup import salted_join
 from farelane.recommender.joined_scoring import JoinedScoring, with_rounded_affinity
-from farelane.recommender.matrix_scoring import BroadcastScoring, StripScoring, small_catalog
+from farelane.recommender.matrix_scoring import MatrixScoring, broadcastable_catalog, fits_as_matrix
 from farelane.recommender.state import RecommenderState
 from farelane.recommender.weights import Weights
 
@@ -41,13 +41,13 @@ class Scoring(Protocol):
 
 
 def choose_scoring(state: RecommenderState, weights: Weights) -> Scoring:
-    """A broadcast matrix for a small catalog; for a large one, joins if it is sparse and strips if not."""
-    places = small_catalog(state)
-    if places is not None:
-        return BroadcastScoring(state, weights, places)
-    size = state.catalog.count()
-    is_sparse = state.similarities.count() < SPARSE_SHARE * size**2
-    return JoinedScoring(weights) if is_sparse else StripScoring(state, weights, size)
+    """The whole matrix for a small catalog, a split one for a large and dense catalog, and otherwise joins."""
+    places = broadcastable_catalog(state)
+    if places is not None and fits_as_matrix(places):
+        return MatrixScoring.whole(state, weights, places)
+    if places is None or state.is_narrowed or state.similarities.count() < SPARSE_SHARE * len(places) ** 2:
+        return JoinedScoring(weights)
+    return MatrixScoring.split(state, weights, places)
 
 
 class Recommender:

@@ -13,6 +13,10 @@ from farelane.session import materialize
 
 TILE_PLACES = 256
 
+# An account with this many places, such as a shared one, relates too many pairs to list them all.
+WIDE_PLACES = 128
+_WIDE_ACCOUNTS = 32
+
 _PRODUCTS = "block bigint, place string, other_place string, shared_visitors bigint, co_stays double"
 
 
@@ -65,48 +69,63 @@ def squared_stays() -> Column:
     return F.sum(F.pow("stays", 2)).alias("squared_stays")
 
 
-def sketched_similarity(hotels: DataFrame, threshold: float = 0.3, width: int = 8_192, sketches: int = 3) -> DataFrame:
-    """The unordered pairs of places whose estimated similarity reaches `threshold`.
+def wide_accounts(interactions: DataFrame, most: int) -> list[int]:
+    """The codes of up to `most` accounts with at least `WIDE_PLACES` places, the widest first."""
+    widths = interactions.groupBy("user_code").count().where(F.col("count") >= WIDE_PLACES)
+    return [row.user_code for row in widths.orderBy(F.desc("count"), "user_code").head(most)]
 
-    Each place's stays are folded into count sketches (Charikar, Chen and Farach-Colton, 2002):
-    travellers are hashed to `width` counters with a hashed sign. Nothing is grouped by traveller,
-    and after the scan the work no longer depends on how many there are. One sketch estimates a
-    cosine with a standard error of at most 1 / sqrt(width); the median of several guards against
-    two heavy travellers sharing a counter.
-    """
-    sketch, draw = F.col("sketch"), F.xxhash64("sketch", "user_code")
-    # Prefixing places with their sketch's number keeps the sketches apart within one matrix product.
-    counters = materialize(
-        hotels.where(F.col("user_code").isNotNull() & F.col("place").isNotNull())
-        .withColumn("sketch", F.explode(F.sequence(F.lit(0), F.lit(sketches - 1))))
-        .groupBy((sketch * width + F.pmod(draw, width)).alias("counter"), sketch, "place")
-        .agg(F.sum(F.when(draw < 0, -1).otherwise(1)).alias("stays"))
-        .where(F.col("stays") != 0)
-        .select(F.col("counter").alias("user_code"), F.concat_ws(":", sketch, "place").alias("place"), "stays")
-    )
-    places = materialize(counters.groupBy("place").agg(squared_stays()))
-    estimates = with_cosine(co_visits(counters, places.count()).where(F.col("place") < F.col("other_place")), places)
 
-    # The median reaches the threshold only if most estimates do, so the others need not be shuffled.
-    median = F.get(F.sort_array(F.collect_list("similarity"), asc=False), sketches // 2)
-    return (
-        estimates.where(F.col("similarity") >= threshold)
-        .groupBy(*[F.regexp_replace(name, r"\A[0-9]+:", "").alias(name) for name in ("place", "other_place")])
-        .agg(median.alias("similarity"))
-        .dropna()
-    )
+def strong_similarities(interactions: DataFrame, threshold: float = 0.3) -> DataFrame:
+    """The unordered pairs of places whose similarity reaches `threshold`, without multiplying out long histories.
+
+    What the wide accounts add to a cosine is at most the share that they have of either place's length.
+    So a pair can be strong only if it has an ordinary visitor in common, or if that share reaches the
+    threshold on both sides. Only those pairs are formed, and their cosines are exact.
+    """
+    interactions = materialize(interactions)
+    wide, user = wide_accounts(interactions, _WIDE_ACCOUNTS), F.col("user_code")
+    wide_stays = F.array(*[F.sum(F.when(user == code, F.col("stays")).otherwise(0)) for code in wide])
+    totals = squared_stays(), wide_stays.cast("array<double>").alias("wide_stays")
+    places = materialize(interactions.groupBy("place").agg(*totals))
+    size, is_first = places.count(), F.col("place") < F.col("other_place")
+
+    pairs = co_visits(interactions.where(~user.isin(wide)), size).where(is_first)
+    if wide:
+        swayed = places.where(_dot("wide_stays", "wide_stays") >= threshold**2 * F.col("squared_stays"))
+        their_visits = interactions.where(user.isin(wide)).join(swayed, "place", "left_semi")
+        proposed = co_visits(their_visits, size).where(is_first).withColumn("co_stays", F.lit(0.0))
+        pairs = pairs.union(proposed).groupBy("place", "other_place").agg(F.sum("co_stays").alias("co_stays"))
+        vectors = Lookup.of(places.select("place", "wide_stays"))
+        other_vectors = vectors.narrow(lambda table: table.toDF("other_place", "other_wide_stays"))
+        pairs = other_vectors.attach(vectors.attach(pairs, ["place"]), ["other_place"])
+        pairs = pairs.withColumn("co_stays", F.col("co_stays") + _dot("wide_stays", "other_wide_stays"))
+    strong = with_cosine(pairs.select("place", "other_place", "co_stays"), places)
+    return strong.where(F.col("similarity") >= threshold).drop("co_stays")
+
+
+def _dot(left: str, right: str) -> Column:
+    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
 
 
 def _tile_blocks(interactions: DataFrame, tiles: int) -> DataFrame:
+    """Each pair of a traveller's segments, sorted by block within partitions.
+
+    Both joins are on traveller and tile, so the pairs of even the widest account are made in many tasks.
+    """
     tile = F.pmod(F.xxhash64("place"), tiles).alias("tile")
-    segments = interactions.groupBy("user_code", tile).agg(visits())
+    segments = materialize(interactions.groupBy("user_code", tile).agg(visits()))
     left, right = segments.toDF("user_code", "down", "left"), segments.toDF("user_code", "across", "right")
-    # Range partitioning keeps the rows of a block together, yet splits the block of a hot place.
+    owned = segments.groupBy("user_code").agg(F.collect_list("tile").alias("tiles"))
+    rows = owned.withColumn("down", F.explode("tiles")).join(left, ["user_code", "down"])
+    across = F.explode(F.filter("tiles", lambda other: other >= F.col("down")))
+    pairs = rows.select("user_code", "down", "left", across.alias("across")).join(right, ["user_code", "across"])
+
+    # A hot place fills the block on its tile's diagonal, and the others in its row and column between them.
+    tasks = int(interactions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(F.col("down") == F.col("across"), tasks).otherwise(math.ceil(tasks / tiles))
     return (
-        left.join(right, "user_code")
-        .where(F.col("down") <= F.col("across"))
-        .withColumn("block", F.col("down") * tiles + F.col("across"))
-        .repartitionByRange("block", "user_code")
+        pairs.withColumn("block", F.col("down") * tiles + F.col("across"))
+        .repartition(tasks, "block", F.pmod(F.xxhash64("user_code"), salts))
         .sortWithinPartitions("block")
         .select("block", "left", "right")
     )

@@ -27,6 +27,9 @@ _PRICE_TALLY = ("price_sum", "price_count")
 # Keeps a traveller's budget defined when all places cost the same.
 _BUDGET_EPSILON = 1e-9
 
+# A filter that names more places than this costs more to plan than it saves.
+_FILTERED_PLACES = 1_000
+
 
 def stay_counts(hotels: DataFrame) -> DataFrame:
     """The number of `stays` (rows, not nights) of each traveller at each place they visited."""
@@ -48,6 +51,8 @@ class RecommenderState:
     similarities: DataFrame
     places: DataFrame
     user_prices: DataFrame
+    # Whether travellers were left out, so that the similarities no longer follow from the interactions.
+    is_narrowed: bool = False
 
     @classmethod
     def build(cls, hotels: DataFrame) -> RecommenderState:
@@ -84,8 +89,14 @@ class RecommenderState:
         return cls(**{name: spark.read.schema(ddl).parquet(f"{folder}/{name}") for name, ddl in _SCHEMAS.items()})
 
     def save(self, folder: str) -> None:
-        """Write the four tables into a new folder."""
-        write_tables({name: getattr(self, name) for name in _SCHEMAS}, folder)
+        """Write the four tables into a new folder. Those of travellers are sorted, so that a lookup reads little."""
+        tables = {
+            "interactions": self.interactions.orderBy("user_code", "place"),
+            "similarities": self.similarities.sortWithinPartitions("place"),
+            "places": self.places,
+            "user_prices": self.user_prices.orderBy("user_code"),
+        }
+        write_tables(tables, folder)
 
     @property
     def catalog(self) -> DataFrame:
@@ -101,7 +112,16 @@ class RecommenderState:
         interactions, user_prices = (
             rows.join(codes, "user_code", "left_semi") for rows in (self.interactions, self.user_prices)
         )
-        return replace(self, interactions=interactions, user_prices=user_prices)
+        return replace(self, interactions=interactions, user_prices=user_prices, is_narrowed=True)
+
+    def of_traveller(self, user_code: int) -> RecommenderState:
+        """A state that serves one traveller as this one does, through filters that reach the file scans."""
+        is_theirs = F.col("user_code") == user_code
+        interactions, similarities = self.interactions.where(is_theirs), self.similarities
+        visited = collect_if_small(interactions.select("place"), _FILTERED_PLACES)
+        if visited is not None:
+            similarities = similarities.where(F.col("place").isin(visited["place"].to_pylist()))
+        return RecommenderState(interactions, similarities, self.places, self.user_prices.where(is_theirs), True)
 
     def entries(self) -> DataFrame:
         """The whole state as one long table, for inspection and for comparing two states."""

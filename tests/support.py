@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from farelane.models import learners
+from farelane.models import least_squares
 from farelane.operators import grid, lookup, quantiles
 from farelane.recommender import matrix_scoring, similarity
 from farelane.session import local_frame
@@ -107,7 +107,8 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         patch.setattr(quantiles, "IN_MEMORY_VALUES", 0)
         patch.setattr(matrix_scoring, "MATRIX_CELLS", 60)
         patch.setattr(similarity, "TILE_PLACES", 4)
-        patch.setattr(learners, "DIRECT_SOLVER_INPUTS", 0)
+        patch.setattr(similarity, "WIDE_PLACES", 3)
+        patch.setattr(least_squares, "DIRECT_SOLVER_INPUTS", 0)
         yield
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 
@@ -69,7 +71,7 @@ def test_neither_repeats_nor_row_order_change_the_travellers(spark):
     assert others == [first, first]
 
 
-def test_sketched_similarities(spark, data_dir):
+def test_strong_similarities(spark, data_dir):
     all_pairs = tuples(run_sql(recommendations_sql.SIMILAR_PLACES, data_dir))
     exact = {row[:2]: row[3] for row in all_pairs if row[0] < row[1]}
     rows = tuples(recommendations.approx_place_similarity(spark, data_dir))
@@ -77,3 +79,24 @@ def test_sketched_similarities(spark, data_dir):
     assert len(found) == len(rows)
     assert all(pair in found for pair, similarity in exact.items() if similarity >= 0.35)
     assert all(exact[pair] >= 0.25 and abs(exact[pair] - estimate) <= 0.05 for pair, estimate in found.items())
+
+
+def test_a_long_tail_of_places_has_no_false_and_no_missed_pair(spark, tmp_path):
+    rng = random.Random(4)
+    stays = [(user, rng.randrange(3_000)) for user in range(2_500) for _ in range(rng.randrange(1, 5))]
+    # Two accounts have been to a thousand places, but most of these also have a regular who outweighs them.
+    stays += [(user, place) for user in (-1, -2) for place in range(1_000)]
+    stays += [(10_000 + place, place) for place in range(50, 1_000) for _ in range(5)]
+    stays += [(3_299, 3_000), (8_475, 3_001)]
+    users, counts = {user: at for at, user in enumerate(dict(stays))}, np.zeros((len(dict(stays)), 3_002))
+    for user, place in stays:
+        counts[users[user], place] += 1
+    directions = counts / np.linalg.norm(counts, axis=0).clip(1)
+    cosines = np.triu(directions.T @ directions, 1)
+
+    hotels = [{"user_code": user, "place": f"{place:04}"} for user, place in stays]
+    rows = tuples(recommendations.approx_place_similarity(spark, write_tables(tmp_path, hotels=hotels)))
+    found = {(int(place), int(other)): similarity for place, other, similarity in rows}
+    assert len(found) == len(rows) and (3_000, 3_001) not in found
+    assert found.keys() >= set(map(tuple, np.argwhere(cosines > 0.3 + 1e-9).tolist()))
+    assert all(similarity >= 0.3 and abs(similarity - cosines[pair]) < 1e-9 for pair, similarity in found.items())

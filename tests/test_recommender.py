@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from farelane.jobs import recommending
 from farelane.plans import recommendations_sql, streams_sql
@@ -13,11 +16,12 @@ from farelane.recommender import joined_scoring, matrix_scoring, scoring, simila
 from farelane.recommender.scoring import Recommender
 from farelane.recommender.state import RecommenderState
 from farelane.recommender.weights import Weights
+from farelane.session import local_frame
 from farelane.sources.tables import table
 from farelane.storage.load_table import UpsertTable
 from farelane.storage.versions import current_folder
 from tests.awkward_tables import AWKWARD_TABLES
-from tests.support import assert_same_rows, frame, run_sql, tuples
+from tests.support import assert_same_rows, frame, physical_plan, run_sql, session_settings, tuples
 
 PRICES = {"A": 100.0, "B": 200.0, "C": 300.0, "D": 500.0}
 HISTORIES = {1: "AAB", 2: "AC", 3: "ABCD", 4: "D"}
@@ -61,26 +65,66 @@ def test_the_hand_worked_example(spark, output):
     assert_same_rows(offers, [(*row, "hybrid") for row in hybrid] + popular, tolerance=1e-6)
 
 
-@pytest.fixture(params=["broadcast", "strips", "joins"])
+@pytest.fixture(params=["whole matrix", "split matrix", "joins"])
 def each_scoring(request, monkeypatch):
     def choose(state: RecommenderState, weights: Weights):
         if request.param == "joins":
             return joined_scoring.JoinedScoring(weights)
-        size = state.catalog.count()
-        monkeypatch.setattr(matrix_scoring, "MATRIX_CELLS", size**2 // 3)
-        return matrix_scoring.StripScoring(state, weights, size)
+        return matrix_scoring.MatrixScoring.split(state, weights, matrix_scoring.broadcastable_catalog(state))
 
-    if request.param != "broadcast":
+    if request.param != "whole matrix":
+        monkeypatch.setattr(similarity, "WIDE_PLACES", 4)
         monkeypatch.setattr(scoring, "choose_scoring", choose)
 
 
-def test_one_shared_account_turns_a_large_catalog_from_joins_to_strips(spark, monkeypatch):
+def test_one_shared_account_turns_a_large_catalog_from_joins_to_a_split_matrix(spark, monkeypatch):
     monkeypatch.setattr(matrix_scoring, "MATRIX_CELLS", 100**2)
     prices = {f"place {number}": 100.0 for number in range(200)}
     loners = {user: [place] for user, place in enumerate(prices)}
     sparse, dense = (RecommenderState.build(hotels_of(spark, stays, prices)) for stays in (loners, {0: prices}))
     assert isinstance(scoring.choose_scoring(sparse, Weights()), joined_scoring.JoinedScoring)
-    assert isinstance(scoring.choose_scoring(dense, Weights()), matrix_scoring.StripScoring)
+    assert isinstance(scoring.choose_scoring(dense, Weights()), matrix_scoring.MatrixScoring)
+
+
+def test_thousands_of_places_with_a_shared_account_are_ranked_as_by_brute_force_from_one_row_each(spark):
+    rng = random.Random(6)
+    prices = {f"place {number}": float(rng.randrange(50, 4_000)) for number in range(2_300)}
+    histories = {user: rng.choices([*prices], k=rng.randrange(1, 9)) for user in range(300)}
+    histories[-1] = [*prices][:2_100] + rng.choices([*prices], k=500)
+    state = RecommenderState.build(hotels_of(spark, histories, prices))
+    places = matrix_scoring.broadcastable_catalog(state)
+    assert not matrix_scoring.fits_as_matrix(places)
+
+    split = matrix_scoring.MatrixScoring.split(state, Weights(), places)
+    askers = users_of(spark, histories).select("user_code", F.lit(5).cast("bigint").alias("top_n"))
+    assert_same_rows(split.top_places(state, askers), dense_lists(histories, prices, 5, Weights()))
+    assert split.histories(state, askers).count() == len(histories)
+    assert "Generate" not in physical_plan(split.top_places(state, askers))
+
+
+def test_a_score_half_way_between_two_levels_rounds_up_however_it_is_computed(spark, each_scoring):
+    # The scores of B and A are 2.5 and 2 billionths. Rounding halves to even would tie them, and A would win.
+    state = RecommenderState.build(hotels_of(spark, {1: "C", 2: "ABD"}, {"A": 20.0, "B": 0.0, "C": 0.0, "D": 100.0}))
+    offers = Recommender(state, Weights(collab=0.0, price=2.5e-9)).recommend(users_of(spark, [1]))
+    assert [place for _, place in tuples(offers.select("place_rank", "place"))] == ["B", "A", "D"]
+
+
+def test_the_tile_pairs_of_a_shared_account_are_made_and_multiplied_in_many_tasks(spark):
+    stays = local_frame(spark, [(1, f"place {at}", 1) for at in range(400)], "user_code bigint, place string, stays bigint")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        blocks = similarity._tile_blocks(stays, tiles=20)
+        join_keys = re.findall(r"Left keys \[\d\]: (.*)", re.sub(r"#\w+", "", physical_plan(blocks)))
+        shares = Counter(task for (task,) in blocks.select(F.spark_partition_id()).collect())
+    assert join_keys == ["[user_code, down]", "[user_code, across]"]
+    assert shares.total() == 20 * 21 // 2 and max(shares.values()) < shares.total() / 4
+
+
+def test_one_traveller_is_looked_up_through_filters_in_the_scans(spark, output):
+    state = recommending.build_state(hotels_of(spark, HISTORIES, PRICES), output)
+    offers = recommending.recommend_to_one(spark, f"{output}/state", 1)
+    assert_same_rows(offers.select("place", "score"), [("C", 0.875), ("D", 0.480759)], tolerance=1e-6)
+    assert physical_plan(offers).count("EqualTo(user_code,1)") == 2
+    assert "In(place, [A,B])" in physical_plan(state.of_traveller(1).similarities)
 
 
 def test_awkward_requests_get_the_same_answers_however_they_are_scored(spark, awkward_dir, output, each_scoring):
