@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from farelane.session import local_frame, materialize
 
@@ -20,10 +21,20 @@ _HOT_KEYS = 10_000
 
 
 def collect_if_small(rows: DataFrame, max_rows: int | None = None) -> pa.Table | None:
-    """All of `rows` if they are within the broadcast bounds, otherwise None. Never fetches more."""
+    """All of `rows` if they are within the broadcast bounds, otherwise None.
+
+    Executors hold back every row with more than its share of the bytes and send only its size, so
+    such rows are fetched only once the whole is known to fit.
+    """
     max_rows = BROADCAST_ROWS if max_rows is None else max_rows
-    head = rows.limit(max_rows + 1).toArrow()
-    return head if head.num_rows <= max_rows and head.nbytes <= BROADCAST_BYTES else None
+    varying = [field.name for field in rows.schema if not isinstance(field.dataType, NumericType)]
+    size = sum((F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in varying), F.lit(0))
+    narrow_row = F.when(size <= BROADCAST_BYTES // (max_rows + 1), F.struct(*rows.columns))
+    sizes, found = rows.select(size, narrow_row).limit(max_rows + 1).toArrow().columns
+    if len(sizes) > max_rows or sizes.to_numpy().sum() > BROADCAST_BYTES:
+        return None
+    table = rows.limit(max_rows).toArrow() if found.null_count else pa.table([found], ["row"]).flatten()
+    return table.rename_columns(rows.columns) if table.nbytes <= BROADCAST_BYTES else None
 
 
 def salted_join(

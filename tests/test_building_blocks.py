@@ -76,6 +76,8 @@ def test_a_lookup_is_broadcast_only_within_its_bounds(spark, monkeypatch):
     assert small.is_small and "BroadcastHashJoin" in physical_plan(small.attach(spark.range(10**12), ["id"]))
     assert not lookup.Lookup.of(spark.range(11)).is_small
     assert not lookup.Lookup.of(spark.range(2).withColumn("text", F.lit("x" * 600))).is_small
+    one_wide_row = lookup.collect_if_small(spark.range(2).withColumn("text", F.repeat(F.lit("x"), F.col("id") * 600)))
+    assert one_wide_row.to_pydict() == {"id": [0, 1], "text": ["", "x" * 600]}
 
 
 def test_a_grid_holds_every_combination_once(spark, either_size):
