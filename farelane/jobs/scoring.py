@@ -5,29 +5,36 @@ from __future__ import annotations
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from farelane.functions.numbers import finite
 from farelane.models import fares
 from farelane.models.bundle import load_classifier, load_fare_model
-from farelane.operators.flight_features import FLIGHT_SUMMARY
+from farelane.models.weight_tables import MAX_CLASSES
+from farelane.operators.flight_features import FLIGHT_SUMMARY, with_human_dates
 from farelane.operators.profiles import traveller_features
-from farelane.session import local_frame
-from farelane.sources.price_requests import BATCH_ENDPOINT, SINGLE_ENDPOINT, pricing_requests
+from farelane.session import local_frame, working_tables
+from farelane.sources.price_requests import BATCH_ENDPOINT, SINGLE_ENDPOINT, pricing_requests, refused_records
 from farelane.sources.tables import SCHEMAS
-from farelane.storage.versions import publish
+from farelane.storage.versions import publish, publish_together
 
 
-def answer_single_requests(request_log: DataFrame, model_path: str, output: str) -> DataFrame:
+def answer_single_requests(
+    request_log: DataFrame, model_path: str, output: str, human_dates: bool = False
+) -> DataFrame:
     """Write one JSON answer per single request, errors included, to `output/answers`."""
     model = load_fare_model(request_log.sparkSession, model_path)
-    answers = fares.answer_requests(pricing_requests(request_log, SINGLE_ENDPOINT), model)
+    answers = fares.answer_requests(pricing_requests(request_log, SINGLE_ENDPOINT), model, human_dates)
     shown = answers.select("request_id", "predicted_price", "model_used", "error_code", "missing_fields")
     return publish(shown, f"{output}/answers", "json")
 
 
-def answer_batch_records(request_log: DataFrame, model_path: str, output: str) -> DataFrame:
+def answer_batch_records(
+    request_log: DataFrame, model_path: str, output: str, human_dates: bool = False
+) -> DataFrame:
     """Write the price or error of every record of every batch request to `output/batch_records`."""
     model = load_fare_model(request_log.sparkSession, model_path)
-    answers = fares.answer_requests(pricing_requests(request_log, BATCH_ENDPOINT), model)
+    answers = fares.answer_requests(pricing_requests(request_log, BATCH_ENDPOINT), model, human_dates)
     shown = answers.select("request_id", "record_index", "predicted_price", "error_code", "missing_fields")
     return publish(shown, f"{output}/batch_records")
 
@@ -39,16 +46,38 @@ def respond_to_batches(request_log: DataFrame, model_path: str, output: str) ->
     return publish(responses, f"{output}/responses", "json")
 
 
-def answer_body(spark: SparkSession, model_path: str, body: str) -> DataFrame:
-    """Price one JSON flight record, or an array of them, for example to try out a new model."""
+def answer_body(spark: SparkSession, model_path: str, body: str, human_dates: bool = False) -> DataFrame:
+    """Price one JSON flight record, or an array of them, and name the `faults` of any that is refused."""
     endpoint = BATCH_ENDPOINT if body.lstrip().startswith("[") else SINGLE_ENDPOINT
     request = local_frame(spark, [(0, None, endpoint, body)], SCHEMAS["price_requests"])
-    answers = fares.answer_requests(request, load_fare_model(spark, model_path)).orderBy("record_index")
-    return answers.select("record_index", "predicted_price", "model_used", "error_code", "missing_fields")
-
-
-def score_bookings(flights: DataFrame, model_path: str, output: str) -> DataFrame:
+    faults = F.when(F.col("error_code").isNotNull(), F.col("faults")).alias("faults")
+    return (
+        fares.answer_requests(request, load_fare_model(spark, model_path), human_dates)
+        .join(refused_records(request).select("record_index", "faults"), "record_index", "left")
+        .select("record_index", "predicted_price", "model_used", "error_code", faults)
+        .orderBy("record_index")
+    )
+
+
+def replay_refused(request_log: DataFrame, model_path: str, output: str) -> DataFrame:
+    """Name the faults of every refused record, and price those refused only for a human-written date.
+
+    The tables `recovered` and `refused` are written together to `output/replay`. Returns both as one.
+    """
+    spark = request_log.sparkSession
+    priced = fares.quote(refused_records(pricing_requests(request_log)), load_fare_model(spark, model_path))
+    price = finite("predicted_price").alias("predicted_price")
+    with working_tables(spark) as store:
+        replayed = store(priced.select("request_id", "record_index", "error_code", "faults", price))
+        has_price = F.col("predicted_price").isNotNull()
+        sides = {"recovered": replayed.where(has_price), "refused": replayed.where(~has_price)}
+        written = publish_together(sides, f"{output}/replay")
+    return written["recovered"].union(written["refused"])
+
+
+def score_bookings(flights: DataFrame, model_path: str, output: str, human_dates: bool = False) -> DataFrame:
     """Write every flight with its predicted fare and residual to `output/scored_flights`."""
+    flights = with_human_dates(flights) if human_dates else flights
     scored = fares.price_flights(flights, load_fare_model(flights.sparkSession, model_path))
     return publish(scored.select(*FLIGHT_SUMMARY, "predicted_price", "residual"), f"{output}/scored_flights")
 
@@ -59,15 +88,23 @@ def write_fare_grid(flights: DataFrame, model_path: str, travel_day: datetime.da
     return publish(fares.fare_grid(flights, model, travel_day), f"{output}/fare_grid")
 
 
-def classified_travellers(users: DataFrame, flights: DataFrame, hotels: DataFrame, model_path: str) -> DataFrame:
+def classified_travellers(
+    users: DataFrame, flights: DataFrame, hotels: DataFrame, model_path: str, max_classes: int = MAX_CLASSES
+) -> DataFrame:
     """Every row of `users` with the recorded `gender`, the predicted one and its probability."""
-    classifier = load_classifier(users.sparkSession, model_path)
+    classifier = load_classifier(users.sparkSession, model_path, max_classes)
     scored = classifier.predict(traveller_features(users, flights, hotels), "predicted_gender")
     return scored.select("row_no", "user_code", "gender", "predicted_gender", "top_probability")
 
 
 def classify_travellers(
-    users: DataFrame, flights: DataFrame, hotels: DataFrame, model_path: str, output: str
+    users: DataFrame,
+    flights: DataFrame,
+    hotels: DataFrame,
+    model_path: str,
+    output: str,
+    max_classes: int = MAX_CLASSES,
 ) -> DataFrame:
     """Write every traveller's predicted class to `output/classified_travellers`."""
-    return publish(classified_travellers(users, flights, hotels, model_path), f"{output}/classified_travellers")
+    classified = classified_travellers(users, flights, hotels, model_path, max_classes)
+    return publish(classified, f"{output}/classified_travellers")

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelane.functions.dates import calendar_features, parse_date
+from farelane.functions.dates import calendar_features, format_date, parse_date, parse_free_form_date
 from farelane.functions.numbers import finite
 from farelane.operators.quantiles import SKETCH_ACCURACY, exact_quantiles, value_counts
 
@@ -46,6 +46,13 @@ def with_filled_speed(flights: DataFrame, approximate: bool = False) -> DataFram
     return flights.withColumns({**cleaned, "imputed": speed().isNull(), "distance_per_hour": F.coalesce(speed(), fill)})
 
 
+def with_human_dates(flights: DataFrame) -> DataFrame:
+    """Respell as MM/DD/YYYY the dates that only a free-form reading understands. All others stay as they are."""
+    text = F.col("flight_date").cast("string")
+    recovered = F.when(parse_date(text).isNull(), format_date(parse_free_form_date(text)))
+    return flights.withColumn("flight_date", F.coalesce(recovered, text))
+
+
 def with_flight_features(flights: DataFrame) -> DataFrame:
     """Booked flights with a parsed date, calendar features, route label and filled speed.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions.dates import format_date, parse_any_date, parse_date
-from farelane.jobs import ingestion
+from farelane.jobs import cleaning, ingestion
 from farelane.operators import quality, trips
 from farelane.session import work_folder
 from farelane.sources.tables import BOOKING_TABLES, table, tables
@@ -59,6 +59,11 @@ def parse_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def clean_training_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flight as clean, repaired by reading a human-written date, or quarantined with its faulty columns."""
+    return cleaning.clean_flights(table(spark, data_dir, "flights"), work_folder(spark, "cleaning"))
+
+
 def trip_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each trip cost in flights and hotel stays, and when it took place."""
     return trips.trip_totals(*tables(spark, data_dir, "flights", "hotels"))

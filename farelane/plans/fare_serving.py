@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.jobs import scoring
-from farelane.models import fares
+from farelane.models import fares, monitoring
 from farelane.models.bundle import load_fare_model
 from farelane.models.encoding import FARE_INPUTS, Encoding
+from farelane.models.weight_tables import FareWeights
 from farelane.operators import metrics
 from farelane.operators.flight_features import usable_flights, with_request_features
 from farelane.session import work_folder
@@ -80,6 +81,23 @@ def route_fare_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.write_fare_grid(flights, _model_path(data_dir), QUOTE_DAY, work_folder(spark, "fare-grid"))
 
 
+def replay_refused_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every refused record with its faulty fields, and a fare if only a human-written date stood in the way."""
+    requests = table(spark, data_dir, "price_requests")
+    return scoring.replay_refused(requests, _model_path(data_dir), work_folder(spark, "replay"))
+
+
+def request_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's requests are from the training flights, for each input of the fare model."""
+    return monitoring.input_drift(table(spark, data_dir, "flights"), _records(spark, data_dir))
+
+
+def price_input_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the model's error grows when each of its inputs is shuffled among the flights."""
+    model = FareWeights(table(spark, data_dir, "price_weights"))
+    return monitoring.input_importance(table(spark, data_dir, "flights"), model)
+
+
 def _model_path(data_dir: str) -> str:
     return table_path(data_dir, "price_weights")
 

@@ -6,16 +6,25 @@ import json
 import math
 import random
 import re
+from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
+from farelane.plans import fare_serving, streams
 from farelane.sources.price_requests import REQUIRED_KEYS, request_records
 from tests.awkward_tables import BODIES, BROKEN_BODIES, record
-from tests.support import assert_same_rows, frame, session_settings
+from tests.support import assert_same_rows, frame, session_settings, write_tables
 from tests.test_dates import first_reading
 
 NO_VALUES = (None,) * len(REQUIRED_KEYS)
 
+# A number beyond a double's range under each key, and real strings that spell what Spark turns one into.
+OVERFLOWS = [record(**{key: "#"}).replace('"#"', number) for key in REQUIRED_KEYS for number in ("1e999", "-2E+308")]
+LOOKALIKES = [
+    record(agency="#", extra="%").replace('"#"', text).replace('"%"', "[1e999, -1e999]")
+    for text in ('"Infinity"', '"-Infinity"', r'"Infinity"', r'":\"Infinity"', r'":"Infinity"')
+]
+
 
 def strict_json(text: str | None):
     def refuse(constant: str):
@@ -59,6 +68,8 @@ def test_records_are_those_of_a_strict_json_parser(spark):
     rng = random.Random(3)
     batch = f'[{record()}, 5, "{{x", [], {record(time=2)}]'
     bodies = [(endpoint, body) for endpoint in ("predict", "predict-batch") for body in BODIES + BROKEN_BODIES]
+    bodies += [("predict", body) for body in OVERFLOWS + LOOKALIKES]
+    bodies += [("predict-batch", f"[{', '.join([*OVERFLOWS, '1e999', *LOOKALIKES])}]")]
     bodies += [("predict", corrupted(record(), rng)) for _ in range(3_000)]
     bodies += [("predict-batch", corrupted(batch, rng)) for _ in range(3_000)]
     log = [{"request_id": at, "endpoint": endpoint, "payload": body} for at, (endpoint, body) in enumerate(bodies)]
@@ -74,3 +85,43 @@ def test_one_huge_batch_is_shared_among_tasks(spark):
         records = request_records(frame(spark, "price_requests", log))
         shares = [count for _, count in records.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(shares) == 4_000 and max(shares) < 700
+
+
+def request_log(bodies: list[str | None]) -> list[dict]:
+    endpoints = ["predict-batch" if (body or "").startswith("[") else "predict" for body in bodies]
+    return [
+        {"request_id": at, "received_at": datetime(2024, 12, 20), "endpoint": endpoint, "payload": body}
+        for at, (endpoint, body) in enumerate(zip(endpoints, bodies, strict=True))
+    ]
+
+
+def test_an_overflowing_number_is_refused_in_a_stream_too(spark, tmp_path):
+    data_dir = write_tables(tmp_path, price_requests=request_log([*OVERFLOWS, f"[{','.join(OVERFLOWS)}]"]))
+    answers = streams.stream_score_requests(spark, data_dir).collect()
+    assert [(row.error_code, row.predicted_price) for row in answers] == [("bad_value", None)] * 2 * len(OVERFLOWS)
+
+
+def test_refused_records_name_their_faults_and_free_form_dates_are_priced(spark, tmp_path):
+    many = '{"from": 1e999, "to": null, "flighttype": "x", "agency": "a", "time": 0, "distance": 1e999, "date": "soon"}'
+    typed = record(time="2", distance=0, date="5 March 2024")
+    bodies = [record(), many, typed, f'[{record(date="March 5th, 2024")}, 7, {record()}]', None, "[1"]
+    weights = [{"term": "month", "feature": "month", "center": 1.0, "spread": 3.0, "weight": 100.0}]
+    data_dir = write_tables(tmp_path, price_requests=request_log(bodies), price_weights=weights)
+    all_faults = "from:wrong_type to:null flightType:absent time:zero distance:not_finite date:unreadable".split()
+    assert_same_rows(
+        fare_serving.replay_refused_requests(spark, data_dir),
+        [
+            (1, 0, "missing_fields", all_faults, None),
+            (2, 0, "bad_value", ["time:wrong_type", "date:free_form"], None),
+            (3, 0, "bad_value", ["date:free_form"], 66.67),
+            (3, 1, "not_object", [], None),
+            (4, 0, "invalid_json", [], None),
+            (5, None, "not_array", [], None),
+        ],
+    )
+
+
+def test_human_dates_are_read_only_on_request(spark):
+    log = frame(spark, "price_requests", request_log([record(date="5 Mar 24")]))
+    assert request_records(log).first().error_code == "bad_value"
+    assert request_records(log, human_dates=True).first().flight_date == date(2024, 3, 5)
