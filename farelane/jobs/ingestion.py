@@ -3,32 +3,86 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from farelane.functions.csv_text import csv_records, ends_inside_quotes
 from farelane.operators import profiles, trips
 from farelane.operators.quality import flight_file_verdicts
-from farelane.session import run_together
-from farelane.sources.csv_files import LAYOUTS, land_files, records_from_folder, typed_rows, with_dates_as_text
+from farelane.session import run_together, spread, working_tables
+from farelane.sources.csv_files import (
+    LAYOUTS,
+    STORED,
+    record_outcome,
+    records_from_folder,
+    records_from_texts,
+    texts_from_folder,
+    typed_rows,
+    with_dates_as_text,
+)
 from farelane.sources.tables import BOOKING_TABLES, SCHEMAS, table_path
 from farelane.storage.load_table import LoadTable
-from farelane.storage.versions import Versions, publish
+from farelane.storage.versions import publish, publish_together
 
+_RECORD_COLUMNS = ("file_id", "record_no", "dataset", "outcome")
 
-def import_bookings(spark: SparkSession, csv_dir: str, data_dir: str) -> None:
+
+class UnclosedQuote(ValueError):
+    """A record ends inside a quoted field, so reading on would corrupt it and those after it."""
+
+
+def import_bookings(spark: SparkSession, csv_dir: str, data_dir: str, multiline: bool = False) -> None:
     """Start a data folder from the `users.csv`, `flights.csv` and `hotels.csv` in `csv_dir`.
 
     Each may be a file or a folder of files, with dates in any human spelling. `loaded_at` is the
-    time of the import, and `row_no` rises through each file. The import fails rather than replace
-    a table that exists.
+    time of the import, and `row_no` rises through each file. With `multiline`, quoted fields may
+    span lines, but each file is then read whole by one task. A quote that is not closed stops the
+    import before anything is written. It also fails rather than replace a table that exists.
     """
-    added = {"row_no": F.monotonically_increasing_id(), "loaded_at": F.localtimestamp()}
+    added, imported = {"row_no": F.monotonically_increasing_id(), "loaded_at": F.localtimestamp()}, {}
     for dataset in BOOKING_TABLES:
-        layout = with_dates_as_text(LAYOUTS[dataset])
-        rows = typed_rows(records_from_folder(spark, f"{csv_dir}/{dataset}.csv", layout), layout)
-        rows.withColumns(added).to(StructType.fromDDL(SCHEMAS[dataset])).write.parquet(table_path(data_dir, dataset))
+        path, layout = f"{csv_dir}/{dataset}.csv", with_dates_as_text(LAYOUTS[dataset])
+        if multiline:
+            records = records_from_texts(texts_from_folder(spark, path), layout, csv_records)
+        else:
+            records = records_from_folder(spark, path, layout)
+        if broken := records.where(ends_inside_quotes(F.col("line"))).select(F.left("line", F.lit(80))).first():
+            raise UnclosedQuote(f"{path}: {broken[0]!r} leaves a quote open. Fields that span lines need multiline.")
+        imported[dataset] = typed_rows(records, layout).withColumns(added).to(StructType.fromDDL(SCHEMAS[dataset]))
+    for dataset, rows in imported.items():
+        rows.write.parquet(table_path(data_dir, dataset))
+
+
+def import_deliveries(deliveries: DataFrame, output: str) -> DataFrame:
+    """Import all delivered files at once, keeping quoted line breaks and setting broken records aside.
+
+    The typed `flights`, `hotels` and `users`, and the `quarantine` with each other record's raw text,
+    become one version of `output/bookings`. Every file is parsed on its own. Returns a row per record
+    as read back: its file, `record_no`, `dataset`, `outcome` and, if it was stored, its `text_values`.
+    """
+    spark, is_stored = deliveries.sparkSession, F.col("outcome") == STORED
+
+    def judged(dataset: str) -> DataFrame:
+        texts = spread(deliveries.where(F.col("dataset") == dataset).select("file_id", "csv_text"))
+        records = records_from_texts(texts, LAYOUTS[dataset], csv_records).where("is_data")
+        rows = records.withColumns({"dataset": F.lit(dataset), "outcome": record_outcome()})
+        rows = rows.withColumn("raw_text", F.when(~is_stored, F.col("line")))
+        return typed_rows(rows, LAYOUTS[dataset], "record_no", "dataset", "outcome", "raw_text")
+
+    with working_tables(spark) as store:
+        parsed = dict(zip(LAYOUTS, run_together(spark, [partial(store, judged(name)) for name in LAYOUTS]), strict=True))
+        tables = {name: rows.where(is_stored).drop("dataset", "outcome", "raw_text") for name, rows in parsed.items()}
+        set_aside = [rows.where(~is_stored).select(*_RECORD_COLUMNS, "raw_text") for rows in parsed.values()]
+        written = publish_together(tables | {"quarantine": reduce(DataFrame.union, set_aside)}, f"{output}/bookings")
+
+    listed = written.pop("quarantine").select(*_RECORD_COLUMNS, F.lit(None).cast("array<string>").alias("text_values"))
+    for dataset, rows in written.items():
+        texts = F.array(*[name for name, data_type in rows.dtypes if data_type == "string"])
+        listed = listed.union(rows.select("file_id", "record_no", F.lit(dataset), F.lit(STORED), texts))
+    return listed
 
 
 def load_csv_folder(spark: SparkSession, dataset: str, csv_path: str, output: str) -> DataFrame:
@@ -38,10 +92,13 @@ def load_csv_folder(spark: SparkSession, dataset: str, csv_path: str, output: st
 
 
 def load_deliveries(deliveries: DataFrame, dataset: str, output: str) -> DataFrame:
-    """Land a dataset's deliveries as files under `output/landing`, and load them from there."""
-    spark, texts = deliveries.sparkSession, deliveries.where(F.col("dataset") == dataset)
-    landed = Versions(spark, f"{output}/landing/{dataset}").commit(lambda folder: land_files(texts, folder))
-    return load_csv_folder(spark, dataset, landed, output)
+    """Land a dataset's deliveries under `output/landing`, and load them from there into `output/<dataset>`.
+
+    A landed file holds many deliveries, keyed by `file_id`, so their number follows the bytes.
+    """
+    texts, layout = deliveries.where(F.col("dataset") == dataset).select("file_id", "csv_text"), LAYOUTS[dataset]
+    landed = publish(spread(texts), f"{output}/landing/{dataset}")
+    return publish(typed_rows(records_from_texts(landed, layout), layout), f"{output}/{dataset}")
 
 
 def validate_deliveries(deliveries: DataFrame, output: str) -> DataFrame:
@@ -69,12 +126,12 @@ def quarantined_flights(spark: SparkSession, output: str) -> LoadTable:
 
 def update_hotel_profiles(hotels: DataFrame, load_id: str, output: str) -> None:
     """Merge a load of stays into the travellers' profiles in `output/hotel_profiles`."""
-    _hotel_tallies(hotels.sparkSession, output).apply(load_id, profiles.hotel_tallies(hotels))
+    stored_hotel_tallies(hotels.sparkSession, output).apply(load_id, profiles.hotel_tallies(hotels))
 
 
 def stored_hotel_profiles(spark: SparkSession, output: str) -> DataFrame:
     """Each traveller's profile over all loads merged so far."""
-    return profiles.hotel_profiles(_hotel_tallies(spark, output).read())
+    return profiles.hotel_profiles(stored_hotel_tallies(spark, output).read())
 
 
 def backfill(job: Callable[[DataFrame, str, str], None], bookings: DataFrame, output: str) -> None:
@@ -84,5 +141,5 @@ def backfill(job: Callable[[DataFrame, str, str], None], bookings: DataFrame, ou
         job(bookings.where(year == number), str(number), output)
 
 
-def _hotel_tallies(spark: SparkSession, output: str) -> LoadTable:
+def stored_hotel_tallies(spark: SparkSession, output: str) -> LoadTable:
     return LoadTable(spark, f"{output}/hotel_profiles", profiles.HOTEL_TALLY_SCHEMA, profiles.merge_hotel_tallies)

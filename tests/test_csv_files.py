@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import csv
+import io
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from farelane.jobs.ingestion import import_bookings, load_csv_folder
+from farelane.jobs.ingestion import UnclosedQuote, import_bookings, import_deliveries, load_csv_folder, load_deliveries
 from farelane.operators.profiles import traveller_directory
-from farelane.sources.csv_files import LAYOUTS, records_from_folder, typed_rows
+from farelane.sources.csv_files import LAYOUTS, records_from_folder, records_from_texts, texts_from_folder, typed_rows
 from farelane.sources.tables import table
+from farelane.storage.versions import current_folder
 from tests.awkward_tables import FLIGHT_FILES, FLIGHT_HEADER, FLIGHT_LINE
-from tests.support import assert_same_rows, session_settings, tuples
+from tests.support import assert_same_rows, frame, session_settings, tuples
 
 
 def test_what_a_csv_writer_wrote_is_read_back_whatever_the_column_order(spark, tmp_path, output):
@@ -35,15 +38,20 @@ def test_what_a_csv_writer_wrote_is_read_back_whatever_the_column_order(spark, t
 
 
 def test_files_split_among_tasks_give_the_rows_of_files_read_whole(spark, tmp_path):
-    for number, text in enumerate(filter(None, FLIGHT_FILES)):
+    last_line_ends = [f"{FLIGHT_HEADER}\r\n{FLIGHT_LINE}{end}" for end in ("", "\r", "\r\n\r", "\r\r\n")]
+    for number, text in enumerate([*filter(None, FLIGHT_FILES), *last_line_ends]):
         (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    layout = LAYOUTS["flights"]
+    whole = tuples(typed_rows(records_from_texts(texts_from_folder(spark, str(tmp_path)), layout), layout))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        assert tuples(typed_rows(records_from_folder(spark, str(tmp_path), layout), layout)) == whole
 
-    def rows(whole_file_bytes: int) -> list[tuple]:
-        records = records_from_folder(spark, str(tmp_path), LAYOUTS["flights"], whole_file_bytes)
-        return tuples(typed_rows(records, LAYOUTS["flights"]))
 
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
-        assert rows(whole_file_bytes=80) == rows(whole_file_bytes=10**6)
+def test_landed_files_do_not_multiply_with_the_deliveries(spark, output):
+    deliveries = [{"file_id": at, "dataset": "users", "csv_text": f"code,age\n{at},41\r"} for at in range(500)]
+    loaded = load_deliveries(frame(spark, "csv_files", deliveries), "users", output)
+    assert sorted(loaded.select("file_id", "user_code", "age").collect()) == [(at, at, 41) for at in range(500)]
+    assert len([*Path(output, "landing").rglob("part-*")]) <= spark.sparkContext.defaultParallelism
 
 
 def test_imported_bookings_keep_file_order_and_get_standard_dates(spark, tmp_path, output):
@@ -59,3 +67,33 @@ def test_imported_bookings_keep_file_order_and_get_standard_dates(spark, tmp_pat
     assert all(stay.loaded_at for stay in stays)
     with pytest.raises(AnalysisException, match="already exists"):
         import_bookings(spark, str(tmp_path), output)
+
+
+def test_a_field_that_spans_lines_is_refused_or_read_whole(spark, tmp_path, output):
+    (tmp_path / "users.csv").write_text('code,name,age\n1,"Ann\nLee",30\n2,5" nails,40\n')
+    (tmp_path / "flights.csv").write_text(f"{FLIGHT_HEADER}\n")
+    (tmp_path / "hotels.csv").write_text("place\n")
+    with pytest.raises(UnclosedQuote, match="multiline"):
+        import_bookings(spark, str(tmp_path), output)
+    import_bookings(spark, str(tmp_path), output, multiline=True)
+    assert tuples(table(spark, output, "users").select("age", "user_name")) == [(30, "Ann\nLee"), (40, '5" nails')]
+
+
+def test_imported_deliveries_keep_line_breaks_and_set_broken_records_aside(spark, output):
+    rng, written, header = random.Random(2), io.StringIO(), "code,company,name,gender,age"
+    texts = [["".join(rng.choices('a ,"\r\né', k=rng.randrange(1, 7))) for _ in range(3)] for _ in range(200)]
+    csv.writer(written).writerows([header.split(","), *[[1, *row, 2] for row in texts]])
+    broken = f'﻿{header}\r\n\r\n1,NA,x"y,none,9\r\n2,a,b\n3,a,b,c,4,5\n4,a,"never\nclosed,5\r'
+    files = [("users", written.getvalue()), ("users", broken), ("hotels", "place\nAlda"), ("users", None), ("x", "a\nb")]
+    rows = [{"file_id": at, "dataset": dataset, "csv_text": text} for at, (dataset, text) in enumerate(files)]
+
+    assert sorted(import_deliveries(frame(spark, "csv_files", rows), output).collect()) == [
+        *[(0, number, "users", "stored", row) for number, row in enumerate(texts, 1)],
+        (1, 1, "users", "stored", [None, 'x"y', "none"]),
+        (1, 2, "users", "field_count", None),
+        (1, 3, "users", "field_count", None),
+        (1, 4, "users", "open_quote", None),
+        (2, 1, "hotels", "missing_columns", None),
+    ]
+    quarantine = spark.read.parquet(current_folder(spark, f"{output}/bookings") + "/quarantine")
+    assert sorted(row.raw_text for row in quarantine.collect()) == ["2,a,b", "3,a,b,c,4,5", '4,a,"never\nclosed,5\r', "Alda"]
