@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,18 +10,15 @@ from pyspark.sql import functions as F
 from farelane.session import local_frame
 from farelane.storage.versions import Versions
 
-FAN_IN = 8
-
 
 class LoadTable:
-    """Appends or upserts loads without rewriting the whole table for each of them.
+    """Appends or upserts loads. A load writes only its own rows, as a part of its own.
 
-    A load is committed as a part of its own. `merge` reduces rows to one per key; it must keep the
-    schema and give the same result however its input is grouped, as sums and maxima do. It is
-    applied to each load when writing and across parts when reading. Without it rows accumulate.
+    `merge` reduces rows to one per key; it must keep the schema and give the same result however its
+    input is grouped, as sums and maxima do. It is applied to each load when writing and across parts
+    when reading. Without it rows accumulate. Files are sorted by `sort_by`, so that filters skip most.
 
-    Every 8th load absorbs the 7 parts before it, every 64th the last 63 loads, and so on. After n
-    loads a row has been rewritten O(log n) times and a reader opens O(log n) parts.
+    `compact` folds the parts into one. It commits beside the loads, so it may run while they go on.
     """
 
     def __init__(
@@ -31,35 +27,56 @@ class LoadTable:
         path: str,
         schema: str,
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
     ):
         self._spark = spark
-        self._versions = Versions(spark, path)
+        self._path = path
+        self._loads = Versions(spark, path)
         self._empty = local_frame(spark, [], schema)
         self._merge = merge
-        self._partition_by = partition_by
+        self._sort_by = sort_by
 
     def has(self, load_id: str | int) -> bool:
-        return self._versions.has(str(load_id))
+        return self._loads.has(str(load_id))
 
     def apply(self, load_id: str | int, rows: DataFrame) -> None:
         """Add a load, whole or not at all. A `load_id` that was applied before is ignored."""
-        if self.has(load_id):
-            return
-        number = len(self._versions.committed) + 1
-        absorbed = [part for part in _live_parts(number - 1) if part > number - _span(number)]
-        part = self._merge(reduce(DataFrame.unionByName, map(self._read, absorbed), rows.to(self._empty.schema)))
-        self._versions.commit(part.write.partitionBy(*self._partition_by).parquet, str(load_id))
+        if not self.has(load_id):
+            self._loads.commit(self._sorted(self._merge(rows.to(self._empty.schema))).write.parquet, str(load_id))
 
     def read(self) -> DataFrame:
         """The table as of the last committed load."""
-        parts = [self._read(number) for number in _live_parts(len(self._versions.committed))]
-        if len(parts) > 1:
-            return self._merge(reduce(DataFrame.unionByName, parts))
-        return parts[0] if parts else self._empty
+        return self._rows(self._live_folders())
+
+    def compact(self) -> None:
+        """Fold all loads so far into one part, so that readers open few files and merge nothing."""
+        if len(folders := self._live_folders()) > 1:
+            rows = self._sorted(self._rows(folders).hint("rebalance", *self._sort_by))
+            self._compactions().commit(rows.write.parquet, label=str(len(self._loads.committed)))
+
+    def replaced_folders(self) -> list[str]:
+        """The parts that a compaction has replaced. They may be expired once no reader is older than it."""
+        parts = [version.folder for version in self._loads.committed + self._compactions().committed]
+        live = set(self._live_folders())
+        return [folder for folder in parts if folder not in live]
+
+    def _compactions(self) -> Versions:
+        """Each is labelled with the number of loads that it holds."""
+        return Versions(self._spark, f"{self._path}/compacted")
+
+    def _live_folders(self) -> list[str]:
+        latest = self._compactions().committed[-1:]
+        later_loads = self._loads.committed[int(latest[0].label) if latest else 0 :]
+        return [version.folder for version in latest + later_loads]
 
-    def _read(self, number: int) -> DataFrame:
-        return self._spark.read.schema(self._empty.schema).parquet(self._versions.committed[number - 1].folder)
+    def _rows(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return self._empty
+        rows = self._spark.read.schema(self._empty.schema).parquet(*folders)
+        return self._merge(rows) if len(folders) > 1 else rows
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows
 
 
 class UpsertTable(LoadTable):
@@ -73,17 +90,7 @@ class UpsertTable(LoadTable):
         super().__init__(spark, path, f"{schema}, load_number int", newest)
 
     def apply(self, load_id: str | int, rows: DataFrame) -> None:
-        super().apply(load_id, rows.withColumn("load_number", F.lit(len(self._versions.committed))))
+        super().apply(load_id, rows.withColumn("load_number", F.lit(len(self._loads.committed))))
 
     def read(self) -> DataFrame:
         return super().read().drop("load_number")
-
-
-def _span(number: int) -> int:
-    """How many loads part `number` holds: the largest power of `FAN_IN` that divides it."""
-    return 1 if number % FAN_IN else FAN_IN * _span(number // FAN_IN)
-
-
-def _live_parts(loads: int) -> list[int]:
-    """The parts that together hold the first `loads` loads."""
-    return [*_live_parts(loads - _span(loads)), loads] if loads else []

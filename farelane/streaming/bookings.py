@@ -40,17 +40,29 @@ def stored_profiles(spark: SparkSession, output: str) -> UpsertTable:
     return UpsertTable(spark, f"{output}/flight_profiles", schema, ["user_code"])
 
 
+def accepted_flights(spark: SparkSession, output: str) -> LoadTable:
+    schema = (
+        "file_id bigint, travel_code bigint, user_code bigint, origin string, destination string, "
+        "flight_type string, price double, flight_hours double, distance_km double, agency string, flight_date date"
+    )
+    return LoadTable(spark, f"{output}/flights", schema)
+
+
+def quarantined_files(spark: SparkSession, output: str) -> LoadTable:
+    return LoadTable(spark, f"{output}/quarantine", "file_id bigint, verdict string, csv_text string")
+
+
+def file_verdicts(spark: SparkSession, output: str) -> LoadTable:
+    return LoadTable(spark, f"{output}/verdicts", "file_id bigint, verdict string")
+
+
 class FlightStore:
     """The typed `flights` of accepted files, the `quarantine` of rejected ones, and all `verdicts`."""
 
     def __init__(self, spark: SparkSession, output: str):
-        typed_flights = (
-            "file_id bigint, travel_code bigint, user_code bigint, origin string, destination string, "
-            "flight_type string, price double, flight_hours double, distance_km double, agency string, flight_date date"
-        )
-        self.flights = LoadTable(spark, f"{output}/flights", typed_flights)
-        self.quarantine = LoadTable(spark, f"{output}/quarantine", "file_id bigint, verdict string, csv_text string")
-        self.verdicts = LoadTable(spark, f"{output}/verdicts", "file_id bigint, verdict string")
+        self.flights = accepted_flights(spark, output)
+        self.quarantine = quarantined_files(spark, output)
+        self.verdicts = file_verdicts(spark, output)
 
     def admit(self, deliveries: DataFrame, batch_id: int) -> None:
         """Validate the files, then store each of them whole or set it aside."""

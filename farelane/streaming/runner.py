@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -54,8 +54,7 @@ def start_once_per_request(
     No watermark could bound that, so the ids are kept in a table rather than in Spark's state. A
     repeat has the `received_at` of its original, so a batch reads only the days that it mentions.
     """
-    schema = "request_id bigint, received_on string"
-    handled = LoadTable(requests.sparkSession, f"{output}/handled", schema, partition_by=["received_on"])
+    handled = handled_requests(requests.sparkSession, output)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         received_on = F.col("received_at").cast("date").cast("string")
@@ -68,3 +67,7 @@ def start_once_per_request(
         handled.apply(batch_id, fresh.select("request_id", received_on.alias("received_on")).hint("rebalance"))
 
     return start(requests, output, on_batch, interval)
+
+
+def handled_requests(spark: SparkSession, output: str) -> LoadTable:
+    return LoadTable(spark, f"{output}/handled", "request_id bigint, received_on string", sort_by=["received_on"])

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from farelane.session import local_frame, shared_folder, work_folder
+from farelane.session import local_frame, shared_folder, work_folder, working_tables
 from farelane.sources.tables import read_parquet
-from farelane.storage import load_table
 from farelane.storage.load_table import LoadTable, UpsertTable
 from farelane.storage.versions import Versions, publish
 from tests.support import tuples
@@ -44,20 +45,44 @@ def test_a_failed_load_leaves_no_trace_and_can_be_applied_again(spark, output):
     assert tuples(LoadTable(spark, output, "id bigint").read()) == [(0,), (0,), (1,)]
 
 
-def test_compacting_parts_never_changes_the_table(spark, output, monkeypatch):
-    monkeypatch.setattr(load_table, "FAN_IN", 2)
+def test_compacting_parts_never_changes_the_table(spark, output):
     schema, latest, every_row = "key int, load int", {}, []
     upserts, appends = UpsertTable(spark, f"{output}/a", schema, ["key"]), LoadTable(spark, f"{output}/b", schema)
     for load in range(6):
         rows = [(key, load) for key in (load % 3, 10 + load, None)]
         for table in (upserts, appends):
             table.apply(load, local_frame(spark, rows, schema))
+            if load % 3 == 1:
+                table.compact()
         latest.update(rows)
         every_row += rows
         assert tuples(upserts.read()) == tuples(list(latest.items()))
         assert tuples(appends.read()) == tuples(every_row)
 
 
+def test_a_load_writes_only_its_own_rows_and_compaction_replaces_them(spark, output):
+    writer = LoadTable(spark, output, "id bigint")
+    for load in range(9):
+        writer.apply(load, spark.range(load, load + 1, numPartitions=1))
+    parts = [version.folder for version in Versions(spark, output).committed]
+    assert spark.read.parquet(*parts).count() == 9 and writer.replaced_folders() == []
+
+    LoadTable(spark, output, "id bigint").compact()
+    for load in (8, 9):
+        writer.apply(load, spark.range(load, load + 1))
+    assert writer.replaced_folders() == parts
+    assert not any(part in file for part in parts for file in writer.read().inputFiles())
+    assert tuples(writer.read()) == [(load,) for load in range(10)]
+
+
+def test_working_tables_are_removed_even_if_the_work_fails(spark):
+    with pytest.raises(ZeroDivisionError), working_tables(spark) as store:
+        file = Path(urlparse(store(spark.range(3)).inputFiles()[0]).path)
+        assert file.exists()
+        raise ZeroDivisionError
+    assert not file.parents[1].exists() and file.parents[2].exists()
+
+
 def fake_session(master: str, settings: dict[str, str]):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     return SimpleNamespace(sparkContext=context, conf=settings)
