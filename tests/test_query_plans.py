@@ -5,10 +5,16 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from farelane.jobs.recommending import build_state
+from farelane.models import least_squares
+from farelane.models.encoding import FARE_INPUTS
+from farelane.models.training_set import TrainingSet
+from farelane.operators.flight_features import usable_flights
 from farelane.plans import bookings, dashboard, fare_serving, fare_training, history, recommendations, travellers
 from farelane.recommender.scoring import Recommender
+from farelane.sources.csv_files import LAYOUTS, records_from_texts, typed_rows
 from farelane.sources.tables import table
 from tests.support import physical_plan, session_settings
 
@@ -50,3 +56,25 @@ def test_a_few_requests_do_not_shuffle_the_whole_recommender_state(spark, small_
     with session_settings(spark, NO_AUTOMATIC_BROADCASTS):
         plan = physical_plan(recommender.answer(table(spark, small_dir, "place_requests")))
     assert plan.count("BroadcastHashJoin LeftSemi") == 2
+
+
+def test_recommending_to_everyone_shuffles_each_history_once(spark, small_dir, output):
+    recommender = Recommender(build_state(table(spark, small_dir, "hotels"), output))
+    with session_settings(spark, NO_AUTOMATIC_BROADCASTS):
+        steps = operators(physical_plan(recommender.recommend(table(spark, small_dir, "users"))))
+    assert steps.count("Exchange") == 2 and not any("Join" in step or step == "Generate" for step in steps)
+
+
+def test_typing_delivered_files_needs_no_shuffle(spark, small_dir):
+    layout = LAYOUTS["flights"]
+    plan = physical_plan(typed_rows(records_from_texts(table(spark, small_dir, "csv_files"), layout), layout))
+    assert not re.search("Exchange|Python|Arrow", plan)
+
+
+def test_the_layout_and_the_least_squares_sums_take_one_scan_each(spark, small_dir):
+    rows_read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: rows_read.add(1) is None, "boolean").asNondeterministic()
+    training = TrainingSet.of(usable_flights(table(spark, small_dir, "flights")).where(counted()), FARE_INPUTS, "price")
+    assert rows_read.value == training.size
+    least_squares.fit(training)
+    assert rows_read.value == 2 * training.size
