@@ -7,8 +7,8 @@
    occurs. All occurrences of a string thus meet in one block, whose text is highly repetitive.
 3. Tasks put their blocks' suffixes in order from the suffix arrays of dictionary and parse
    (`prefix_free`). Equal strings are neighbours there, and are compared byte by byte.
-4. A block too large for one task is cut into parts. Each reports a 64-bit fingerprint for each of
-   its distinct strings, and an aggregate finds those that several parts have.
+4. A block too large for one task is cut into parts. These exchange 64-bit fingerprints of their
+   distinct strings, bundled in stripes of a part's size, to find those that several parts have.
 """
 
 from __future__ import annotations
@@ -35,6 +35,10 @@ _BLOCK_BYTES = 4096
 _LONGEST_STRETCH = 64 * 1024
 _PARSED_BYTES = 256 * 1024
 
+_SPANS = "spans array<struct<id:bigint,start:int,stop:int>>"
+_TILE_RESULT = f"{_SPANS}, block bigint, bundles array<struct<stripe:bigint,strings:binary>>"
+_STRING = np.dtype([("fingerprint", "<i8"), ("id", "<i8"), ("start", "<i4")])
+
 
 def drop_repeated_passages(documents: DataFrame, min_bytes: int = 400) -> DataFrame:
     """`documents` with the `repeated_passages` cut out of `text`, and a character that a cut splits as well.
@@ -79,11 +83,10 @@ def _with_spans(documents: DataFrame, min_bytes: int) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("bigint").alias("id"), content.alias("bytes"))
     with working_tables(documents.sparkSession) as store:
         tiles = _tiles(texts, store(_stretches(texts, min_bytes, store)), store)
-        schema = "id bigint, start int, stop int, block bigint, fingerprint bigint"
-        found = store(map_groups(tiles, ["tile", "block"], partial(_repeats, min_bytes), schema))
-        is_sure = F.col("fingerprint").isNull()
-        across_parts = in_groups(found.where(~is_sure), ["block", "fingerprint"], store)
-        spans = _merged(found.where(is_sure).unionByName(across_parts))
+        found = store(map_groups(tiles, ["tile", "block"], partial(_sort_tile, min_bytes), _TILE_RESULT))
+        bundles = found.select("block", F.inline("bundles"))
+        across_parts = map_groups(bundles, ["block", "stripe"], partial(_match_stripe, min_bytes), _SPANS)
+        spans = _merged(found.select("spans").union(across_parts).select(F.inline("spans")))
         removed = F.array_sort(F.collect_list(F.struct("start", "stop")))
         spans = materialize_table(spans.groupBy("id").agg(removed.alias("removed")))
     rows = attach(documents, "doc_id", hashed(spans))
@@ -122,13 +125,13 @@ def _stretches(texts: DataFrame, min_bytes: int, store: Store) -> DataFrame:
 
 
 def _tiles(texts: DataFrame, stretches: DataFrame, store: Store) -> DataFrame:
-    """The bytes of the stretches by `(tile, block)`. Small blocks share tiles, in which `block` is null."""
+    """The bytes of the stretches by `(tile, block)`. Small blocks share tiles, without `block` or `parts`."""
     tiles = math.ceil((stretches.agg(F.sum("length")).first()[0] or 1) / TILE_BYTES)
     sizes = F.count("*").alias("count"), F.ceil(F.sum("length") / TILE_BYTES).alias("parts")
     large = store(stretches.groupBy("block").agg(*sizes).where(F.col("parts") > 1))
     is_large = F.col("parts").isNotNull()
     tile = F.when(is_large, bucket(F.col("parts"), "id", "start")).otherwise(bucket(tiles, "block"))
-    stretch = F.struct(tile.alias("tile"), F.when(is_large, F.col("block")).alias("block"), "start", "length")
+    stretch = F.struct(tile.alias("tile"), F.when(is_large, F.col("block")).alias("block"), "parts", "start", "length")
     placed = salted_join(stretches, ["block"], large.drop("count"), sizes=large)
     wanted = texts.join(hashed(placed.groupBy("id").agg(F.collect_list(stretch).alias("stretches"))), "id")
 
@@ -159,26 +162,38 @@ def _parse(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
             yield [ids, starts[used] - origins, stops[used] - origins, phrases.view(np.int64)]
 
 
-def _repeats(min_bytes: int, tile: pa.Table) -> list:
-    """The spans that repeat within a tile and, if it is part of a block, one span of each distinct string."""
+def _sort_tile(min_bytes: int, tile: pa.Table) -> list:
+    """One row: the spans that repeat within a tile and, if it is part of a block, its distinct strings."""
     data, offsets = bytes_of(tile["text"])
-    positions = ranges(offsets[:-1], np.diff(offsets) - min_bytes + 1)
+    counts = np.diff(offsets) - min_bytes + 1
+    positions = ranges(offsets[:-1], counts)
     order = prefix_free.suffix_order(data, positions)
     matches = prefix_free.matches_previous(data, positions, order, min_bytes)
 
+    ids, starts = np.repeat(tile["id"].to_numpy(), counts), ranges(tile["start"].to_numpy(), counts)
     is_repeated = np.zeros(len(positions), bool)
     is_repeated[order] = matches | np.append(matches[1:], False)
-    repeated = positions[is_repeated]
-    opens = changes(repeated - np.arange(len(repeated)))
-    firsts, lasts = repeated[opens], repeated[np.roll(opens, -1)]
-
-    block = tile["block"][0].as_py()
-    distinct = positions[:0] if block is None else np.sort(positions[order[~matches]])
-    fingerprints = pa.array(hash_spans(data, distinct, np.full(len(distinct), min_bytes)).view(np.int64))
-    fingerprints = pa.concat_arrays([pa.nulls(len(firsts), pa.int64()), fingerprints])
-
-    firsts, lasts = np.append(firsts, distinct), np.append(lasts, distinct)
-    rows = np.searchsorted(offsets, firsts, "right") - 1
-    shift = tile["start"].to_numpy()[rows] - offsets[rows]
-    blocks = np.full(len(rows), block or 0)
-    return [tile["id"].to_numpy()[rows], firsts + shift, lasts + shift + min_bytes, blocks, fingerprints]
+    spans, bundles = _spans(ids[is_repeated], starts[is_repeated], min_bytes), []
+    if parts := tile["parts"][0].as_py():
+        distinct = np.sort(order[~matches])
+        fingerprints = hash_spans(data, positions[distinct], np.full(len(distinct), min_bytes)).view(np.int64)
+        strings = np.rec.fromarrays([fingerprints, ids[distinct], starts[distinct]], _STRING)
+        strings = strings[np.argsort(fingerprints % parts)]
+        stripes, firsts = np.unique(strings.fingerprint % parts, return_index=True)
+        bundles = [(stripe, own.tobytes()) for stripe, own in zip(stripes, np.split(strings, firsts[1:]), strict=True)]
+    return [spans, [tile["block"][0].as_py()], [bundles]]
+
+
+def _match_stripe(min_bytes: int, bundles: pa.Table) -> list:
+    """One row: the spans of the strings that more than one part of a block has reported."""
+    strings = bytes_of(bundles["strings"])[0].view(_STRING)
+    _, kinds, reports = np.unique(strings["fingerprint"], return_inverse=True, return_counts=True)
+    repeated = np.sort(strings[reports[kinds] > 1], order=["id", "start"])
+    return [_spans(repeated["id"], repeated["start"], min_bytes)]
+
+
+def _spans(ids: np.ndarray, starts: np.ndarray, min_bytes: int) -> pa.Array:
+    """One list of the spans that strings cover, with those that follow each other byte by byte joined."""
+    opens = changes(ids) | changes(starts - np.arange(len(starts)))
+    bounds = [ids[opens], starts[opens], starts[np.roll(opens, -1)] + min_bytes]
+    return pa.ListArray.from_arrays([0, opens.sum()], pa.StructArray.from_arrays(bounds, ["id", "start", "stop"]))
