@@ -7,6 +7,7 @@ with the least room. When none has room and too many are open, the fullest is cl
 from __future__ import annotations
 
 import math
+import os
 from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -143,6 +144,8 @@ class _Encoder:
     """The ids of a `tokenizers` file. If it drops white space, each distinct word is tokenized only once."""
 
     def __init__(self, path: str):
+        # A task has one core, so a pool of threads would only cost time and memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
