@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +18,8 @@ from farelane.session import Store, ship_library
 # Tasks take texts in slices of this size, whatever size of Arrow batch the session sets.
 SLICE_BYTES = 4 * 1024 * 1024
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def one_row_per_id(rows: DataFrame, id_column: str, content: str) -> DataFrame:
     """Make the id a key: rows without one go, and of rows that share one, that with the greatest content stays.
@@ -72,11 +74,18 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
     return slices(pc.binary_length(texts).fill_null(0).to_numpy(), SLICE_BYTES)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library to the Python workers, and have texts reach them in small batches unless a size is set."""
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(2 * SLICE_BYTES - SLICE_BYTES // 8))
+
+
 def with_computed(
     rows: DataFrame, name: str, source: Column, compute: Callable[[pa.Array], pa.Array], data_type: str
 ) -> DataFrame:
     """Add or replace column `name`, which `compute` makes from the `text_slices` of another."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
@@ -90,14 +99,14 @@ def map_partitions(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str
 ) -> DataFrame:
     """`mapInArrow` for a function that yields plain columns in the order of `schema`."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return rows.mapInArrow(lambda batches: (_batch(columns, fields) for columns in compute(batches)), schema)
 
 
 def map_groups(rows: DataFrame, key: Sequence[str], compute: Callable[[pa.Table], Sequence], schema: str) -> DataFrame:
     """`applyInArrow` for a function that returns plain columns. The caller bounds the size of the groups."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
     groups = for_heavy_work(rows, key).groupBy(*key)
     return groups.applyInArrow(lambda group: pa.Table.from_batches([_batch(compute(group), fields)]), schema)

@@ -16,10 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelane.llm.arrays import offsets_of, ranges
-from farelane.llm.frames import bucket, for_heavy_work, map_groups
+from farelane.llm.frames import bucket, for_heavy_work, map_groups, prepare_workers
 from farelane.llm.pruned_graph import NO_NODE, GraphShape, PrunedGraph
 from farelane.llm.vectors import keyed_vectors, lists_of, matrix, power_of_two_near, usable
-from farelane.session import ship_library
 
 # A task searches one shard for about this many queries.
 BLOCK_QUERIES = 8192
@@ -71,7 +70,7 @@ class VectorIndex:
         return pairs.agg(F.coalesce(F.try_divide(F.count("rank"), F.count("*")), F.lit(1.0))).first()[0]
 
     def _nearest(self, queries: DataFrame, k: int, beam: int | None) -> DataFrame:
-        ship_library(queries.sparkSession)
+        prepare_workers(queries.sparkSession)
         blocks = max(1, math.ceil(queries.count() / BLOCK_QUERIES))
         last_shard = self.nodes.agg(F.max("shard")).first()[0] or 0
         asked = usable(keyed_vectors(queries)).withColumn("block", bucket(blocks, "id"))
