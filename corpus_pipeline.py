@@ -10,7 +10,7 @@ a stage leaves without any text goes too. An empty table gives an empty result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.llm import packing
@@ -25,8 +25,11 @@ from farelane.session import materialize_table, spread, working_tables
 # A language must be likelier than all others together.
 MIN_LANGUAGE_SCORE = 0.5
 
-# Fifty words take at least this much, even if they are short.
-MIN_PASSAGE_BYTES = 200
+# Repeats are found from a length that even fifty short words reach. One is cut if it has more words
+# than that, or is long in a script without spaces. Shorter quotations stay.
+MIN_REPEAT_BYTES = 200
+PASSAGE_WORDS = 50
+PASSAGE_BYTES = 400
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +51,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every long passage that still occurs more than once."""
-    return _with_text_left(drop_repeated_passages(docs, MIN_PASSAGE_BYTES))
+    return _with_text_left(drop_repeated_passages(docs, MIN_REPEAT_BYTES, only_if=_is_long))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,6 +79,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize_table(last_stage(spark, docs, sf_dir))
 
 
+def _is_long(passage: Column) -> Column:
+    words = F.regexp_count(passage.cast("string"), F.lit(r"\S+"))
+    return (F.length(passage) >= PASSAGE_BYTES) | (words > PASSAGE_WORDS)
+
+
 def _with_text_left(docs: DataFrame) -> DataFrame:
     """The documents that are not blank, with `n_chars` brought up to date."""
     docs = docs.where(F.col("text").rlike(r"\S"))

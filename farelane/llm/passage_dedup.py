@@ -14,7 +14,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -40,13 +40,19 @@ _TILE_RESULT = f"{_SPANS}, block bigint, bundles array<struct<stripe:bigint,stri
 _STRING = np.dtype([("fingerprint", "<i8"), ("id", "<i8"), ("start", "<i4")])
 
 
-def drop_repeated_passages(documents: DataFrame, min_bytes: int = 400) -> DataFrame:
+def drop_repeated_passages(
+    documents: DataFrame, min_bytes: int = 400, only_if: Callable[[Column], Column] | None = None
+) -> DataFrame:
     """`documents` with the `repeated_passages` cut out of `text`, and a character that a cut splits as well.
 
-    A null text stays null, and one that is all repeats becomes empty. Other columns are kept.
+    `only_if` is a further condition on the bytes of each whole passage. A null text stays null, and
+    one that is all repeats becomes empty. Other columns are kept.
     """
     rows = documents.select("doc_id", "text", F.struct("*").alias("row"))
     rows = _with_spans(rows, min_bytes)
+    if only_if:
+        passages = F.filter("removed", lambda span: only_if(F.substr("bytes", span.start + 1, span.stop - span.start)))
+        rows = rows.withColumn("removed", passages)
 
     def outward(position: Column, step: int) -> Column:
         def inside(steps: int) -> Column:

@@ -14,6 +14,7 @@ SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint
 
 RNG = random.Random(14)
 STORY, PASSAGE, FOOTER = prose(RNG, 300), prose(RNG, 51), "Follow us for more of these stories."
+QUOTATION = prose(RNG, 45)
 OWN = [prose(RNG, 60) for _ in range(4)]
 TEXTS = {
     1: None,
@@ -25,7 +26,8 @@ TEXTS = {
     7: reworded(RNG, STORY, 3),
     8: f"{OWN[2]}({PASSAGE})",
     9: f"[{PASSAGE}]{OWN[3]}",
-    10: prose(RNG, 20_000),
+    10: f"{prose(RNG, 60)} {QUOTATION}",
+    11: f"{QUOTATION} {prose(RNG, 20_000)}",
 }
 
 
