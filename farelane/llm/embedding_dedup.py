@@ -135,7 +135,7 @@ def _search(points: DataFrame, centres: dict[int, np.ndarray], settings: DedupSe
         F.collect_list(F.struct("cluster", "parts", "is_entry")).alias("shards"),
     )
     nodes = points.join(united, "id").select("*", F.inline("shards")).drop("shards")
-    nodes = nodes.select("*", _part().alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("partner"))
+    nodes = nodes.withColumn("part", _part()).withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     tiles = nodes.withColumns({"low": F.least("part", "partner"), "high": F.greatest("part", "partner")})
     tile = ["dimensions", "cluster", "low", "high"]
     return map_groups(tiles, tile, partial(_search_tile, settings), "id bigint, links bigint, other bigint")

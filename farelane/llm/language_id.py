@@ -66,7 +66,8 @@ class LanguageModel:
         with working_tables(spark) as store:
             sample = _sample(labelled, totals, texts_per_language)
             words = map_partitions(sample, _count_words, "language int, word string, count bigint")
-            words = store(for_heavy_work(words, ["word"]).groupBy("language", "word").agg(F.sum("count").alias("count")))
+            by_word = for_heavy_work(words, ["word"]).groupBy("language", "word")
+            words = store(by_word.agg(F.sum("count").alias("count")))
             for _ in range(iterations):
                 expect = partial(_expected_counts, vocabulary_path, probabilities)
                 found = map_partitions(words, expect, "piece int, language int, uses double")

@@ -24,7 +24,8 @@ from farelane.llm.vectors import keyed_vectors, lists_of, matrix, power_of_two_n
 BLOCK_QUERIES = 8192
 
 _NODE_SCHEMA = (
-    "dimensions int, shard bigint, node int, ids array<bigint>, vector array<double>, edges array<int>, is_entry boolean"
+    "dimensions int, shard bigint, node int, ids array<bigint>, "
+    "vector array<double>, edges array<int>, is_entry boolean"
 )
 _FINDS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 _QUERIES_AT_ONCE = 256
@@ -66,7 +67,8 @@ class VectorIndex:
 
     def recall(self, queries: DataFrame, k: int = 10, beam: int = 192) -> float:
         """The share of the true neighbours, by brute force in blocks, that `search` finds; 1 if there are none."""
-        pairs = self._nearest(queries, k, None).drop("rank").join(self.search(queries, k, beam), _FINDS.names[:2], "left")
+        true, found = self._nearest(queries, k, None).drop("rank"), self.search(queries, k, beam)
+        pairs = true.join(found, ["query_id", "vec_id"], "left")
         return pairs.agg(F.coalesce(F.try_divide(F.count("rank"), F.count("*")), F.lit(1.0))).first()[0]
 
     def _nearest(self, queries: DataFrame, k: int, beam: int | None) -> DataFrame:

@@ -57,7 +57,8 @@ def pack(
     pieces = pieces.drop("sequence_id", "offset")
     lanes = max(1, math.ceil((pieces.count() if expected_pieces is None else expected_pieces) / LANE_PIECES))
     rows = pieces.select(bucket(lanes, "doc_id", "piece", "length").alias("lane"), F.struct("*").alias("row"))
-    queued = rows.repartition(lanes, "lane").sortWithinPartitions("lane", F.desc("row.length"), "row.doc_id", "row.piece")
+    order = ["lane", F.desc("row.length"), "row.doc_id", "row.piece"]
+    queued = rows.repartition(lanes, "lane").sortWithinPartitions(order)
     schema = f"{pieces.schema.toNullable().toDDL()}, sequence_id bigint, offset bigint"
     return map_partitions(queued, partial(_pack_lanes, lanes, capacity, open_bins), schema)
 

@@ -181,7 +181,8 @@ class _Merges:
             crosses, left_first = (across > next_left) & (across >= next_right), next_left >= next_right
             apart[todo[crosses]] = False
             going = ~crosses & (np.maximum(next_left, next_right) > -np.inf)
-            todo, left_step, right_step = todo[going], (left_step + left_first)[going], (right_step + ~left_first)[going]
+            left_step, right_step = (left_step + left_first)[going], (right_step + ~left_first)[going]
+            todo = todo[going]
         return apart
 
 

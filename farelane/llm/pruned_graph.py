@@ -11,8 +11,6 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from farelane.llm.arrays import ranges
-
 NO_NODE = -1
 
 _LOT = 256
@@ -34,7 +32,7 @@ class GraphShape:
 
 @dataclass
 class PrunedGraph:
-    """`edges[node]` is padded with NO_NODE. Every node can be reached from the `entries`, the first being the medoid."""
+    """`edges[node]` is padded with NO_NODE. The `entries` include the medoid, and lead to every node."""
 
     points: np.ndarray
     edges: np.ndarray
@@ -134,7 +132,7 @@ class PrunedGraph:
         sources, targets = np.repeat(lot, is_edge.sum(axis=1)), self.edges[lot][is_edge]
         nodes, counts = np.unique(targets, return_counts=True)
         offers = np.full((len(nodes), counts.max(initial=0)), NO_NODE, np.int32)
-        offers[np.repeat(np.arange(len(nodes)), counts), ranges(0, counts)] = sources[np.argsort(targets, kind="stable")]
+        offers[np.arange(offers.shape[1]) < counts[:, None]] = sources[np.argsort(targets, kind="stable")]
         options = packed_rows(np.hstack([self.edges[nodes], offers]))
         overfull = (options[:, self.edges.shape[1] :] != NO_NODE).any(axis=1)
         self._set_edges(nodes[~overfull], options[~overfull])

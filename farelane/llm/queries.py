@@ -124,3 +124,17 @@ def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+QUERIES = (
+    nearest_vectors,
+    similar_documents,
+    document_languages,
+    archived_pages,
+    similar_vectors,
+    document_shards,
+    documents_without_repeated_lines,
+    document_pieces,
+    packed_documents,
+    repeated_passage_report,
+)

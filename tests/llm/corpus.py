@@ -8,6 +8,8 @@ from collections import Counter
 from collections.abc import Iterable, Mapping
 from itertools import combinations, groupby
 
+import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,6 +52,13 @@ def stored_column(data_dir: str, table: str, key: str, value: str) -> dict:
     return dict(zip(rows[key].to_pylist(), rows[value].to_pylist(), strict=True))
 
 
+def corpus_sql(statement: str, data_dir: str) -> pa.Table:
+    with duckdb.connect() as connection:
+        for name in ("documents", "pages"):
+            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        return pa.table(connection.sql(statement))
+
+
 def by_key(rows: DataFrame) -> dict:
     """The other columns of each row by its first, which must be unique."""
     listed = [tuple(row.values()) for row in rows.toArrow().to_pylist()]

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from farelane.llm import jaccard_join, queries
+from farelane.llm import jaccard_join, queries, queries_sql
 from farelane.llm.arrays import mix
 from farelane.llm.jaccard_join import drop_similar, similar_groups
 from farelane.llm.signature_tree import SignatureTree
@@ -16,6 +16,7 @@ from farelane.session import local_frame
 from tests.llm.corpus import (
     ODD_TEXTS,
     by_key,
+    corpus_sql,
     documents,
     prose,
     reworded,
@@ -23,7 +24,7 @@ from tests.llm.corpus import (
     smallest_reachable,
     stored_column,
 )
-from tests.support import as_if_large, tuples
+from tests.support import as_if_large, assert_same_rows, tuples
 
 
 def tree_of(sets: list[set]) -> SignatureTree:
@@ -95,4 +96,6 @@ def test_no_documents(spark):
 
 def test_the_query_equals_all_pairs(spark, small_dir):
     expected = similar_groups_by_all_pairs(stored_column(small_dir, "documents", "doc_id", "text"))
-    assert by_key(queries.similar_documents(spark, small_dir)) == expected
+    groups = queries.similar_documents(spark, small_dir)
+    assert by_key(groups) == expected
+    assert_same_rows(groups, corpus_sql(queries_sql.SIMILAR_DOCUMENTS, small_dir))

@@ -98,6 +98,7 @@ def test_a_saved_model_scores_the_same(spark, model, piece_model, output):
 
 
 def test_the_query_is_right_on_held_out_documents(spark, medium_dir):
-    truth, found = stored_column(medium_dir, "documents", "doc_id", "lang"), by_key(queries.document_languages(spark, medium_dir))
+    truth = stored_column(medium_dir, "documents", "doc_id", "lang")
+    found = by_key(queries.document_languages(spark, medium_dir))
     assert {key: row[0] for key, row in found.items()} == {key: zlib.crc32(b"%d" % key) % 5 == 0 for key in truth}
     assert np.mean([language == truth[key] for key, (held_out, language, _) in found.items() if held_out]) >= 0.97

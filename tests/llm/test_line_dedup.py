@@ -67,7 +67,7 @@ def test_dropping_keeps_all_columns_and_one_row_per_id(spark):
     rows = [(2, "All rights reserved!\n\nown", "a", 1), (1, "All rights reserved.", "b", 2), (3, None, None, 3)]
     rows += [(1, "All rights reserved.", "b", 2), (None, "no id", "c", 4), (4, "own", "d", 5)]
     kept = drop_repeated_lines(local_frame(spark, rows, "doc_id bigint, text string, lines string, removed_lines int"))
-    assert tuples(kept) == [(1, "All rights reserved.", "b", 2), (2, "\nown", "a", 1), (3, None, None, 3), (4, "", "d", 5)]
+    assert tuples(kept) == [rows[1], (2, "\nown", "a", 1), (3, None, None, 3), (4, "", "d", 5)]
 
 
 def test_no_documents(spark):

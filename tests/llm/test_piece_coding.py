@@ -64,5 +64,6 @@ def test_no_documents(spark, piece_model):
 
 
 def test_the_query_gives_the_ids_of_sentencepiece(spark, small_dir, library):
-    encoded = {key: library.encode(text) for key, text in stored_column(small_dir, "documents", "doc_id", "text").items()}
-    assert by_key(queries.document_pieces(spark, small_dir)) == {key: (len(ids), ids, True) for key, ids in encoded.items()}
+    texts = stored_column(small_dir, "documents", "doc_id", "text")
+    expected = {key: (len(ids), ids, True) for key, ids in zip(texts, library.encode([*texts.values()]), strict=True)}
+    assert by_key(queries.document_pieces(spark, small_dir)) == expected

@@ -16,7 +16,8 @@ from tests.support import physical_plan
 
 def records_of(spark, rows) -> Records:
     table = local_frame(spark, rows, "id bigint, key string, size bigint")
-    return Records(table.withColumns({"shard": F.lit("old"), "row": F.lit(7)}), F.col("key"), F.col("size"), F.col("id"))
+    clashing = table.withColumns({"shard": F.lit("old"), "row": F.lit(7)})
+    return Records(clashing, F.col("key"), F.col("size"), F.col("id"))
 
 
 def loads(placed: list) -> Counter:
@@ -93,7 +94,8 @@ def test_the_query_sizes_odd_texts_without_python(spark, small_dir, tmp_path):
     documents(spark, texts.items()).write.parquet(str(tmp_path / "documents.parquet"))
     result = queries.document_shards(spark, str(tmp_path))
     placed, encoded = result.collect(), {key: (text or "").encode() for key, text in texts.items()}
-    assert sorted(row[:4] for row in placed) == [(k, len(v) + 1, zlib.crc32(v), "bytes") for k, v in sorted(encoded.items())]
+    expected = [(key, len(data) + 1, zlib.crc32(data), "bytes") for key, data in encoded.items()]
+    assert sorted(row[:4] for row in placed) == sorted(expected)
     assert max(loads(placed).values()) < 1.02 * min(loads(placed).values())
     assert_gapless([(row.shard, row.slot) for row in placed])
     assert not any(word in physical_plan(result) for word in ("Python", "Arrow", "ExistingRDD", "SinglePartition"))

@@ -11,10 +11,12 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from farelane.llm import queries, warc, warc_format
+from farelane.llm import queries_sql, warc, warc_format
+from farelane.llm.__main__ import main
 from farelane.session import local_frame
-from tests.llm.corpus import ODD_TEXTS, by_key, prose, stored_column
-from tests.support import as_if_large
+from farelane.sources.tables import read_parquet
+from tests.llm.corpus import ODD_TEXTS, by_key, corpus_sql, prose, stored_column
+from tests.support import as_if_large, assert_same_rows
 
 PAGES = "page_id bigint, url string, html string, payload int"
 
@@ -26,7 +28,8 @@ def digest(payload: bytes) -> str:
 def expected_catalog(pages: dict, min_bytes: int = 0) -> dict:
     payloads = {key: (html or "").encode() for key, html in pages.items()}
     owners = {payload: key for key, payload in sorted(payloads.items()) if len(payload) >= min_bytes}
-    roles = {key: ("response", None) if owners.get(p, key) == key else ("revisit", owners[p]) for key, p in payloads.items()}
+    homes = {key: owners.get(payload, key) for key, payload in payloads.items()}
+    roles = {key: ("response", None) if home == key else ("revisit", home) for key, home in homes.items()}
     return {key: (len(payload), digest(payload), *roles[key], "ok") for key, payload in payloads.items()}
 
 
@@ -111,6 +114,8 @@ def test_no_pages(spark, output):
     assert listed(warc.read_archives(spark, output)) == {}
 
 
-def test_the_query_lists_every_page(spark, medium_dir):
-    expected = expected_catalog(stored_column(medium_dir, "pages", "page_id", "html"))
-    assert by_key(queries.archived_pages(spark, medium_dir)) == expected
+def test_the_query_lists_every_page_from_the_command_line(spark, medium_dir, output):
+    main(["archived_pages", "--data-dir", medium_dir, "--output", output])
+    pages = read_parquet(spark, output)
+    assert by_key(pages) == expected_catalog(stored_column(medium_dir, "pages", "page_id", "html"))
+    assert_same_rows(pages, corpus_sql(queries_sql.ARCHIVED_PAGES, medium_dir))
