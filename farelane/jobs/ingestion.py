@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,7 +73,7 @@ def import_deliveries(deliveries: DataFrame, output: str) -> DataFrame:
         return typed_rows(rows, LAYOUTS[dataset], "record_no", "dataset", "outcome", "raw_text")
 
     with working_tables(spark) as store:
-        parsed = dict(zip(LAYOUTS, run_together(spark, [partial(store, judged(name)) for name in LAYOUTS]), strict=True))
+        parsed = {name: store(judged(name)) for name in LAYOUTS}
         tables = {name: rows.where(is_stored).drop("dataset", "outcome", "raw_text") for name, rows in parsed.items()}
         set_aside = [rows.where(~is_stored).select(*_RECORD_COLUMNS, "raw_text") for rows in parsed.values()]
         written = publish_together(tables | {"quarantine": reduce(DataFrame.union, set_aside)}, f"{output}/bookings")

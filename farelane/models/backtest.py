@@ -38,7 +38,8 @@ def quarterly_backtest(flights: DataFrame, min_history: int = MIN_ROWS) -> DataF
     """
     spark, inputs = flights.sparkSession, FARE_INPUTS
     quarter = F.trunc(F.col("loaded_at").cast("date"), "quarter").alias("quarter_start")
-    rows = materialize_table(spread(usable_flights(flights)).select(*inputs.categories, *inputs.numbers, "price", quarter))
+    usable = spread(usable_flights(flights))
+    rows = materialize_table(usable.select(*inputs.categories, *inputs.numbers, "price", quarter))
     # Least squares predicts the same under any scaling, so one encoding serves all quarters. It sees no price.
     encoding = Encoding.fit(rows, inputs)
     fits = list(_fits(TrainingSet(rows, "price", encoding.fitted_rows, encoding, ()), max(min_history, 1)))
@@ -47,7 +48,8 @@ def quarterly_backtest(flights: DataFrame, min_history: int = MIN_ROWS) -> DataF
     errors = regression_errors(_predicted(encoding.encode(rows), fits), by=["quarter_start"])
     scored = F.coalesce("scored_rows", F.lit(0))
     counts = scored.alias("scored_rows"), (F.col("quarter_rows") - scored).alias("unseen_rows")
-    return sizes.join(errors, "quarter_start", "left").select("quarter_start", "train_rows", *counts, "mae", "rmse", "r2")
+    measured = sizes.join(errors, "quarter_start", "left")
+    return measured.select("quarter_start", "train_rows", *counts, "mae", "rmse", "r2")
 
 
 def _fits(training: TrainingSet, min_history: int) -> Iterator[_Fit]:
@@ -72,15 +74,15 @@ def _predicted(encoded: DataFrame, fits: list[_Fit]) -> DataFrame:
     spark, inputs, numbers = encoded.sparkSession, FARE_INPUTS, len(FARE_INPUTS.numbers)
     described = [(fit.quarter_start, *fit.line) for fit in fits]
     lines = local_frame(spark, described, "quarter_start date, weights array<double>, intercept double")
-    slopes = Lookup.of(lines.select("quarter_start", "intercept", F.slice("weights", -numbers, numbers).alias("slopes")))
+    slopes = Lookup.of(lines.withColumn("slopes", F.slice("weights", -numbers, numbers)).drop("weights"))
 
     uses = encoded.select("quarter_start", F.explode(F.array(*inputs.slot_columns)).alias("slot"))
     first_uses = uses.groupBy("slot").agg(F.min("quarter_start").alias("first_used"))
     weights = lines.select("quarter_start", F.posexplode("weights").alias("slot", "weight")).join(first_uses, "slot")
-    effects = Lookup.of(weights.where(F.col("first_used") < F.col("quarter_start")).select("quarter_start", "slot", "weight"))
+    effects = Lookup.of(weights.where(F.col("first_used") < F.col("quarter_start")).drop("first_used"))
 
     def with_effect(rows: DataFrame, slot: str) -> DataFrame:
-        named = effects.narrow(lambda table: table.toDF("quarter_start", slot, f"{slot}_effect"))
+        named = effects.narrow(lambda table: table.withColumnsRenamed({"slot": slot, "weight": f"{slot}_effect"}))
         return named.attach(rows, ["quarter_start", slot])
 
     terms = [F.col(f"{slot}_effect") for slot in inputs.slot_columns]

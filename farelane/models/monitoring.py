@@ -34,7 +34,8 @@ def input_drift(flights: DataFrame, records: DataFrame) -> DataFrame:
 
     trained = Lookup.of(counts.groupBy("feature", binned).agg((F.sum("count") / F.lit(total)).alias("q")))
     dated = with_request_features(good_records(records)).withColumn("request_day", F.col("received_at").cast("date"))
-    asked = materialize(input_values(dated, FARE_INPUTS, "request_day").groupBy("request_day", "feature", binned).count())
+    asked = input_values(dated, FARE_INPUTS, "request_day")
+    asked = materialize(asked.groupBy("request_day", "feature", binned).count())
     days = Lookup.of(asked.groupBy("request_day", "feature").agg(F.sum("count").alias("record_count")))
 
     # A day starts from the index of having no records, and each bin that it occupies corrects that.
@@ -80,7 +81,8 @@ def input_importance(flights: DataFrame, model: FareWeights) -> DataFrame:
 
 def _binned(counts: DataFrame, total: int) -> Column:
     """The `bin` of a row of `input_values`: the number of deciles below a continuous value, else the value."""
-    ranked = running_sum(counts.where(F.col("feature").isin(*_CONTINUOUS)), "through", F.col("count"), ["value"], ["feature"])
+    continuous = counts.where(F.col("feature").isin(*_CONTINUOUS))
+    ranked = running_sum(continuous, "through", F.col("count"), ["value"], ["feature"])
     deciles = [F.min(F.when(F.col("through") * _BINS >= k * total, F.col("value"))) for k in range(1, _BINS)]
     value = F.col("value")
     for feature, *edges in ranked.groupBy("feature").agg(*deciles).collect():

@@ -62,7 +62,8 @@ class Catalog:
         self._sorted_keys = keys.to_numpy()[self._by_key]
         others = pc.unique(links["other_key"]).sort() if is_factor else keys
         self._matrix = np.zeros((len(keys), len(others)))
-        self._matrix[_positions(links["key"], keys), _positions(links["other_key"], others)] = links["weight"].to_numpy()
+        cells = _positions(links["key"], keys), _positions(links["other_key"], others)
+        self._matrix[cells] = links["weight"].to_numpy()
 
     def unvisited_scores(self, batches: Batches) -> Batches:
         """All score components for each traveller and each candidate they have not visited."""
@@ -98,7 +99,8 @@ class Catalog:
         unvisited = np.ones((block.num_rows, len(self._names)), bool)
         unvisited[rows, columns] = False
 
-        raw, (travellers, firsts) = np.zeros((block.num_rows, self._matrix.shape[1])), np.unique(rows, return_index=True)
+        raw = np.zeros((block.num_rows, self._matrix.shape[1]))
+        travellers, firsts = np.unique(rows, return_index=True)
         raw[travellers] = np.add.reduceat(self._matrix[columns] * stays[:, None], firsts)
         if self._is_factor:
             raw = raw @ self._matrix.T

@@ -69,7 +69,8 @@ class MatrixScoring:
 
     def histories(self, state: RecommenderState, askers: DataFrame | None = None) -> DataFrame:
         """One row for each asker, or else each traveller with stays. No list is longer than the catalog."""
-        facts = state.interactions.unionByName(state.user_prices.select("user_code", "budget"), allowMissingColumns=True)
+        budgets = state.user_prices.select("user_code", "budget")
+        facts = state.interactions.unionByName(budgets, allowMissingColumns=True)
         columns = [_listed("stays").alias("visits"), F.max("budget").alias("budget")]
         if self._related:
             terms = collaborative_terms(state.interactions, self._related)

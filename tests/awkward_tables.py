@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 NAN, INF = float("nan"), float("inf")
 
 # Two spellings of an accent, and two names whose order differs between UTF-16 and code points.
-CITIES = ["Alda", "alda", "Alda ", "", "Bré", "Bré", "Ａ", "\U0001f30d", 'Co, "Up"', "0:x", "Eske", "Fen"]
+CITIES = ["Alda", "alda", "Alda ", "", "Bré", "Bre\u0301", "Ａ", "\U0001f30d", 'Co, "Up"', "0:x", "Eske", "Fen"]
 CLASSES = ["economic", "premium", "firstClass", "Economic"]
 AGENCIES = ["Wings", "wings", "Trips"]
 DATES = ["01/02/2023", "1-2-2023", "2023-2-1", "13/01/2024", " 02/29/2024 ", "09/28/2019", "12-31-2022", "10/10/1582"]
@@ -103,11 +103,11 @@ def _user(row_no: int) -> dict:
 FLIGHT_FILES = [
     None,
     "",
-    "﻿",
+    "\ufeff",
     "\n\r\n",
     FLIGHT_HEADER,
-    f"﻿\n\n{FLIGHT_HEADER}\r\n{FLIGHT_LINE}\r\n\r\n{FLIGHT_LINE}\r\n{FLIGHT_HEADER}\r\n",
-    f"﻿{FLIGHT_HEADER}\n{FLIGHT_LINE}\n{FLIGHT_HEADER}\n﻿{FLIGHT_LINE}\n",
+    f"\ufeff\n\n{FLIGHT_HEADER}\r\n{FLIGHT_LINE}\r\n\r\n{FLIGHT_LINE}\r\n{FLIGHT_HEADER}\r\n",
+    f"\ufeff{FLIGHT_HEADER}\n{FLIGHT_LINE}\n{FLIGHT_HEADER}\n\ufeff{FLIGHT_LINE}\n",
     f"{FLIGHT_HEADER}\n" + f"{FLIGHT_LINE}\n" * 999,
     f"{FLIGHT_HEADER}\n" + f"{FLIGHT_LINE}\n" * 999 + "x,x,x,x,x,x,x,x,x,x,,NA",
     f"{FLIGHT_HEADER},remark\n" + f"{FLIGHT_LINE},ok\n" * 1000 + FLIGHT_LINE,
@@ -121,7 +121,7 @@ USER_FILES = ['gender,code,name,age,company\nnone,1,"Doe, J",33,NULL\nNone, 2 ,n
 
 BODIES = [
     record(),
-    record(agency="Unknown", to="Bré", extra={"a": [1, None], "b": '"{'}),
+    record(agency="Unknown", to="Bre\u0301", extra={"a": [1, None], "b": '"{'}),
     record(time=2, distance=0),
     record(time=-1.5, date=" 13/01/2024 ", to=""),
     f"\n {json.dumps(GOOD_RECORD, indent=2)}\t",

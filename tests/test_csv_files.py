@@ -83,8 +83,9 @@ def test_imported_deliveries_keep_line_breaks_and_set_broken_records_aside(spark
     rng, written, header = random.Random(2), io.StringIO(), "code,company,name,gender,age"
     texts = [["".join(rng.choices('a ,"\r\né', k=rng.randrange(1, 7))) for _ in range(3)] for _ in range(200)]
     csv.writer(written).writerows([header.split(","), *[[1, *row, 2] for row in texts]])
-    broken = f'﻿{header}\r\n\r\n1,NA,x"y,none,9\r\n2,a,b\n3,a,b,c,4,5\n4,a,"never\nclosed,5\r'
-    files = [("users", written.getvalue()), ("users", broken), ("hotels", "place\nAlda"), ("users", None), ("x", "a\nb")]
+    broken = f'\ufeff{header}\r\n\r\n1,NA,x"y,none,9\r\n2,a,b\n3,a,b,c,4,5\n4,a,"never\nclosed,5\r'
+    files = [("users", written.getvalue()), ("users", broken), ("hotels", "place\nAlda")]
+    files += [("users", None), ("other", "a\nb")]
     rows = [{"file_id": at, "dataset": dataset, "csv_text": text} for at, (dataset, text) in enumerate(files)]
 
     assert sorted(import_deliveries(frame(spark, "csv_files", rows), output).collect()) == [
@@ -96,4 +97,5 @@ def test_imported_deliveries_keep_line_breaks_and_set_broken_records_aside(spark
         (2, 1, "hotels", "missing_columns", None),
     ]
     quarantine = spark.read.parquet(current_folder(spark, f"{output}/bookings") + "/quarantine")
-    assert sorted(row.raw_text for row in quarantine.collect()) == ["2,a,b", "3,a,b,c,4,5", '4,a,"never\nclosed,5\r', "Alda"]
+    raw_texts = sorted(row.raw_text for row in quarantine.collect())
+    assert raw_texts == ["2,a,b", "3,a,b,c,4,5", '4,a,"never\nclosed,5\r', "Alda"]

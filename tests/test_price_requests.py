@@ -22,7 +22,7 @@ NO_VALUES = (None,) * len(REQUIRED_KEYS)
 OVERFLOWS = [record(**{key: "#"}).replace('"#"', number) for key in REQUIRED_KEYS for number in ("1e999", "-2E+308")]
 LOOKALIKES = [
     record(agency="#", extra="%").replace('"#"', text).replace('"%"', "[1e999, -1e999]")
-    for text in ('"Infinity"', '"-Infinity"', r'"Infinity"', r'":\"Infinity"', r'":"Infinity"')
+    for text in ('"Infinity"', '"-Infinity"', r'"\u0049nfinity"', r'":\"Infinity"', r'":\u0022Infinity"')
 ]
 
 

@@ -110,7 +110,8 @@ def test_a_score_half_way_between_two_levels_rounds_up_however_it_is_computed(sp
 
 
 def test_the_tile_pairs_of_a_shared_account_are_made_and_multiplied_in_many_tasks(spark):
-    stays = local_frame(spark, [(1, f"place {at}", 1) for at in range(400)], "user_code bigint, place string, stays bigint")
+    visits = [(1, f"place {at}", 1) for at in range(400)]
+    stays = local_frame(spark, visits, "user_code bigint, place string, stays bigint")
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         blocks = similarity._tile_blocks(stays, tiles=20)
         join_keys = re.findall(r"Left keys \[\d\]: (.*)", re.sub(r"#\w+", "", physical_plan(blocks)))
