@@ -131,11 +131,16 @@ def _as_rows(counters: np.ndarray) -> list:
 def _members(firsts: DataFrame, store: Store) -> DataFrame:
     """`(id, weight, blocks)` for the documents that may have a link; each block comes with its number of parts."""
     postings = firsts.select("id", F.explode("tokens").alias("token"))
-    shared = in_groups(postings, ["token"], store).groupBy("id").agg(F.collect_list("token").alias("tokens"))
-    hopeful = store(shared.join(firsts.drop("tokens"), "id").where(F.size("tokens") >= F.col("needed")))
+    counted = in_groups(postings, ["token"], store, F.count("*").alias("holders"))
+    shared = counted.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("holders", "token"))).alias("shared"))
 
-    weight = (F.col("size") + _DOCUMENT_OVERHEAD).alias("weight")
-    postings = hopeful.select("id", weight, F.explode("tokens").alias("token"))
+    # A similar document has `needed` of these shingles, so it is still met without the commonest `needed - 1`.
+    # That keeps a document out of the blocks of all those that merely quote it.
+    enough, weight = F.size("shared") - F.col("needed").cast("int") + 1, F.col("size") + _DOCUMENT_OVERHEAD
+    hopeful = shared.join(hashed(firsts.drop("tokens")), "id").where(enough > 0)
+    hopeful = store(hopeful.select("id", weight.alias("weight"), F.slice("shared.token", 1, enough).alias("tokens")))
+
+    postings = hopeful.select("id", "weight", F.explode("tokens").alias("token"))
     members = store(in_groups(postings, ["token"], store, F.min("id").alias("block")).drop("token").distinct())
     members = in_groups(members, ["block"], store, _parts(F.sum("weight")).alias("parts"))
     return members.groupBy("id", "weight").agg(F.collect_list(F.struct("block", "parts")).alias("blocks"))
