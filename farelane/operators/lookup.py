@@ -29,7 +29,7 @@ def collect_if_small(rows: DataFrame, max_rows: int | None = None) -> pa.Table |
     max_rows = BROADCAST_ROWS if max_rows is None else max_rows
     varying = [field.name for field in rows.schema if not isinstance(field.dataType, NumericType)]
     size = sum((F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in varying), F.lit(0))
-    narrow_row = F.when(size <= BROADCAST_BYTES // (max_rows + 1), F.struct(*rows.columns))
+    narrow_row = F.when(size <= BROADCAST_BYTES // (max_rows + 1), F.struct("*").cast(rows.schema.toNullable()))
     sizes, found = rows.select(size, narrow_row).limit(max_rows + 1).toArrow().columns
     if len(sizes) > max_rows or sizes.to_numpy().sum() > BROADCAST_BYTES:
         return None
@@ -77,7 +77,7 @@ class Lookup:
         local = collect_if_small(table)
         if local is None:
             return cls(materialize(table), is_small=False)
-        return cls(table.sparkSession.createDataFrame(local, table.schema), is_small=True)
+        return cls(table.sparkSession.createDataFrame(local, table.schema.toNullable()), is_small=True)
 
     def narrow(self, shape: Callable[..., DataFrame], *arguments: object) -> Lookup:
         """The lookup after a filter, projection or aggregate, none of which can make it larger."""
