@@ -41,6 +41,22 @@ def encode(rows: DataFrame, model_path: str, text: str = "text", into: str = "id
     return with_computed(rows, into, texts, lambda batch: _codec(model_path).encode(batch), "array<int>")
 
 
+def encode_and_check(rows: DataFrame, model_path: str, text: str = "text") -> DataFrame:
+    """Like `encode` into `ids`, with `round_trips`: whether decoding them gives the text back.
+
+    Both ways run in one Python worker, where `encode` followed by `decode` takes two for each task.
+    """
+
+    def both_ways(texts: pa.Array) -> pa.Array:
+        ids = _codec(model_path).encode(texts)
+        is_restored = pc.equal(_codec(model_path).decode(ids), texts.cast(pa.binary())).fill_null(True)
+        return pa.StructArray.from_arrays([ids, is_restored], ["ids", "round_trips"])
+
+    _codec(model_path)
+    coded = with_computed(rows, "ids", F.col(text).cast("string"), both_ways, "ids array<int>, round_trips boolean")
+    return coded.withColumns({name: F.col("ids")[name] for name in ("ids", "round_trips")})
+
+
 def decode(rows: DataFrame, model_path: str, ids: str = "ids", into: str = "text") -> DataFrame:
     """Add or replace column `into` with the text of each list of ids.
 
@@ -68,7 +84,7 @@ class _Codec:
         self._merges = _Merges(vocabulary, scores) if _is_bpe(vocabulary) else None
         self._memo = WordMemo(self._encode_words)
 
-        spelled = {at: piece.encode() for piece, at in vocabulary.ids.items()} | {model.unk_id(): "�".encode()}
+        spelled = {at: piece.encode() for piece, at in vocabulary.ids.items()} | {model.unk_id(): "\ufffd".encode()}
         spelled |= {at: bytes([value]) for value, at in enumerate(self._byte_ids.tolist())}
         self._spellings = pa.array([spelled.get(at, b"") for at in range(vocabulary.size)], pa.large_binary())
 

@@ -98,14 +98,9 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SentencePiece ids of every document, and whether decoding them restores its text."""
-    model = tokenizer_file(PIECE_MODEL)
-    encoded = piece_coding.encode(spread(corpus_table(spark, data_dir, "documents").select("doc_id", "text")), model)
-    return piece_coding.decode(encoded, model, into="decoded").select(
-        "doc_id",
-        F.array_size("ids").cast("bigint").alias("n_ids"),
-        "ids",
-        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trips"),
-    )
+    documents = spread(corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    encoded = piece_coding.encode_and_check(documents, tokenizer_file(PIECE_MODEL))
+    return encoded.select("doc_id", F.array_size("ids").cast("bigint").alias("n_ids"), "ids", "round_trips")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
