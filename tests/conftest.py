@@ -14,7 +14,7 @@ from tests.support import as_if_large, write_tables
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "10g",
         # Tests run many tiny jobs, which finish before generating and optimizing code would pay off.
         "spark.sql.codegen.wholeStage": "false",
         "spark.sql.ui.explainMode": "simple",
