@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from farelane.session import local_frame, materialize
+from farelane.session import materialize
 
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 * 1024 * 1024
@@ -50,7 +51,8 @@ def salted_join(
     counts = rows.groupBy(key).count() if sizes is None else sizes.select(key, "count")
     hottest = counts.where(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count")).head(_HOT_KEYS)
     if hottest:
-        hot = F.broadcast(local_frame(rows.sparkSession, hottest, "_hot_key bigint, _hot_rows bigint"))
+        pairs = rows.sparkSession.tvf.explode(F.from_json(F.lit(json.dumps(hottest)), "array<array<bigint>>"))
+        hot = F.broadcast(pairs.select(F.get("col", 0).alias("_hot_key"), F.get("col", 1).alias("_hot_rows")))
         salts = F.coalesce(F.ceil(F.col("_hot_rows") / HOT_KEY_ROWS), F.lit(1))
 
         def salted(side: DataFrame, salt: Column) -> DataFrame:
