@@ -37,6 +37,7 @@ from farelane.session import Store, materialize_table, working_tables
 _ATTEMPTS = 4
 _CENTRE_ITERATIONS = 5
 _PRODUCTS_AT_ONCE = 2_000_000
+_SAMPLED_PER_CENTRE = 32
 _SAMPLE_NUMBERS = 8_000_000
 
 
@@ -96,7 +97,8 @@ def near_duplicates(embeddings: DataFrame, settings: DedupSettings = DedupSettin
 
 def _audited_search(points: DataFrame, settings: DedupSettings, store: Store) -> tuple[DataFrame, float]:
     total, longest = points.agg(F.count("*"), F.max("dimensions")).first()
-    limit = min(max(settings.centre_sample, settings.audit_sample), _SAMPLE_NUMBERS // (longest or 1) + 1)
+    for_centres = min(settings.centre_sample, math.ceil(_SAMPLED_PER_CENTRE * _cluster_count(total, settings)))
+    limit = min(max(for_centres, settings.audit_sample), _SAMPLE_NUMBERS // (longest or 1) + 1)
     thinned = points.where(bucket(max(total, 1), "id") < 2 * limit)
     sample = thinned.orderBy(F.hash("id"), "id").limit(limit).toArrow()
 
@@ -104,8 +106,7 @@ def _audited_search(points: DataFrame, settings: DedupSettings, store: Store) ->
     truth = map_partitions(points, compare, "id bigint, links bigint").groupBy("id").agg(F.sum("links").alias("due"))
     truth = store(truth.where(F.col("due") > 0))
     for _ in range(_ATTEMPTS):
-        # Half-full shards on average leave room for uneven clusters.
-        per_sampled = 2 * settings.overlap * total / settings.shard_vectors / max(len(sample), 1)
+        per_sampled = _cluster_count(total, settings) / max(len(sample), 1)
         centres = {
             dimensions: _centres(units[: settings.centre_sample], math.ceil(per_sampled * len(units)), settings.overlap)
             for dimensions, (_, units) in _by_dimensions(sample)
@@ -120,6 +121,11 @@ def _audited_search(points: DataFrame, settings: DedupSettings, store: Store) ->
     raise RuntimeError(f"The search finds only {recall:.1%} of the audited links; use larger shards or more edges.")
 
 
+def _cluster_count(vectors: int, settings: DedupSettings) -> float:
+    """Enough for shards that are half full on average, which leaves room for uneven clusters."""
+    return 2 * settings.overlap * vectors / settings.shard_vectors
+
+
 def _search(points: DataFrame, centres: dict[int, np.ndarray], settings: DedupSettings, store: Store) -> DataFrame:
     """`(id, links, other)`: how many vectors each one links with in some tile, and one that those lead to."""
     schema = "dimensions int, vector array<double>, id bigint, count bigint, clusters array<int>"
