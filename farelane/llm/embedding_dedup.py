@@ -240,14 +240,20 @@ def _graph_of(nodes: pa.Table, units: np.ndarray) -> PrunedGraph:
 def _within_range(
     graph: PrunedGraph, queries: np.ndarray, radius: float, width: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of a query and a node found within the squared distance `radius`."""
-    todo, size = np.arange(len(queries)), len(graph.points)
-    while len(todo):
-        nodes, distances = graph.search(queries[todo], min(width, size))
+    """Pairs of a query and a node found within the squared distance `radius`.
+
+    A beam widened to a quarter of the shard would measure all of it, which one product does faster.
+    """
+    todo, widest = np.arange(len(queries)), max(width, len(graph.points) // 4)
+    while len(todo) and width <= widest:
+        nodes, distances = graph.search(queries[todo], width)
         inside = distances <= radius
         counts = inside.sum(axis=1)
         yield np.repeat(todo, counts), nodes[inside]
-        todo, width = todo[(2 * counts >= width) & (width < size)], 4 * width
+        todo, width = todo[2 * counts >= width], 4 * width
+    for part, products in _products(queries[todo], graph.points):
+        rows, nodes = np.nonzero(2 - 2 * products <= radius)
+        yield todo[part][rows], nodes
 
 
 def _verified(vectors: np.ndarray, left: np.ndarray, right: np.ndarray, threshold: float) -> tuple[np.ndarray, ...]:
