@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
@@ -128,7 +129,13 @@ class Encoding:
 
     def _scaled(self, name: str) -> Column:
         learned = self._features.get(name, {})
-        return (F.col(name).cast("double") - F.lit(learned.get("center"))) / F.lit(learned.get("spread") or 1.0)
+        center, spread = learned.get("center"), learned.get("spread") or 1.0
+        if spread != 1.0 and math.isfinite(spread):
+            # The last bits of a sum depend on the order of the rows, and would decide on which side of a
+            # tree's threshold a value half way between two others falls.
+            step = math.ulp(spread) * 2**14
+            center, spread = (value - math.remainder(value, step) for value in (center, spread))
+        return (F.col(name).cast("double") - F.lit(center)) / F.lit(spread)
 
     def _index(self, name: str, alias: str) -> Column:
         # Unseen values take an extra last index, which is the one that the one-hot encoder drops.
