@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelane.llm.frames import attach, in_groups, one_row_per_id
+from farelane.llm.frames import attach, hashed, in_groups, one_row_per_id
 from farelane.operators.lookup import salted_join
 from farelane.session import Store, materialize_table, working_tables
 
@@ -62,7 +62,7 @@ def _without_repeats(documents: DataFrame, max_edits: int, min_near_chars: int)
         places = _repeats(texts, max_edits, min_near_chars, store).select("place.*")
         numbers = F.array_sort(F.collect_set("number")).alias("removed_lines")
         removed = materialize_table(places.groupBy("id").agg(numbers))
-    rows = _with_lines(attach(documents, "doc_id", removed))
+    rows = _with_lines(attach(documents, "doc_id", hashed(removed)))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines")
     remaining = F.array_join(F.transform(kept, lambda number: F.col("lines")[number]), "\n")
     result = {"text": F.coalesce(remaining, "text"), "removed_lines": F.coalesce("removed_lines", F.array())}
@@ -94,8 +94,9 @@ def _repeats(texts: DataFrame, max_edits: int, min_near_chars: int, store: Store
     alike = lines.groupBy("digest", "marks", "line_chars", "chars", "keys")
     firsts = store(alike.agg(F.min("place").alias("place"), F.count("*").alias("count")))
     once_a_line = F.forall("marks", lambda mark: mark == 0)
-    copied = firsts.where(once_a_line & (F.col("count") > 1)).select("digest", F.col("place").alias("earliest"), "count")
-    copies = salted_join(lines.where(once_a_line).select("digest", "place"), ["digest"], copied, how="inner", sizes=copied)
+    copied = firsts.where(once_a_line & (F.col("count") > 1))
+    originals = hashed(copied.select("digest", F.col("place").alias("earliest")))
+    copies = salted_join(lines.where(once_a_line), ["digest"], originals, how="inner", sizes=copied)
     repeats = copies.where(F.col("place") != F.col("earliest")).select("place")
     if max_edits == 0:
         return repeats
@@ -109,7 +110,7 @@ def _candidates(firsts: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
     keyed = firsts.select("place", "marks", F.inline(F.array(*halves))).where(_width(F.col("gap")) > 0)
     wanted = _shared_gaps(keyed, store).groupBy("place.id").agg(F.collect_list(F.struct("*")).alias("wanted"))
     fetched = F.transform("wanted", lambda row: row.withField("line", F.col("lines")[row.place.number]))
-    rows = store(_with_lines(texts.join(wanted, "id")).select(F.inline(fetched)))
+    rows = store(_with_lines(texts.join(hashed(wanted), "id")).select(F.inline(fetched)))
     return rows.withColumn("variant", F.aggregate("marks", F.col("line"), _marked))
 
 
@@ -151,8 +152,8 @@ def _near_repeats(keyed: DataFrame, variants: DataFrame, max_edits: int, store:
 
     # The distance takes quadratic time, so it is measured only between the first and the last mark.
     pattern = F.concat_ws(_MARK, *_sides(F.col("gap")))
-    pairs = pairs.withColumns({"head": F.substring_index(pattern, _MARK, 1), "tail": F.substring_index(pattern, _MARK, -1)})
-    head, tail = F.length("head"), F.length("tail")
+    ends = {"head": F.substring_index(pattern, _MARK, 1), "tail": F.substring_index(pattern, _MARK, -1)}
+    pairs, head, tail = pairs.withColumns(ends), F.length("head"), F.length("tail")
     middles = [F.substr(name, head + 1, F.length(name) - head - tail) for name in ("line", "other")]
     ends_agree = F.startswith("other", "head") & F.endswith("other", "tail") & (F.length("other") >= head + tail)
     return pairs.where(ends_agree & (F.levenshtein(*middles, max_edits) >= 0)).select("place")
