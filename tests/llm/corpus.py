@@ -24,10 +24,10 @@ ODD_TEXTS = [
     "x",
     "12 345 - 6!",
     "  two  spaces \n\nand lines\r\n",
-    "Straße ÉCOLE İstanbul ΟΔΟΣ é ́a ﬁ",
+    "Straße ÉCOLE İstanbul ΟΔΟΣ e\u0301 \u0301a ﬁ",
     "日本語のテキスト、空白なし。",
-    "🙂🙃 𝔘𝔫𝔦    ",
-    "nul\x00and\x1fcontrols\x7f �",
+    "🙂🙃 𝔘𝔫𝔦 \u00a0\u2003\u2028",
+    "nul\x00and\x1fcontrols\x7f \ufffd",
     "<s> </s> <unk> <0x41> <|endoftext|> it's",
 ]
 

@@ -65,7 +65,7 @@ def texts():
         reworded(rng, long_text, 200),
         # 8 of 10 shingles are exactly enough, and 6 of 8 are not.
         *[" ".join(words[:count]) for count in (14, 12, 10)],
-        *["Few Words", "few\t\twords\n", "few words more", "École", "école", "a b", "a b"],
+        *["Few Words", "few\t\twords\n", "few words more", "École", "école", "a\u00a0b", "a b"],
     ]
     return dict(zip(rng.sample(range(-1000, 1000), len(listed)), listed, strict=True))
 

@@ -56,7 +56,7 @@ def test_decoding_ids_that_no_text_gives(spark, piece_model, library):
     word, lone_byte = library.piece_to_id("▁word"), library.piece_to_id("<0xE2>")
     lists = [[1, word, 2], [word, 0], [word, None, -1, 32_000], [lone_byte, word], [], None]
     found = by_key(decode(local_frame(spark, enumerate(lists), "at int, ids array<int>"), piece_model).drop("ids"))
-    assert found == dict(enumerate(["word", "word�", "word" + "�" * 3, "� word", "", None]))
+    assert found == dict(enumerate(["word", "word\ufffd", "word" + "\ufffd" * 3, "\ufffd word", "", None]))
 
 
 def test_no_documents(spark, piece_model):
