@@ -9,9 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from farelane.llm.arrays import bytes_of, strings_of
+from farelane.llm.arrays import bytes_of, hash_spans, strings_of
 
-# A full memo takes about 150 MB in each Python worker.
+# A full memo takes about 50 MB in each Python worker.
 MEMO_WORDS = 1_000_000
 _LONGEST_REMEMBERED = 48
 
@@ -31,21 +31,47 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class WordMemo:
-    """Encodes texts word by word, remembering the first `MEMO_WORDS` words, among which are the frequent ones."""
+    """Encodes texts word by word, remembering the first `MEMO_WORDS` words, among which are the frequent ones.
+
+    Words and codes lie in flat arrays, which take a third of a dictionary's memory. A word is found by
+    its hash and then compared, so a collision only means that the later word is encoded again.
+    """
 
     def __init__(self, encode: Callable[[list[str]], Sequence[bytes]]):
         self._encode = encode
-        self._known: dict[bytes, bytes] = {b"": b""}
+        self._words = self._codes = pa.array([b""], pa.large_binary())
+        self._sorted_keys, self._places = _keys(self._words), np.zeros(1, np.int32)
 
     def texts(self, words: pa.Array, offsets: np.ndarray) -> pa.LargeBinaryArray:
         """For each run of `words` between two offsets, the codes of its words one after the other."""
         numbered = words.cast(pa.large_binary()).dictionary_encode()
-        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
-        codes = list(map(self._known.get, distinct))
-        new = [at for at, code in enumerate(codes) if code is None]
-        for at, code in zip(new, self._encode([distinct[at].decode(errors="replace") for at in new]), strict=True):
-            codes[at] = code
-            if len(self._known) < MEMO_WORDS and len(distinct[at]) <= _LONGEST_REMEMBERED:
-                self._known[distinct[at]] = code
-        data, word_offsets = bytes_of(pa.array(codes, pa.large_binary()).take(numbered.indices))
+        data, word_offsets = bytes_of(self._codes_of(numbered.dictionary).take(numbered.indices))
         return strings_of(data, word_offsets[offsets])
+
+    def _codes_of(self, distinct: pa.Array) -> pa.Array:
+        places = self._places.take(np.searchsorted(self._sorted_keys, _keys(distinct)), mode="clip")
+        is_new = pc.not_equal(self._words.take(places), distinct)
+        new = distinct.filter(is_new)
+        codes = pa.array(self._encode([word.decode(errors="replace") for word in new.to_pylist()]), pa.large_binary())
+        if len(self._words) < MEMO_WORDS:
+            short = np.flatnonzero(pc.binary_length(new).to_numpy() <= _LONGEST_REMEMBERED)
+            kept = short[: MEMO_WORDS - len(self._words)]
+            self._remember(new.take(kept), codes.take(kept))
+        return pc.replace_with_mask(self._codes.take(places), is_new, codes)
+
+    def _remember(self, words: pa.Array, codes: pa.Array) -> None:
+        keys = _keys(words)
+        order = np.argsort(keys)
+        at = np.searchsorted(self._sorted_keys, keys[order], "right")
+        self._sorted_keys = np.insert(self._sorted_keys, at, keys[order])
+        self._places = np.insert(self._places, at, len(self._words) + order)
+        self._words = pa.concat_arrays([self._words, words])
+        self._codes = pa.concat_arrays([self._codes, codes])
+
+
+def _keys(words: pa.Array) -> np.ndarray:
+    """A hash of each word; 0 for the empty one."""
+    data, offsets = bytes_of(words)
+    keys, lengths = np.zeros(len(words), np.uint64), np.diff(offsets)
+    keys[lengths > 0] = hash_spans(data, offsets[:-1][lengths > 0], lengths[lengths > 0])
+    return keys
