@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import TypeVar
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,6 +16,8 @@ from farelane.llm.arrays import slices
 from farelane.operators.lookup import salted_join
 from farelane.session import Store, ship_library
 
+T = TypeVar("T")
+
 # Tasks take texts in slices of this size, whatever size of Arrow batch the session sets.
 SLICE_BYTES = 4 * 1024 * 1024
 
@@ -88,7 +91,7 @@ def with_computed(
     prepare_workers(rows.sparkSession)
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for values in batches:
+        for values in _releasing(batches):
             yield from (compute(values[part]) for part in text_slices(values))
 
     # Otherwise Catalyst computes the column a second time for a filter on it.
@@ -101,7 +104,11 @@ def map_partitions(
     """`mapInArrow` for a function that yields plain columns in the order of `schema`."""
     prepare_workers(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return rows.mapInArrow(lambda batches: (_batch(columns, fields) for columns in compute(batches)), schema)
+
+    def as_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_batch(columns, fields) for columns in compute(_releasing(batches)))
+
+    return rows.mapInArrow(as_batches, schema)
 
 
 def map_groups(rows: DataFrame, key: Sequence[str], compute: Callable[[pa.Table], Sequence], schema: str) -> DataFrame:
@@ -117,6 +124,13 @@ def for_heavy_work(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
 
 
+def _releasing(batches: Iterator[T]) -> Iterator[T]:
+    """Hand back Arrow's free memory after each batch. Workers are reused, and would keep it through later stages."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 def _batch(columns: Sequence, fields: pa.Schema) -> pa.RecordBatch:
     typed = [
         column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)
