@@ -8,6 +8,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from farelane.jobs.scoring import classified_travellers
@@ -16,6 +17,7 @@ from farelane.models.bundle import Bundle, load_metrics
 from farelane.models.encoding import TRAVELLER_INPUTS
 from farelane.models.learners import ClassForest, Logistic
 from farelane.models.training import fit_and_predict
+from farelane.models.training_set import TrainingSet, settled_examples
 from farelane.operators.splits import stratified_split
 from farelane.plans import travellers, travellers_sql
 from farelane.session import materialize
@@ -105,3 +107,12 @@ def test_a_winner_that_only_guesses_is_called_out(spark, tmp_path, output, caplo
     results = train_classifiers(*bookings, output, [Logistic(), QUICK_FOREST]).collect()
     assert [(row.is_best, row.near_baseline) for row in results] == [(True, True), (False, True)]
     assert "barely better" in caplog.text
+
+
+def test_the_forest_remembers_each_rows_nodes_and_grows_the_same_trees(spark, planted_dir):
+    rows = materialize(travellers.user_features(spark, planted_dir).dropna(subset="gender"))
+    training = TrainingSet.of(rows, TRAVELLER_INPUTS, "gender")
+    (forest,) = QUICK_FOREST.fit(training).stages
+    plain = RandomForestClassifier(numTrees=20, maxDepth=4, seed=42).fit(training.shared(settled_examples))
+    assert forest.getCacheNodeIds()
+    assert forest.toDebugString.splitlines()[1:] == plain.toDebugString.splitlines()[1:]
