@@ -53,8 +53,11 @@ def tune_classifier(
     """
     spark, experiment = users.sparkSession, ClassExperiment(traveller_features(users, flights, hotels))
     splits = experiment.folds(folds)
-    trials = run_together(spark, [partial(split.trial, learner) for learner, _ in candidates for split in splits])
-    scores = [[trial.exact["macro_f1"] or 0.0 for trial in own] for own in batched(trials, folds)]
+    fits = [partial(split.trial, learner) for split in splits for learner, _ in candidates]
+    # A forest caches numbers for every row and tree. Large folds fill the cores alone, and take turns with the memory.
+    turns = batched(fits, len(candidates) if splits[0].training.is_large else len(fits))
+    by_fold = batched([trial for turn in turns for trial in run_together(spark, turn)], len(candidates))
+    scores = [[trial.exact["macro_f1"] or 0.0 for trial in own] for own in zip(*by_fold, strict=True)]
     best = max(range(len(candidates)), key=lambda at: fmean(scores[at]))
 
     learner, setting = candidates[best]
