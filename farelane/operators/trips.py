@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farelane.functions.dates import parse_date
 from farelane.functions.numbers import finite
+from farelane.session import deal
 
 TRIP_KEY = ("travel_code", "user_code")
 LEG_KEY = ("travel_code", "origin", "destination")
@@ -55,10 +56,11 @@ def current_legs(flights: DataFrame) -> DataFrame:
     """One whole row per leg: the one loaded last, then the dearest. Non-finite prices count as null.
 
     The remaining columns break any tie that is left, so the result never depends on row order.
+    Nearly every leg has one row, so sorting and merging them before the shuffle would save nothing.
     """
     others = flights.drop(*LEG_KEY, *_LEG_PRECEDENCE).columns
     return (
-        flights.withColumn("price", finite("price"))
+        deal(flights.withColumn("price", finite("price")), *LEG_KEY)
         .groupBy(*LEG_KEY)
         .agg(F.max(F.struct(*_LEG_PRECEDENCE, *others)).alias("current"))
         .select(*LEG_KEY, "current.*")

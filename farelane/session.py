@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import math
 import tempfile
 import threading
 import uuid
@@ -16,7 +17,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -27,6 +28,9 @@ T = TypeVar("T")
 # Writes a DataFrame to the shared folder and returns it as read back.
 Store = Callable[[DataFrame], DataFrame]
 
+# The rows that one task sorts or groups at a time.
+TASK_ROWS = 500_000
+
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
@@ -136,6 +140,17 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def deal(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Shuffle by `keys` into as many tasks as the rows need, ahead of a grouping. It counts them first.
+
+    A grouping straight on a scan holds a whole split in memory, which is millions of rows of Parquet.
+    """
+    tasks = math.ceil(rows.count() / TASK_ROWS)
+    if tasks > rows.sparkSession.sparkContext.defaultParallelism:
+        return rows.repartition(tasks, *keys)
+    return rows.repartition(*keys)
+
+
 def local_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A few rows computed by the application itself, such as metrics, as a DataFrame.
 
