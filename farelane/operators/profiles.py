@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farelane.functions.numbers import finite
 from farelane.operators.lookup import salted_join
+from farelane.session import deal
 
 # The traveller model's inputs, in the order of its input vector.
 TRAVELLER_CATEGORIES = ("company",)
@@ -42,25 +43,25 @@ def flight_profiles(flights: DataFrame) -> DataFrame:
     """
 
     def distinct(name: str) -> Column:
-        # Streams cannot count distinct values; their state holds the traveller's cities and agencies.
-        return F.size(F.collect_set(name)).cast("bigint") if flights.isStreaming else F.count_distinct(name)
+        # A set of cities or agencies per traveller. Distinct counts would triple the rows, and streams have none.
+        return F.size(F.collect_set(name)).cast("bigint")
 
     def class_share(flight_type: str) -> Column:
         return F.avg(F.col("flight_type").eqNullSafe(flight_type).cast("double"))
 
-    return (
-        flights.where(F.col("user_code").isNotNull())
-        .groupBy("user_code")
-        .agg(
-            F.count("travel_code").alias("total_flights"),
-            F.avg(finite("price")).alias("avg_flight_price"),
-            F.avg(finite("distance_km")).alias("avg_flight_distance"),
-            F.avg(finite("flight_hours")).alias("avg_flight_time"),
-            class_share("firstClass").alias("pct_first_class"),
-            class_share("economic").alias("pct_economic"),
-            distinct("origin").alias("n_unique_routes"),
-            distinct("agency").alias("n_unique_agencies"),
-        )
+    flights = flights.where(F.col("user_code").isNotNull())
+    if not flights.isStreaming:
+        # The partition number spreads a shared account over many tasks.
+        flights = deal(flights, "user_code", F.spark_partition_id())
+    return flights.groupBy("user_code").agg(
+        F.count("travel_code").alias("total_flights"),
+        F.avg(finite("price")).alias("avg_flight_price"),
+        F.avg(finite("distance_km")).alias("avg_flight_distance"),
+        F.avg(finite("flight_hours")).alias("avg_flight_time"),
+        class_share("firstClass").alias("pct_first_class"),
+        class_share("economic").alias("pct_economic"),
+        distinct("origin").alias("n_unique_routes"),
+        distinct("agency").alias("n_unique_agencies"),
     )
 
 
