@@ -86,3 +86,12 @@ def test_the_query_equals_all_windows(spark, small_dir):
         key: (size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for key, (size, spans, kept) in plain.items()
     }
+
+
+def test_the_report_judges_a_shared_passage_by_its_bytes_and_not_its_words(spark, tmp_path):
+    # Made up for the test: passages of 80 and 81 words, which take 399 and 404 bytes.
+    short, long = (" ".join(f"{letter}{at:03}" for at in range(words)) for letter, words in (("s", 80), ("l", 81)))
+    texts = [f"<{short}>", f"[{short}]", f"<{long}>", f"[{long}]", long.upper()]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    report = queries.repeated_passage_report(spark, str(tmp_path)).select("doc_id", "n_bytes", "n_removed")
+    assert by_key(report) == {0: (401, 0), 1: (401, 0), 2: (406, 404), 3: (406, 404), 4: (404, 0)}
