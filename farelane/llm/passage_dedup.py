@@ -9,6 +9,9 @@
    (`prefix_free`). Equal strings are neighbours there, and are compared byte by byte.
 4. A block too large for one task is cut into parts. These exchange 64-bit fingerprints of their
    distinct strings, bundled in stripes of a part's size, to find those that several parts have.
+
+Repeats that are measured in words take the same steps, on texts with a 64-bit hash for each word.
+Their `unit` is such a hash instead of a byte, which leaves so few suffixes that step 3 needs no parse.
 """
 
 from __future__ import annotations
@@ -23,8 +26,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelane.llm import prefix_free
-from farelane.llm.arrays import bytes_of, changes, hash_spans, ranges, slices
-from farelane.llm.frames import attach, bucket, hashed, in_groups, map_groups, map_partitions, one_row_per_id
+from farelane.llm.arrays import bytes_of, changes, hash_spans, offsets_of, ranges, slices, strings_of
+from farelane.llm.frames import (
+    attach,
+    bucket,
+    hashed,
+    in_groups,
+    map_groups,
+    map_partitions,
+    one_row_per_id,
+    with_computed,
+)
+from farelane.llm.words import split_words
 from farelane.operators.lookup import salted_join
 from farelane.session import Store, materialize_table, spread, working_tables
 
@@ -34,6 +47,7 @@ TILE_BYTES = 768 * 1024
 _BLOCK_BYTES = 4096
 _LONGEST_STRETCH = 64 * 1024
 _PARSED_BYTES = 256 * 1024
+_WORD_BYTES = 8
 
 _SPANS = "spans array<struct<id:bigint,start:int,stop:int>>"
 _TILE_RESULT = f"{_SPANS}, block bigint, bundles array<struct<stripe:bigint,strings:binary>>"
@@ -80,23 +94,50 @@ def repeated_passages(documents: DataFrame, min_bytes: int = 400) -> DataFrame:
     return rows.select("doc_id", size.alias("n_bytes"), "removed", kept.alias("kept"))
 
 
+def repeated_wording(documents: DataFrame, min_words: int = 51) -> DataFrame:
+    """For each of `documents(doc_id, text)`: `doc_id` and the runs of words that are `repeated`.
+
+    A word is repeated if it lies in a sequence of `min_words` that also starts anywhere else, however
+    few bytes that takes. Words stand between ASCII white space of any kind and length, and compare
+    exactly. The maximal runs are listed as `(start, stop)` in order, counting words from 0.
+
+    Nulls, ids and other columns are treated as in `repeated_passages`.
+    """
+    if min_words < 1:
+        raise ValueError("A passage takes at least 1 word.")
+    documents = one_row_per_id(documents.select("doc_id", "text"), "doc_id", "text")
+    rows = attach(documents, "doc_id", hashed(_repeats(documents, _WORD_BYTES * min_words, _WORD_BYTES)))
+
+    def in_words(span: Column) -> Column:
+        return _span(F.floor(span.start / _WORD_BYTES), F.floor(span.stop / _WORD_BYTES))
+
+    return rows.select("doc_id", F.transform(F.coalesce("removed", F.array()), in_words).alias("repeated"))
+
+
 def _with_spans(documents: DataFrame, min_bytes: int) -> DataFrame:
     """Add the text's `bytes` and the spans that are `removed` from them."""
     if min_bytes < 3:
         raise ValueError("A passage takes at least 3 bytes.")
     documents = one_row_per_id(documents, "doc_id", "text")
-    content = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
-    texts = documents.select(F.col("doc_id").cast("bigint").alias("id"), content.alias("bytes"))
+    rows = attach(documents, "doc_id", hashed(_repeats(documents, min_bytes)))
+    return rows.withColumns({"bytes": _content(), "removed": F.coalesce("removed", F.array())})
+
+
+def _repeats(documents: DataFrame, min_bytes: int, unit: int = 1) -> DataFrame:
+    """`(id, removed)` for the documents with repeats. If the `unit` is a word, the spans are those of the hashes."""
+    texts = documents.select(F.col("doc_id").cast("bigint").alias("id"), _content().alias("bytes"))
     with working_tables(documents.sparkSession) as store:
-        tiles = _tiles(texts, store(_stretches(texts, min_bytes, store)), store)
-        found = store(map_groups(tiles, ["tile", "block"], partial(_sort_tile, min_bytes), _TILE_RESULT))
+        tiles = _tiles(texts, store(_stretches(texts, min_bytes, unit, store)), unit, store)
+        found = store(map_groups(tiles, ["tile", "block"], partial(_sort_tile, min_bytes, unit), _TILE_RESULT))
         bundles = found.select("block", F.inline("bundles"))
-        across_parts = map_groups(bundles, ["block", "stripe"], partial(_match_stripe, min_bytes), _SPANS)
+        across_parts = map_groups(bundles, ["block", "stripe"], partial(_match_stripe, min_bytes, unit), _SPANS)
         spans = _merged(found.select("spans").union(across_parts).select(F.inline("spans")))
         removed = F.array_sort(F.collect_list(F.struct("start", "stop")))
-        spans = materialize_table(spans.groupBy("id").agg(removed.alias("removed")))
-    rows = attach(documents, "doc_id", hashed(spans))
-    return rows.withColumns({"bytes": content, "removed": F.coalesce("removed", F.array())})
+        return materialize_table(spans.groupBy("id").agg(removed.alias("removed")))
+
+
+def _content() -> Column:
+    return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
 
 
 def _span(start: Column, stop: Column) -> Column:
@@ -119,18 +160,18 @@ def _merged(spans: DataFrame, *kind: str) -> DataFrame:
     return runs.agg(F.min("start").alias("start"), F.max("stop").alias("stop")).drop("run")
 
 
-def _stretches(texts: DataFrame, min_bytes: int, store: Store) -> DataFrame:
+def _stretches(texts: DataFrame, min_bytes: int, unit: int, store: Store) -> DataFrame:
     """`(id, block, start, length)`: pieces of text that between them hold each string that may repeat once."""
     schema = "id bigint, start int, stop int, phrase bigint"
-    parse = store(map_partitions(spread(texts), partial(_parse, min_bytes), schema))
+    parse = store(map_partitions(spread(texts), partial(_parse, min_bytes, unit), schema))
     # One number that orders the documents, and within each its blocks.
     place = F.shiftleft(F.xxhash64("id"), 20) + F.floor(F.col("stop") / _BLOCK_BYTES)
     repeated = in_groups(parse, ["phrase"], store, F.min(place).alias("block"))
     runs = _merged(repeated.withColumn("section", F.floor(F.col("start") / _LONGEST_STRETCH)), "block", "section")
-    return runs.select("id", "block", "start", (F.col("stop") - F.col("start") + min_bytes - 1).alias("length"))
+    return runs.select("id", "block", "start", (F.col("stop") - F.col("start") + min_bytes - unit).alias("length"))
 
 
-def _tiles(texts: DataFrame, stretches: DataFrame, store: Store) -> DataFrame:
+def _tiles(texts: DataFrame, stretches: DataFrame, unit: int, store: Store) -> DataFrame:
     """The bytes of the stretches by `(tile, block)`. Small blocks share tiles, without `block` or `parts`."""
     tiles = math.ceil((stretches.agg(F.sum("length")).first()[0] or 1) / TILE_BYTES)
     sizes = F.count("*").alias("count"), F.ceil(F.sum("length") / TILE_BYTES).alias("parts")
@@ -140,6 +181,8 @@ def _tiles(texts: DataFrame, stretches: DataFrame, store: Store) -> DataFrame:
     stretch = F.struct(tile.alias("tile"), F.when(is_large, F.col("block")).alias("block"), "parts", "start", "length")
     placed = salted_join(stretches, ["block"], large.drop("count"), sizes=large)
     wanted = texts.join(hashed(placed.groupBy("id").agg(F.collect_list(stretch).alias("stretches"))), "id")
+    if unit == _WORD_BYTES:
+        wanted = with_computed(wanted, "bytes", F.col("bytes"), _word_hashes, "binary")
 
     def cut(stretch: Column) -> Column:
         return stretch.withField("text", F.substr("bytes", stretch.start + 1, stretch.length))
@@ -147,20 +190,29 @@ def _tiles(texts: DataFrame, stretches: DataFrame, store: Store) -> DataFrame:
     return wanted.select("id", F.inline(F.transform("stretches", cut))).drop("length")
 
 
-def _parse(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+def _word_hashes(texts: pa.Array) -> pa.Array:
+    """For each text, the hashes of its words one after the other."""
+    words, bounds = split_words(texts.cast(pa.large_binary()).view(pa.large_string()))
+    data, offsets = bytes_of(words)
+    lengths = np.diff(offsets)
+    hashes = hash_spans(data, offsets[:-1][lengths > 0], lengths[lengths > 0])
+    return strings_of(hashes.view(np.uint8), _WORD_BYTES * offsets_of(lengths > 0)[bounds]).cast(pa.binary())
+
+
+def _parse(min_bytes: int, unit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     """The hash of each phrase, with the starts `start .. stop - 1` of the strings whose first phrase it is."""
     window = min(prefix_free.WINDOW, min_bytes - 2)
     # Less than one gap to the first trigger, one to the next, and that trigger's own length.
     gap = (min_bytes + 1 - window) // 3
     for batch in batches:
-        all_data, all_offsets = bytes_of(batch["bytes"])
-        for part in slices(np.diff(all_offsets), _PARSED_BYTES):
-            offsets = all_offsets[part.start : part.stop + 1] - all_offsets[part.start]
-            data = all_data[all_offsets[part.start] : all_offsets[part.stop]]
+        texts = batch["bytes"]
+        for part in slices(np.diff(bytes_of(texts)[1]), _PARSED_BYTES):
+            data, offsets = bytes_of(_word_hashes(texts[part]) if unit == _WORD_BYTES else texts[part])
             triggers = prefix_free.spaced_triggers(data, gap, window)
             owners = np.searchsorted(offsets, triggers, "right") - 1
             starts = np.maximum(np.append(0, triggers + 1)[:-1], offsets[owners])
             stops = np.minimum(triggers, offsets[owners + 1] - min_bytes) + 1
+            starts, stops = starts + -starts % unit, stops + -stops % unit
             used = np.flatnonzero(starts < stops)
             phrases = hash_spans(data, triggers[used], triggers[used + 1] - triggers[used] + gap + window)
             origins = offsets[owners[used]]
@@ -168,18 +220,23 @@ def _parse(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
             yield [ids, starts[used] - origins, stops[used] - origins, phrases.view(np.int64)]
 
 
-def _sort_tile(min_bytes: int, tile: pa.Table) -> list:
+def _sort_tile(min_bytes: int, unit: int, tile: pa.Table) -> list:
     """One row: the spans that repeat within a tile and, if it is part of a block, its distinct strings."""
     data, offsets = bytes_of(tile["text"])
-    counts = np.diff(offsets) - min_bytes + 1
-    positions = ranges(offsets[:-1], counts)
-    order = prefix_free.suffix_order(data, positions)
-    matches = prefix_free.matches_previous(data, positions, order, min_bytes)
-
-    ids, starts = np.repeat(tile["id"].to_numpy(), counts), ranges(tile["start"].to_numpy(), counts)
+    counts = (np.diff(offsets) - min_bytes) // unit + 1
+    positions = unit * ranges(offsets[:-1] // unit, counts)
+    if unit == _WORD_BYTES:
+        ranks = _sequence_ranks(data.view(np.uint64), min_bytes // unit)[positions // unit]
+        order = np.argsort(ranks)
+        matches = ~changes(ranks[order])
+    else:
+        order = prefix_free.suffix_order(data, positions)
+        matches = prefix_free.matches_previous(data, positions, order, min_bytes)
+
+    ids, starts = np.repeat(tile["id"].to_numpy(), counts), unit * ranges(tile["start"].to_numpy() // unit, counts)
     is_repeated = np.zeros(len(positions), bool)
     is_repeated[order] = matches | np.append(matches[1:], False)
-    spans, bundles = _spans(ids[is_repeated], starts[is_repeated], min_bytes), []
+    spans, bundles = _spans(ids[is_repeated], starts[is_repeated], min_bytes, unit), []
     if parts := tile["parts"][0].as_py():
         distinct = np.sort(order[~matches])
         fingerprints = hash_spans(data, positions[distinct], np.full(len(distinct), min_bytes)).view(np.int64)
@@ -190,16 +247,25 @@ def _sort_tile(min_bytes: int, tile: pa.Table) -> list:
     return [spans, [tile["block"][0].as_py()], [bundles]]
 
 
-def _match_stripe(min_bytes: int, bundles: pa.Table) -> list:
+def _sequence_ranks(words: np.ndarray, length: int) -> np.ndarray:
+    """Rank the suffixes of `words` by their first `length` words, by prefix doubling. Equal ones tie."""
+    ranks, known = np.unique(words, return_inverse=True)[1], 1
+    while known < length:
+        step = min(known, length - known)
+        ranks, known = np.unique(ranks[:-step] << 32 | ranks[step:], return_inverse=True)[1], known + step
+    return ranks
+
+
+def _match_stripe(min_bytes: int, unit: int, bundles: pa.Table) -> list:
     """One row: the spans of the strings that more than one part of a block has reported."""
     strings = bytes_of(bundles["strings"])[0].view(_STRING)
     _, kinds, reports = np.unique(strings["fingerprint"], return_inverse=True, return_counts=True)
     repeated = np.sort(strings[reports[kinds] > 1], order=["id", "start"])
-    return [_spans(repeated["id"], repeated["start"], min_bytes)]
+    return [_spans(repeated["id"], repeated["start"], min_bytes, unit)]
 
 
-def _spans(ids: np.ndarray, starts: np.ndarray, min_bytes: int) -> pa.Array:
-    """One list of the spans that strings cover, with those that follow each other byte by byte joined."""
-    opens = changes(ids) | changes(starts - np.arange(len(starts)))
+def _spans(ids: np.ndarray, starts: np.ndarray, min_bytes: int, unit: int) -> pa.Array:
+    """One list of the spans that strings cover, with those that follow each other unit by unit joined."""
+    opens = changes(ids) | changes(starts - unit * np.arange(len(starts)))
     bounds = [ids[opens], starts[opens], starts[np.roll(opens, -1)] + min_bytes]
     return pa.ListArray.from_arrays([0, opens.sum()], pa.StructArray.from_arrays(bounds, ["id", "start", "stop"]))

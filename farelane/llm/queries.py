@@ -6,16 +6,17 @@ Every query takes `(spark, data_dir)`. Indexes, archives and maps go to a new fo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.llm import packing, piece_coding, warc
 from farelane.llm.embedding_dedup import near_duplicates
+from farelane.llm.frames import hashed
 from farelane.llm.jaccard_join import similar_groups
 from farelane.llm.language_id import LanguageModel
 from farelane.llm.line_dedup import repeated_lines
 from farelane.llm.nearest_neighbours import VectorIndex
-from farelane.llm.passage_dedup import repeated_passages
+from farelane.llm.passage_dedup import repeated_passages, repeated_wording
 from farelane.llm.sharding import Records, ShardMap
 from farelane.llm.words import tokenizer_file
 from farelane.session import spread, work_folder
@@ -111,14 +112,24 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeats of 400 bytes or more, with a digest of what remains."""
-    return repeated_passages(corpus_table(spark, data_dir, "documents"), min_bytes=400).select(
+    """How much of each document lies in repeats of 400 bytes or more, with a digest of what remains.
+
+    `n_repeated_words` counts the words in repeats of over 50 words, also those too short in bytes to be cut.
+    """
+
+    def covered(spans: str) -> Column:
+        return F.aggregate(spans, F.lit(0).cast("bigint"), lambda n, span: n + span.stop - span.start)
+
+    documents = corpus_table(spark, data_dir, "documents")
+    by_words = repeated_wording(documents, min_words=51).select("doc_id", covered("repeated").alias("n_repeated_words"))
+    by_bytes = repeated_passages(documents, min_bytes=400).select(
         "doc_id",
         "n_bytes",
-        F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, span: n + span.stop - span.start).alias("n_removed"),
+        covered("removed").alias("n_removed"),
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    return by_bytes.join(hashed(by_words), "doc_id")
 
 
 QUERIES = (

@@ -87,6 +87,21 @@ def similar_groups_by_all_pairs(texts: Mapping[int, str | None], words: int = 5,
     return {key: (len(sets[key]), root) for key, root in smallest_reachable(sets, links).items()}
 
 
+def wording_by_all_windows(texts: Mapping[int, str | None], length: int) -> dict:
+    """For each text, the runs of words that lie in a repeated sequence of `length` words."""
+    worded = {key: tuple((text or "").encode().split()) for key, text in texts.items()}
+    seen = Counter(words[at : at + length] for words in worded.values() for at in range(len(words) - length + 1))
+    result = {}
+    for key, words in worded.items():
+        marks = bytearray(len(words))
+        for at in range(len(words) - length + 1):
+            if seen[words[at : at + length]] > 1:
+                marks[at : at + length] = b"\1" * length
+        runs = [list(run) for is_marked, run in groupby(range(len(words)), marks.__getitem__) if is_marked]
+        result[key] = [{"start": run[0], "stop": run[-1] + 1} for run in runs]
+    return result
+
+
 def passages_by_all_windows(texts: Mapping[int, str | None], length: int) -> dict:
     """For each text: its size, its removed spans and its remaining bytes."""
     encoded = {key: (text or "").encode() for key, text in texts.items()}

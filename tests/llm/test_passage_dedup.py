@@ -9,9 +9,18 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from farelane.llm import passage_dedup, prefix_free, queries
-from farelane.llm.passage_dedup import drop_repeated_passages, repeated_passages
+from farelane.llm.passage_dedup import drop_repeated_passages, repeated_passages, repeated_wording
 from farelane.session import local_frame
-from tests.llm.corpus import ODD_TEXTS, by_key, documents, passages_by_all_windows, prose, reworded, stored_column
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    by_key,
+    documents,
+    passages_by_all_windows,
+    prose,
+    reworded,
+    stored_column,
+    wording_by_all_windows,
+)
 from tests.support import as_if_large, tuples
 
 _PARTS = [b"a", b"b", b"\0", b"\xff", b"\0" * 9, b"abababababab", b"a longer phrase that recurs"]
@@ -81,9 +90,11 @@ def test_no_documents(spark):
 
 
 def test_the_query_equals_all_windows(spark, small_dir):
-    plain = passages_by_all_windows(stored_column(small_dir, "documents", "doc_id", "text"), 400)
+    texts = stored_column(small_dir, "documents", "doc_id", "text")
+    plain, wording = passages_by_all_windows(texts, 400), wording_by_all_windows(texts, 51)
+    words = {key: sum(run["stop"] - run["start"] for run in runs) for key, runs in wording.items()}
     assert by_key(queries.repeated_passage_report(spark, small_dir)) == {
-        key: (size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        key: (size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), words[key])
         for key, (size, spans, kept) in plain.items()
     }
 
@@ -95,3 +106,23 @@ def test_the_report_judges_a_shared_passage_by_its_bytes_and_not_its_words(spark
     documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
     report = queries.repeated_passage_report(spark, str(tmp_path)).select("doc_id", "n_bytes", "n_removed")
     assert by_key(report) == {0: (401, 0), 1: (401, 0), 2: (406, 404), 3: (406, 404), 4: (404, 0)}
+
+
+def test_the_report_shows_a_repeat_of_over_fifty_words_that_is_too_short_to_be_cut(spark, tmp_path):
+    # Made up for the test: passages of 50 and 51 short words, the last copy with other white space.
+    fifty, longer = ([f"{letter}{at}" for at in range(words)] for letter, words in (("f", 50), ("l", 51)))
+    texts = [" ".join(["a", *fifty, "b"]), " ".join(fifty), " ".join(["c", *longer, "d"]), "\r\n".join(longer), None]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    report = queries.repeated_passage_report(spark, str(tmp_path)).select("doc_id", "n_removed", "n_repeated_words")
+    assert by_key(report) == {0: (0, 0), 1: (0, 0), 2: (0, 51), 3: (0, 51), 4: (0, 0)}
+
+
+@pytest.mark.parametrize("length", [1, 12])
+def test_repeated_wording_equals_all_windows_also_in_split_blocks(spark, monkeypatch, length):
+    monkeypatch.setattr(passage_dedup, "TILE_BYTES", 2_000)
+    # Among so many neighbours of one passage, some hashes start or end alike.
+    passage = " ".join(f"w{at}" for at in range(length))
+    texts = planted(60) | {1_000 + at: f"before{at} {passage} after{at}" for at in range(100)}
+    with as_if_large(spark):
+        found = by_key(repeated_wording(documents(spark, texts.items()), length))
+    assert found == wording_by_all_windows(texts, length)
